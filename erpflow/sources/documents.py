@@ -18,6 +18,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from erpflow.functions.scalars import decode_xml_entities
 
@@ -25,7 +26,7 @@ XML_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "igno
 _LOCAL = r"(?:[A-Za-z_][\w.-]*:)?"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def gunzip_utf8(raw: pd.Series) -> pd.Series:
     """Gunzip and decode UTF-8; NULL when the bytes are not gzip or not UTF-8."""
     def one(b):
