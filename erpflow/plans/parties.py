@@ -106,8 +106,9 @@ def first_active_site(spark: SparkSession, root: str) -> DataFrame:
 
 
 FIRST_ACTIVE_SITE_SQL = """
-SELECT party_id, min(site_id) AS site_id, arg_min(site_number, site_id) AS site_number, arg_min(country, site_id) AS country
-FROM party_sites WHERE upper(trim(status)) = 'A' GROUP BY party_id
+SELECT party_id, site_id, site_number, country
+FROM party_sites WHERE upper(trim(status)) = 'A'
+QUALIFY row_number() OVER (PARTITION BY party_id ORDER BY site_id) = 1
 """
 
 
