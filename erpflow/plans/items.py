@@ -254,10 +254,11 @@ def eligibility(items: DataFrame, moves: DataFrame, lines: DataFrame, migrate_al
     any_org = ev.groupBy("item_id").agg(F.max("moved").alias("_m_any"), F.max("received").alias("_r_any"),
                                         F.max("onhand").alias("_o_any"))
     ev = ev.join(any_org, "item_id", "left")
-    sources = items.where(F.col("source_org_code").isNotNull()).select(
-        "item_id", F.col("source_org_code").alias("_src_org")).distinct().withColumn("_is_source", F.lit(True))
-    ev = ev.join(sources, (ev.item_id == sources.item_id) & (ev.org_code == sources._src_org), "left") \
-        .drop(sources.item_id).drop("_src_org")
+    sources = (items.where(F.col("source_org_code").isNotNull())
+               .select(F.col("item_id").alias("_s_item"), F.col("source_org_code").alias("_s_org")).distinct()
+               .withColumn("_is_source", F.lit(True)))
+    ev = ev.join(sources, (F.col("item_id") == F.col("_s_item")) & (F.col("org_code") == F.col("_s_org")), "left") \
+        .drop("_s_item", "_s_org")
     origin_loaded = items.where(F.col("org_code") == CLONE_ORIGIN).select("item_id").distinct() \
         .withColumn("_origin", F.lit(True))
     ev = ev.join(origin_loaded, "item_id", "left")
