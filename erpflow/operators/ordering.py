@@ -7,6 +7,8 @@ single task.  The functions here range-partition on (group, order) instead,
 number or sum rows within each range slice, and add per-slice offsets that are
 computed from a small table of slice totals (one row per slice and group).  No
 task ever holds more than one slice, and no global window runs over the rows.
+The sliced rows are written once as a reliable checkpoint, which also cuts the
+lineage before the two passes that read them.
 """
 
 from __future__ import annotations
@@ -42,16 +44,22 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
 
 def _ranged_prefix(df: DataFrame, group_cols: Sequence[str], order: Sequence[ColumnOrName],
                    value: Column | None, num_partitions: int | None):
+    from erpflow.session import checkpoint_root
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gk = F.struct(*[F.col(g) for g in group_cols]) if group_cols else F.lit(0)
     order_cols = [_c(o) for o in order]
     # Range partitioning keeps whole groups together when they are small and
     # splits a hot group into consecutive slices when it is large.
+    # The slice id must be the same for the rows and for the slice totals.  Two
+    # separately planned range exchanges may sample different bounds, so the sliced
+    # rows are checkpointed once to the shared checkpoint folder and both read it.
     ranged = (df.withColumn("_gk", gk)
               .withColumn("_v", value if value is not None else F.lit(1))
               .repartitionByRange(n, "_gk", *order_cols)
-              .withColumn("_p", F.spark_partition_id()))
+              .withColumn("_p", F.spark_partition_id())
+              .checkpoint(eager=True))
     slice_w = Window.partitionBy("_p", "_gk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum("_v").over(slice_w))
     totals = ranged.groupBy("_p", "_gk").agg(F.sum("_v").alias("_slice"))

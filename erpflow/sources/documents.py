@@ -39,6 +39,11 @@ def gunzip_utf8(raw: pd.Series) -> pd.Series:
     return pd.Series([one(b) for b in raw], dtype=object)
 
 
+# Marked nondeterministic so the optimizer evaluates it once per row instead of
+# copying it into both a pushed-down filter and the projection.
+gunzip_utf8 = gunzip_utf8.asNondeterministic()
+
+
 def raw_text(calls: DataFrame) -> Column:
     """The stored reply as text: ``body``, or ``raw_body`` gunzipped when the
     encoding is gzip, else ``raw_body`` decoded as UTF-8 (NULL if invalid)."""
@@ -48,27 +53,27 @@ def raw_text(calls: DataFrame) -> Column:
     return F.coalesce(F.col("body"), F.when(is_gzip, unzipped).otherwise(plain))
 
 
-def strip_envelope(text: Column, content_type: Column) -> Column:
-    """First multipart part's content (when the content type names a boundary),
-    without a leading XML declaration or surrounding white space."""
-    boundary = F.regexp_extract(content_type, r'(?i)boundary="?([^";]+)"?', 1)
-    marker = F.concat(F.lit("--"), boundary)
+def strip_envelope(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """Add ``out``: the first multipart part's content of ``raw`` (when the content
+    type names a boundary), without a leading XML declaration or surrounding white
+    space.  Each intermediate value is its own column so that it is computed once."""
+    d = (df.withColumn("_boundary", F.regexp_extract(F.col("content_type"), r'(?i)boundary="?([^";]+)"?', 1))
+         .withColumn("_marker", F.concat(F.lit("--"), F.col("_boundary"))))
+    is_multi = (F.lower(F.coalesce(F.col("content_type"), F.lit(""))).startswith("multipart")
+                & (F.col("_boundary") != "") & F.coalesce(F.instr(F.col(raw), F.col("_marker")) > 0, F.lit(False)))
     part = F.call_function("substring_index",
-                           F.call_function("substring_index", text, marker, F.lit(2)), marker, F.lit(-1))
-    part = F.regexp_replace(part, r"^(?s).*?\r?\n\r?\n", "")
-    part = F.regexp_replace(part, r"^[\r\n]+|[\r\n]+$", "")
-    is_multi = F.lower(F.coalesce(content_type, F.lit(""))).startswith("multipart") & (boundary != "") \
-        & F.coalesce(F.instr(text, marker) > 0, F.lit(False))
-    out = F.when(is_multi, part).otherwise(text)
-    out = F.regexp_replace(out, r"^\s*<\?xml[^>]*\?>", "")
-    return F.regexp_replace(out, r"^\s+|\s+$", "")
+                           F.call_function("substring_index", F.col(raw), F.col("_marker"), F.lit(2)),
+                           F.col("_marker"), F.lit(-1))
+    part = F.regexp_replace(F.regexp_replace(part, r"^(?s).*?\r?\n\r?\n", ""), r"^[\r\n]+|[\r\n]+$", "")
+    d = d.withColumn("_body", F.when(is_multi, part).otherwise(F.col(raw)))
+    cleaned = F.regexp_replace(F.regexp_replace(F.col("_body"), r"^\s*<\?xml[^>]*\?>", ""), r"^\s+|\s+$", "")
+    return d.withColumn(out, cleaned).drop("_boundary", "_marker", "_body")
 
 
 def decode_bodies(calls: DataFrame) -> DataFrame:
     """Add ``text`` (clean reply text) and ``ok`` (bytes could be decoded) to every call."""
     with_raw = calls.withColumn("_raw", raw_text(calls))
-    return (with_raw.withColumn("text", strip_envelope(F.col("_raw"), F.col("content_type")))
-            .withColumn("ok", F.col("_raw").isNotNull()).drop("_raw"))
+    return strip_envelope(with_raw, "_raw", "text").withColumn("ok", F.col("_raw").isNotNull()).drop("_raw")
 
 
 def _well_formed(text: Column) -> Column:
@@ -86,32 +91,28 @@ def unwrap_reports(calls: DataFrame, fields: Sequence[str] | None = None, row_ta
 
     Adds ``document`` (decoded text when usable), ``ok`` and ``error``
     (``malformed`` or ``missing payload``).  With ``fields`` the document is also
-    parsed once into ``_rows`` (the ``row_tag`` elements, as strings), and a
-    document that does not parse counts as malformed.
+    parsed once into ``_rows`` (the ``row_tag`` elements, as strings; NULL when
+    the reply is unusable), and a document that does not parse counts as malformed.
     """
-    d = decode_bodies(calls).withColumnRenamed("ok", "_decoded")
+    d = decode_bodies(calls).drop("ok")
     text = F.col("text")
-    envelope_ok = _well_formed(text)
-    has_rb = F.coalesce(text.rlike(rf"<{_LOCAL}reportBytes[\s/>]"), F.lit(False))
-    payload = F.regexp_extract(text, rf"<{_LOCAL}reportBytes(?:\s[^>]*)?>([^<]*)<", 1)
-    payload = F.regexp_replace(payload, r"[\r\n]", "")
-    decoded = F.call_function("try_validate_utf8",
-                              F.call_function("try_to_binary", payload, F.lit("base64")).cast("string"))
-    d = d.withColumn("_env_ok", envelope_ok).withColumn("_has_rb", has_rb).withColumn("_doc", decoded)
-    if fields:
-        d = d.withColumn("_parsed", F.from_xml(F.col("_doc"), report_row_schema(fields, row_tag), XML_OPTS))
-        doc_ok = (F.col("_doc").isNotNull() & (F.trim(F.col("_doc")) != "") & F.col("_parsed").isNotNull()
-                  & F.col("_parsed._corrupt").isNull())
-    else:
-        doc_ok = _well_formed(F.col("_doc"))
-    error = (F.when(~F.col("_env_ok"), F.lit("malformed"))
-             .when(~F.col("_has_rb"), F.lit("missing payload"))
+    payload = F.regexp_replace(F.regexp_extract(text, rf"<{_LOCAL}reportBytes(?:\s[^>]*)?>([^<]*)<", 1), r"[\r\n]", "")
+    d = (d.withColumn("_env", F.from_xml(text, "_probe STRING, _corrupt STRING", XML_OPTS))
+         .withColumn("_has_rb", F.coalesce(text.rlike(rf"<{_LOCAL}reportBytes[\s/>]"), F.lit(False)))
+         .withColumn("_doc", F.call_function("try_validate_utf8",
+                                             F.call_function("try_to_binary", payload, F.lit("base64")).cast("string"))))
+    schema = report_row_schema(fields, row_tag) if fields else "_probe STRING, _corrupt STRING"
+    d = d.withColumn("_parsed", F.from_xml(F.col("_doc"), schema, XML_OPTS))
+    env_ok = text.isNotNull() & (F.trim(text) != "") & F.col("_env").isNotNull() & F.col("_env._corrupt").isNull()
+    doc_ok = (F.col("_doc").isNotNull() & (F.trim(F.col("_doc")) != "") & F.col("_parsed").isNotNull()
+              & F.col("_parsed._corrupt").isNull())
+    error = (F.when(~env_ok, F.lit("malformed")).when(~F.col("_has_rb"), F.lit("missing payload"))
              .when(~doc_ok, F.lit("malformed")))
-    d = (d.withColumn("error", error).withColumn("ok", F.col("error").isNull())
-         .withColumn("document", F.when(F.col("ok"), F.col("_doc"))))
-    if fields:
-        d = d.withColumn("_rows", F.when(F.col("ok"), F.col(f"_parsed.{row_tag}"))).drop("_parsed")
-    return d.drop("_env_ok", "_has_rb", "_doc", "_decoded")
+    d = d.withColumn("error", error)
+    ok = F.col("error").isNull()
+    cols = [c for c in d.columns if c not in ("_env", "_has_rb", "_doc", "_parsed", "error")]
+    extra = [F.when(ok, F.col(f"_parsed.{row_tag}")).alias("_rows")] if fields else []
+    return d.select(*cols, "error", ok.alias("ok"), F.when(ok, F.col("_doc")).alias("document"), *extra)
 
 
 def is_report_reply(calls: DataFrame) -> Column:
@@ -127,7 +128,9 @@ def shred_report_rows(unwrapped: DataFrame, fields: Sequence[str], keep: Sequenc
     ``pos`` is the 0-based position in the document; an empty or absent child
     element is NULL.  Values stay text for the caller to cast.
     """
-    rows = unwrapped.where(F.col("ok")).select(*keep, F.posexplode("_rows").alias("pos", "_r"))
+    # Unusable replies carry NULL rows, which explode to nothing: no filter on a
+    # derived column that the optimizer would copy below the parsing.
+    rows = unwrapped.select(*keep, F.posexplode("_rows").alias("pos", "_r"))
     return rows.select(*keep, "pos", *[F.nullif(F.col(f"_r.{f}"), F.lit("")).alias(f) for f in fields])
 
 
@@ -192,15 +195,16 @@ def explode_fault_details(calls: DataFrame) -> DataFrame:
     """One row per fault (level ``header``, pos 0) and per nested detail (level
     ``line``, pos 1..n in document order) of well-formed SOAP fault replies."""
     d = decode_bodies(calls.where(F.col("protocol") == "SOAP"))
-    d = d.where(has_fault(F.col("text"))).withColumn("_f", F.from_xml(F.col("text"), FAULT_SCHEMA, XML_OPTS))
-    d = d.where(F.col("_f").isNotNull() & F.col("_f._corrupt").isNull() & F.col("_f.Body.Fault").isNotNull())
-    header = d.select("call_id", F.lit("header").alias("level"), F.lit(0).alias("pos"),
-                      F.col("_f.Body.Fault.faultcode").alias("code"),
-                      F.col("_f.Body.Fault.faultstring").alias("message"))
-    lines = d.select("call_id", F.posexplode(F.col("_f.Body.Fault.detail.Detail")).alias("_i", "_d")).select(
-        "call_id", F.lit("line").alias("level"), (F.col("_i") + 1).cast("int").alias("pos"),
-        F.col("_d.Code").alias("code"), F.col("_d.Message").alias("message"))
-    return header.unionByName(lines)
+    d = d.withColumn("_f", F.from_xml(F.col("text"), FAULT_SCHEMA, XML_OPTS))
+    fault = F.col("_f.Body.Fault")
+    usable = has_fault(F.col("text")) & F.col("_f").isNotNull() & F.col("_f._corrupt").isNull() & fault.isNotNull()
+    header = F.struct(F.lit("header").alias("level"), F.lit(0).alias("pos"), fault["faultcode"].alias("code"),
+                      fault["faultstring"].alias("message"))
+    lines = F.transform(F.coalesce(fault["detail"]["Detail"], F.array().cast("ARRAY<STRUCT<Code: STRING, Message: STRING>>")),
+                        lambda x, i: F.struct(F.lit("line").alias("level"), (i + 1).cast("int").alias("pos"),
+                                              x["Code"].alias("code"), x["Message"].alias("message")))
+    rows = F.when(usable, F.concat(F.array(header), lines))
+    return d.select("call_id", F.explode(rows).alias("_r")).select("call_id", "_r.level", "_r.pos", "_r.code", "_r.message")
 
 
 def classify_responses(calls: DataFrame, max_message: int = 1000) -> DataFrame:
