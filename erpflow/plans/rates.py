@@ -25,8 +25,9 @@ def rate_rows(feed: DataFrame, rate_types: Sequence[str] = ("DAILY", "BANK"),
     """Every published element, once per rate type, with its document and position."""
     schema = "ARRAY<STRUCT<" + ", ".join(f"{v}: STRING" for v in fields.values()) + ">>"
     e = feed.select("feed_id", "published_at",
-                    F.posexplode(F.from_json("body", schema, {"mode": "PERMISSIVE"})).alias("pos", "_e"))
-    e = e.select("feed_id", "published_at", "pos",
+                    F.posexplode_outer(F.from_json("body", schema, {"mode": "PERMISSIVE"})).alias("pos", "_e"))
+    # Outer form and a filter after it: the body is parsed once, not again in an inferred filter.
+    e = e.where(F.col("pos").isNotNull()).select("feed_id", "published_at", "pos",
                  F.call_function("try_to_date", F.col(f"_e.{fields['rate_date']}"), F.lit("yyyy-MM-dd")).alias("rate_date"),
                  F.trim(F.col(f"_e.{fields['currency']}")).alias("currency"),
                  F.col(f"_e.{fields['unit']}").try_cast("int").alias("unit"),

@@ -128,9 +128,11 @@ def shred_report_rows(unwrapped: DataFrame, fields: Sequence[str], keep: Sequenc
     ``pos`` is the 0-based position in the document; an empty or absent child
     element is NULL.  Values stay text for the caller to cast.
     """
-    # Unusable replies carry NULL rows, which explode to nothing: no filter on a
-    # derived column that the optimizer would copy below the parsing.
-    rows = unwrapped.select(*keep, F.posexplode("_rows").alias("pos", "_r"))
+    # The outer form keeps the optimizer from inferring a non-empty-array filter
+    # and pushing it below the parse, which would inline (and repeat) the whole
+    # decoding chain; unusable replies give one NULL row, dropped after the explode.
+    rows = (unwrapped.select(*keep, F.posexplode_outer("_rows").alias("pos", "_r"))
+            .where(F.col("pos").isNotNull()))
     return rows.select(*keep, "pos", *[F.nullif(F.col(f"_r.{f}"), F.lit("")).alias(f) for f in fields])
 
 
@@ -161,12 +163,12 @@ def shred_json_records(replies: DataFrame, body: str = "body") -> DataFrame:
         F.coalesce(r["Address"], F.array().cast(_ADDRESS)),
         lambda a: F.struct(a["AddressId"].alias("AddressId"), a["City"].alias("City"),
                            r["PartyId"].alias("parent_id"))))), lambda a: a["AddressId"].isNotNull())
-    acc = objs.select("call_id", F.posexplode(accounts).alias("pos", "_a")).select(
+    acc = objs.select("call_id", F.posexplode_outer(accounts).alias("pos", "_a")).where(F.col("pos").isNotNull()).select(
         "call_id", F.lit("account").alias("kind"), F.col("pos").cast("int").alias("pos"),
         F.col("_a.PartyId").alias("id"), F.lit(None).cast("bigint").alias("parent_id"),
         F.col("_a.OrigSystemReference").alias("orig_ref"), F.col("_a.AccountNumber").alias("account_number"),
         F.lit(None).cast("string").alias("city"))
-    adr = objs.select("call_id", F.posexplode(addresses).alias("pos", "_a")).select(
+    adr = objs.select("call_id", F.posexplode_outer(addresses).alias("pos", "_a")).where(F.col("pos").isNotNull()).select(
         "call_id", F.lit("address").alias("kind"), F.col("pos").cast("int").alias("pos"),
         F.col("_a.AddressId").alias("id"), F.col("_a.parent_id").alias("parent_id"),
         F.lit(None).cast("string").alias("orig_ref"), F.lit(None).cast("string").alias("account_number"),
@@ -204,7 +206,8 @@ def explode_fault_details(calls: DataFrame) -> DataFrame:
                         lambda x, i: F.struct(F.lit("line").alias("level"), (i + 1).cast("int").alias("pos"),
                                               x["Code"].alias("code"), x["Message"].alias("message")))
     rows = F.when(usable, F.concat(F.array(header), lines))
-    return d.select("call_id", F.explode(rows).alias("_r")).select("call_id", "_r.level", "_r.pos", "_r.code", "_r.message")
+    return (d.select("call_id", F.explode_outer(rows).alias("_r")).where(F.col("_r").isNotNull())
+            .select("call_id", "_r.level", "_r.pos", "_r.code", "_r.message"))
 
 
 def classify_responses(calls: DataFrame, max_message: int = 1000) -> DataFrame:
