@@ -93,3 +93,43 @@ def count_and_value(dim: DataFrame, keys: Sequence[str], value: str, prefix: str
     """Reduce a dimension to (keys, number of distinct values, least value)."""
     return (dim.where(F.col(value).isNotNull()).groupBy(*keys)
             .agg(F.count_distinct(value).alias(f"{prefix}_n"), F.min(value).alias(f"{prefix}_v")))
+
+
+@dataclass(frozen=True)
+class Fallback:
+    """One step of a fallback lookup.
+
+    ``dim`` rows matched on ``dim_keys`` (against the input's ``left_keys``) give
+    the trimmed ``value``.  A plain step takes the greatest matching value; a
+    ``unique`` step counts only when exactly one distinct value matches.
+    """
+
+    dim: DataFrame
+    left_keys: Sequence[str]
+    dim_keys: Sequence[str]
+    value: str
+    unique: bool = False
+
+
+def lookup_with_fallback(df: DataFrame, steps: Sequence[Fallback], out: str,
+                         default: Column | None = None) -> DataFrame:
+    """Add ``out``: the first step that resolves, else ``default``.
+
+    Each map is reduced to one row per key before its left join, so the input
+    keeps its row count whatever the maps hold, and a hot key costs one row.
+    """
+    result = df
+    found: list[Column] = []
+    for i, st in enumerate(steps):
+        v = F.nullif(F.trim(F.col(st.value)), F.lit(""))
+        keys = [F.col(k).alias(f"_fk{i}_{j}") for j, k in enumerate(st.dim_keys)]
+        reduced = (st.dim.select(*keys, v.alias("_fv")).where(F.col("_fv").isNotNull())
+                   .groupBy(*[f"_fk{i}_{j}" for j in range(len(st.dim_keys))])
+                   .agg(F.max("_fv").alias(f"_fv{i}"), F.count_distinct("_fv").alias(f"_fn{i}")))
+        cond = [result[st.left_keys[j]] == reduced[f"_fk{i}_{j}"] for j in range(len(st.left_keys))]
+        result = result.join(reduced, cond, "left").drop(*[f"_fk{i}_{j}" for j in range(len(st.dim_keys))])
+        found.append(F.when(F.col(f"_fn{i}") == 1, F.col(f"_fv{i}")) if st.unique else F.col(f"_fv{i}"))
+    if default is not None:
+        found.append(default)
+    result = result.withColumn(out, F.coalesce(*found) if len(found) > 1 else found[0])
+    return result.drop(*[c for i in range(len(steps)) for c in (f"_fv{i}", f"_fn{i}")])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from erpflow.functions.scalars import upper_trim
 from erpflow.operators import rules
+from erpflow.operators.lookups import Fallback, lookup_with_fallback
 from erpflow.operators.ordering import take_first
 from erpflow.sources.tables import read_table
 
@@ -316,12 +317,25 @@ PURCHASING_CATEGORY_MAP = {"100.01": "MAT.SIROVINE", "100.02": "MAT.REZERVNI", "
 COST_CATEGORY_MAP = {"SIT": "SITNI_INVENTAR", "USL": "USLUGE", "AMB": "AMBALAZA"}
 
 
-def item_categories(spark: SparkSession, root: str) -> DataFrame:
+def item_categories(spark: SparkSession, root: str, item_overrides: Mapping[str, str] | None = None,
+                    category_map: Mapping[str, str] = PURCHASING_CATEGORY_MAP) -> DataFrame:
     """Purchasing category for master rows (``Multiple`` rejects) and accounting
-    category for every row (unmapped codes become UNDEFINED)."""
-    i = _items(spark, root)
-    purch_code = F.trim(F.col("purchasing_category"))
-    purch = F.when(F.col("org_code") == MASTER, rules.remap(purch_code, PURCHASING_CATEGORY_MAP))
+    category for every row (unmapped codes become UNDEFINED).
+
+    The purchasing category is looked up in order: an override for the item
+    number, then the category map when it gives exactly one target, else the
+    legacy code is sent as it is.
+    """
+    i = _items(spark, root).withColumn("_num", F.trim(F.col("item_number"))) \
+        .withColumn("_code", F.trim(F.col("purchasing_category")))
+    steps = []
+    if item_overrides:
+        steps.append(Fallback(spark.createDataFrame(list(item_overrides.items()), "item_number string, target string"),
+                              ["_num"], ["item_number"], "target"))
+    steps.append(Fallback(spark.createDataFrame(list(category_map.items()), "code string, target string"),
+                          ["_code"], ["code"], "target", unique=True))
+    i = lookup_with_fallback(i, steps, "_purch", default=F.col("_code"))
+    purch = F.when(F.col("org_code") == MASTER, F.col("_purch"))
     acct = rules.remap(F.split(F.trim(F.col("cost_category")), r"\.").getItem(0), COST_CATEGORY_MAP,
                        "default", "UNDEFINED")
     out = i.select("item_id", "org_code", "purchasing_category", purch.alias("purchasing_target"),

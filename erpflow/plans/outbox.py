@@ -53,9 +53,9 @@ def apply_replies(outbox: DataFrame, calls: DataFrame) -> DataFrame:
     """Write each reply's outcome back onto the outbox row whose interface id it echoes;
     the latest reply per id wins."""
     replies = docs.classify_responses(calls.where(F.col("service") == "INV_TRANSACTIONS"))
+    replies = docs.extract_response_fields(replies, {"interface_id": "TransactionInterfaceId"}, {"interface_id": "bigint"})
     outcomes = replies.select(
-        F.get_json_object("text", "$.TransactionInterfaceId").try_cast("bigint").alias("interface_id"),
-        "called_at", "call_id",
+        "interface_id", "called_at", "call_id",
         F.when(F.col("success"), F.lit("DONE")).otherwise(F.lit("ERROR")).alias("status"),
         F.col("message").alias("error")).where(F.col("interface_id").isNotNull())
     return merge.apply_responses(outbox, outcomes, ["interface_id"], ["called_at", "call_id"], ["status", "error"])

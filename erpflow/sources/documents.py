@@ -235,3 +235,68 @@ def classify_responses(calls: DataFrame, max_message: int = 1000) -> DataFrame:
                .otherwise(F.concat(F.coalesce(status.cast("string"), F.lit("")), F.lit(" "),
                                    F.coalesce(F.col("reason"), F.lit("")))))
     return d.withColumn("success", ok).withColumn("message", F.substring(message, 1, max_message))
+
+
+def response_field(text: Column, name: str) -> Column:
+    """One scalar of a reply: for a JSON object the value at ``$.name`` (or the
+    JSON path ``name`` when it starts with ``$``); otherwise the text of the
+    first XML element with local name ``name``, entities decoded.  NULL when
+    absent or empty.  Malformed documents give NULL, never an error."""
+    path = name if name.startswith("$") else f"$.{name}"
+    local = name.rsplit(".", 1)[-1]
+    as_json = F.get_json_object(text, path)
+    as_xml = decode_xml_entities(F.regexp_extract(
+        text, rf"(?s)<{_LOCAL}{local}(?:\s[^>]*)?>([^<]*)</{_LOCAL}{local}\s*>", 1))
+    value = F.when(F.ltrim(text).startswith("{"), as_json).otherwise(as_xml)
+    return F.nullif(F.trim(value), F.lit(""))
+
+
+def extract_response_fields(replies: DataFrame, fields: dict[str, str], types: dict[str, str] | None = None,
+                            text: str = "text") -> DataFrame:
+    """Add one column per entry of ``fields`` (output name -> field name or JSON
+    path) read from the reply ``text`` (JSON or XML), such as new ids, request ids
+    or echoed source ids; ``types`` casts them, unreadable values to NULL."""
+    types = types or {}
+    cols = [response_field(F.col(text), name).alias(out) for out, name in fields.items()]
+    out = replies.select("*", *cols)
+    for c, t in types.items():
+        out = out.withColumn(c, F.col(c).try_cast(t))
+    return out
+
+
+def shred_nested_xml(replies: DataFrame, schema: str, levels: Sequence[tuple[str, Sequence[str], str]],
+                     text: str = "text", keep: Sequence[str] = ("call_id",)) -> dict[str, DataFrame]:
+    """Flatten nested levels of XML replies (accounts, their sites, the sites' uses)
+    into one DataFrame per level, each row keeping its parent's id.
+
+    ``schema`` is the ``from_xml`` schema of the reply; ``levels`` lists
+    (name, path of element names from the root, id field), outermost first, each
+    path extending the previous one.  Rows carry ``keep``, ``pos`` (0-based
+    within the parent), ``parent_id`` (NULL on the top level) and the element's
+    fields.  The reply is parsed once per output; a malformed reply gives no rows.
+    """
+    parsed = replies.select(*keep, F.from_xml(F.col(text), f"{schema}, _corrupt STRING", XML_OPTS).alias("_x"))
+    parsed = parsed.where(F.col("_x").isNotNull() & F.col("_x._corrupt").isNull())
+    out: dict[str, DataFrame] = {}
+    current, prev_path, prev_id = None, [], None
+    for name, path, id_field in levels:
+        if current is None:
+            arr = F.col("_x")
+            for p in path:
+                arr = arr[p]
+            nxt = parsed.select(*keep, F.lit(None).cast("string").alias("parent_id"),
+                                F.posexplode_outer(arr).alias("pos", "_e"))
+        else:
+            arr = F.col("_e")
+            for p in path[len(prev_path):]:
+                arr = arr[p]
+            nxt = current.select(*keep, F.col(f"_e.{prev_id}").cast("string").alias("parent_id"),
+                                 F.posexplode_outer(arr).alias("pos", "_e"))
+        nxt = nxt.where(F.col("pos").isNotNull())
+        out[name] = nxt
+        current, prev_path, prev_id = nxt, list(path), id_field
+    flat = {}
+    for name, df in out.items():
+        fields = [f.name for f in df.schema["_e"].dataType.fields if f.dataType.typeName() not in ("array", "struct")]
+        flat[name] = df.select(*keep, "pos", "parent_id", *[F.col(f"_e.{f}").alias(f) for f in fields])
+    return flat
