@@ -249,20 +249,19 @@ def eligibility(items: DataFrame, moves: DataFrame, lines: DataFrame, migrate_al
     """The ordered ten-rule migration decision per item and organisation, with the deciding rule.
 
     "Here" means this organisation, or any organisation for the master row.
-    Rules 8 and 9 defer to the master's verdict, taken with one self-join.
+    Rules 8 and 9 defer to the master's verdict.  Facts about the whole item
+    (evidence anywhere, which organisations are clone sources, the master's
+    verdict) are windows over the item's rows: at most one row per organisation,
+    a fixed list, so the group stays small however many movements an item has,
+    and the movement ledger is scanned and aggregated once.
     """
     ev = item_evidence(item_templates(items, services), moves, lines)
-    any_org = ev.groupBy("item_id").agg(F.max("moved").alias("_m_any"), F.max("received").alias("_r_any"),
-                                        F.max("onhand").alias("_o_any"))
-    ev = ev.join(any_org, "item_id", "left")
-    sources = (items.where(F.col("source_org_code").isNotNull())
-               .select(F.col("item_id").alias("_s_item"), F.col("source_org_code").alias("_s_org")).distinct()
-               .withColumn("_is_source", F.lit(True)))
-    ev = ev.join(sources, (F.col("item_id") == F.col("_s_item")) & (F.col("org_code") == F.col("_s_org")), "left") \
-        .drop("_s_item", "_s_org")
-    origin_loaded = items.where(F.col("org_code") == CLONE_ORIGIN).select("item_id").distinct() \
-        .withColumn("_origin", F.lit(True))
-    ev = ev.join(origin_loaded, "item_id", "left")
+    item_w = Window.partitionBy("item_id")
+    ev = (ev.withColumn("_m_any", F.max("moved").over(item_w))
+          .withColumn("_r_any", F.max("received").over(item_w))
+          .withColumn("_o_any", F.max("onhand").over(item_w))
+          .withColumn("_is_source", F.array_contains(F.collect_set("source_org_code").over(item_w), F.col("org_code")))
+          .withColumn("_origin", F.max(F.col("org_code") == CLONE_ORIGIN).over(item_w)))
     is_master = F.col("org_code") == MASTER
     aliased = rules.remap(F.col("org_code"), ORG_ALIASES)
 
@@ -290,9 +289,8 @@ def eligibility(items: DataFrame, moves: DataFrame, lines: DataFrame, migrate_al
     for k, cond, v in reversed(steps):
         rule = F.when(cond, F.lit(k)).otherwise(rule)
         verdict = F.when(cond, v).otherwise(verdict)
-    first = ev.withColumn("_rule", rule).withColumn("_verdict", verdict)
-    master = first.where(is_master).select("item_id", F.col("_verdict").alias("_master_v"))
-    j = first.join(master, "item_id", "left")
+    j = (ev.withColumn("_rule", rule).withColumn("_verdict", verdict)
+         .withColumn("_master_v", F.max(F.when(is_master, F.col("_verdict"))).over(item_w)))
     defer8 = ~F.col("is_service") & F.coalesce(F.col("_is_source"), F.lit(False)) & ~is_master
     defer9 = F.col("org_code").isin(*VALIDATING_ORGS) & F.coalesce(F.col("purchasing_enabled"), F.lit(False)) & ~is_master
     master_v = F.coalesce(F.col("_master_v"), F.lit(False))

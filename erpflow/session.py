@@ -34,11 +34,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; jobs cut lineage and keep
-    streaming state there.  Only when the setting is unset (a local test run)
-    is a fresh folder chosen under the system temp dir and recorded on the session.
+    streaming state there.  Only when the setting is unset on a local master (a
+    test run) is a fresh folder chosen under the system temp dir and recorded on
+    the session; on a cluster an unset setting is an error, since a folder local
+    to one machine would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name shared storage reachable from every executor")
         import tempfile
         root = tempfile.mkdtemp(prefix="erpflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
