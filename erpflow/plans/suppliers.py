@@ -56,8 +56,11 @@ def site_terms(sites: DataFrame, bu_rules: Mapping[int, Mapping] = BU_RULES) ->
 
 def tax_codes(sites: DataFrame, suppliers: DataFrame, tax_map: DataFrame) -> DataFrame:
     """A site's mapped tax code, else its supplier's; at least one must map.  The
-    supplier's own mapped code goes to the party tax profile."""
-    m = F.broadcast(tax_map.select(F.col("legacy_code").alias("_lc"), F.col("tax_code").alias("_tc")))
+    supplier's own mapped code goes to the party tax profile.  The map is reduced to
+    one code per legacy code (the greatest), so a repeated entry never duplicates a
+    site; Spark broadcasts it only when its measured size allows."""
+    m = (tax_map.where(F.col("tax_code").isNotNull()).groupBy(F.col("legacy_code").alias("_lc"))
+         .agg(F.max("tax_code").alias("_tc")))
     s = sites.join(m, F.col("tax_code_legacy") == F.col("_lc"), "left").withColumnRenamed("_tc", "site_code").drop("_lc")
     sup = suppliers.select("vendor_id", F.col("tax_code_legacy").alias("_sup_legacy")) \
         .join(m, F.col("_sup_legacy") == F.col("_lc"), "left").select("vendor_id", F.col("_tc").alias("supplier_code"))
@@ -107,10 +110,12 @@ def bank_accounts(sites: DataFrame, uses: DataFrame, branches: DataFrame, known:
     sup_level = valid.where(F.col("vendor_site_id").isNull()).drop("vendor_site_id").join(
         sites.select("vendor_site_id", "vendor_id", "org_id"), ["vendor_id", "org_id"])
     linked = site_level.unionByName(sup_level.select(*site_level.columns))
-    j = linked.join(branches.select("branch_name", "branch_id"), "branch_name", "left")
+    # Branches and known accounts are reduced to one id per name or IBAN (the least)
+    # before the joins, so a repeated name never duplicates an account.
+    j = linked.join(branches.groupBy("branch_name").agg(F.min("branch_id").alias("branch_id")), "branch_name", "left")
     if known is not None:
-        j = j.join(known.select(F.col("iban").alias("_kiban"), F.col("account_id").alias("known_account_id")),
-                   F.col("iban") == F.col("_kiban"), "left").drop("_kiban")
+        kn = known.groupBy(F.col("iban").alias("_kiban")).agg(F.min("account_id").alias("known_account_id"))
+        j = j.join(kn, F.col("iban") == F.col("_kiban"), "left").drop("_kiban")
     else:
         j = j.withColumn("known_account_id", F.lit(None).cast("long"))
     return j.select("use_id", "vendor_id", "vendor_site_id", "org_id", "iban", "currency", "branch_name", "branch_id",
@@ -128,8 +133,10 @@ def supplier_load(suppliers: DataFrame, sites: DataFrame, customer_sites: DataFr
     tax = F.to_json(F.struct(F.col("taxpayer_code").alias("TaxpayerId"), F.col("name").alias("SupplierName")))
     out_tax = suppliers.select(F.lit("SUPPLIER_TAX").alias("entity"), F.col("vendor_id").cast("string").alias("key"),
                                tax.alias("payload"), F.lit(None).cast("string").alias("error"))
-    cust = customer_sites.select(F.col("site_number").alias("_sn"), F.col("org_id").alias("_org"),
-                                 F.col("site_id").alias("customer_site_id"))
+    # One customer site per (site number, organisation), the least id, so a repeated
+    # number never duplicates a supplier address.
+    cust = customer_sites.groupBy(F.col("site_number").alias("_sn"), F.col("org_id").alias("_org")) \
+        .agg(F.min("site_id").alias("customer_site_id"))
     linked = sites.join(cust, (F.col("site_number") == F.col("_sn")) & (F.col("org_id") == F.col("_org")), "left") \
         .drop("_sn", "_org")
     addr = F.to_json(F.struct(F.col("site_number").alias("PartySiteNumber"), F.col("customer_site_id").alias("PartySiteId"),
