@@ -1,7 +1,7 @@
 """Streaming jobs over the movement ledger.
 
 Each job reads the ledger with ``readStream`` and handles every micro-batch in
-``foreachBatch``.  Writes are keyed by batch id (a version or folder per batch,
+``foreachBatch``.  Writes are keyed by batch id (a folder per batch,
 overwritten on replay), so a restart from the checkpoint or a replayed batch
 gives the same result as an uninterrupted run.  Checkpoints and outputs live
 below the shared folder named by ``spark.checkpoint.dir``.
@@ -10,6 +10,7 @@ below the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from erpflow.operators.ordering import pick_per_key
 from erpflow.plans.inventory import MOVE_COLS
 from erpflow.plans.outbox import stock_work_rows, transaction_documents
 from erpflow.session import scratch_path
-from erpflow.sources.mirror import current_path, is_dir, list_children, write_version
+from erpflow.sources.mirror import committed, current_path, is_dir, list_children, write_version
 
 
 def ledger_stream(spark: SparkSession, root: str, name: str = "stock_moves",
@@ -35,8 +36,9 @@ def ledger_stream(spark: SparkSession, root: str, name: str = "stock_moves",
     return reader.option("basePath", root).parquet(f"{root.rstrip('/')}/{name}.parq[u]et")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> None:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, output_mode: str = "append") -> None:
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     q = writer.start()
     q.awaitTermination()
@@ -46,27 +48,95 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> N
 
 # --------------------------------------------------------------------------- keyed mirror
 
-def merge_movement_batch(spark: SparkSession, batch: DataFrame, batch_id: int, mirror_root: str) -> str:
-    """Merge one micro-batch into the movement mirror: per transaction id the greatest
-    ``updated_at`` wins, ties going to the later arrival.  The result is written as
-    the version named by the batch id, computed from the version before it, so a
-    replayed batch rewrites the same version with the same rows."""
-    tag = f"{batch_id:012d}"
-    prev = current_path(spark, mirror_root, before=tag)
-    changes = batch.withColumn("_arrival", F.lit(batch_id))
-    if prev is not None:
-        stored = spark.read.parquet(prev).withColumn("_arrival", F.lit(-1))
-        changes = stored.unionByName(changes)
-    merged = pick_per_key(changes, ["transaction_id"], ["updated_at", "_arrival"]).drop("_arrival")
-    return write_version(merged, mirror_root, tag=tag)
+# Arrival order of a streamed row: file time, file, row within the file.  File
+# sources read new files in modification-time order, so this is the later arrival.
+ARRIVAL = ("_arrival_time", "_arrival_file", "_arrival_row")
+
+
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add the arrival-order columns of a file stream from its ``_metadata``."""
+    return stream.select("*", F.col("_metadata.file_modification_time").alias(ARRIVAL[0]),
+                         F.col("_metadata.file_path").alias(ARRIVAL[1]),
+                         F.col("_metadata.row_index").alias(ARRIVAL[2]))
+
+
+def latest_per_key_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Streaming aggregation keeping the greatest row by ``order`` per key.
+
+    The latest row of every key lives in the query's state store (in the
+    checkpoint, partitioned by key across executors; RocksDB-backed when the
+    session sets it), so a micro-batch touches only its own keys.  In update
+    output mode each batch emits just the keys whose row changed.
+    """
+    payload = [c for c in stream.columns if c not in keys]
+    packed = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
+    agg = stream.groupBy(*keys).agg(F.max(packed).alias("_pick"))
+    return agg.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in payload])
+
+
+def write_mirror_batch(batch: DataFrame, batch_id: int, mirror_root: str) -> None:
+    """Write one batch's changed rows to its own folder, overwritten on replay."""
+    batch.write.mode("overwrite").parquet(f"{mirror_root.rstrip('/')}/changes/batch_id={batch_id}")
+
+
+def stream_mirror(stream: DataFrame, keys: Sequence[str], order: Sequence[str], mirror_root: str, checkpoint: str,
+                  trigger: dict | None = None) -> None:
+    """Keep a keyed mirror current from a file stream: the greatest row by ``order``
+    per key wins, ties going to the later arrival.
+
+    Each micro-batch merges into the keyed state and appends its changed rows as
+    the folder of its batch id; a restart resumes state and offsets from the
+    checkpoint and a replayed batch rewrites the same folder with the same rows.
+    The cost of a batch grows with the batch, not with the mirror.
+    """
+    rows = with_arrival(stream)
+    changed = latest_per_key_state(rows, keys, [*order, *ARRIVAL]).drop(*ARRIVAL)
+    _run(changed, lambda df, bid: write_mirror_batch(df, bid, mirror_root), checkpoint, trigger, "update")
+
+
+def _batch_paths(spark: SparkSession, changes_root: str, after: int | None) -> list[str]:
+    names = [n for n in list_children(spark, changes_root) if n.startswith("batch_id=")]
+    paths = [f"{changes_root}/{n}" for n in names if after is None or int(n.split("=", 1)[1]) > after]
+    return [p for p in paths if committed(spark, p)]
+
+
+def read_stream_mirror(spark: SparkSession, mirror_root: str, keys: Sequence[str]) -> DataFrame | None:
+    """The mirror as of the last committed batch: the newest compacted base (if any)
+    with the rows of later batches on top; per key the latest batch wins."""
+    root = mirror_root.rstrip("/")
+    base_path = current_path(spark, f"{root}/base")
+    after = int(base_path.rsplit("v=", 1)[1]) if base_path else None
+    paths = _batch_paths(spark, f"{root}/changes", after)
+    parts = []
+    if base_path:
+        parts.append(spark.read.parquet(base_path).withColumn("batch_id", F.lit(-1)))
+    if paths:
+        parts.append(spark.read.option("basePath", f"{root}/changes").parquet(*paths))
+    if not parts:
+        return None
+    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return pick_per_key(changes, keys, ["batch_id"]).drop("batch_id")
+
+
+def compact_stream_mirror(spark: SparkSession, mirror_root: str, keys: Sequence[str]) -> str | None:
+    """Fold the committed batches into a new base version named by the last batch id,
+    so later reads start from it; batch folders are left for the caller to expire."""
+    root = mirror_root.rstrip("/")
+    paths = _batch_paths(spark, f"{root}/changes", None)
+    current = read_stream_mirror(spark, mirror_root, keys)
+    if current is None or not paths:
+        return None
+    last = max(int(p.rsplit("=", 1)[1]) for p in paths)
+    return write_version(current, f"{root}/base", tag=f"{last:012d}")
 
 
 def run_stream_movement_mirror(spark: SparkSession, root: str, mirror_root: str, checkpoint: str,
                                trigger: dict | None = None) -> None:
-    """Keep the keyed movement mirror current from the ledger stream."""
+    """Keep the keyed movement mirror current from the ledger stream: per transaction
+    id the greatest ``updated_at`` wins, ties going to the later arrival."""
     cols = spark.read.parquet(f"{root.rstrip('/')}/stock_moves.parquet").columns
-    _run(ledger_stream(spark, root).select(*cols),
-         lambda df, bid: merge_movement_batch(spark, df, bid, mirror_root), checkpoint, trigger)
+    stream_mirror(ledger_stream(spark, root).select(*cols), ["transaction_id"], ["updated_at"], mirror_root,
+                  checkpoint, trigger)
 
 
 def stream_movement_mirror(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +144,8 @@ def stream_movement_mirror(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "movement-mirror")
     mirror_root = os.path.join(base, "mirror")
     run_stream_movement_mirror(spark, root, mirror_root, os.path.join(base, "checkpoint"))
-    return spark.read.parquet(current_path(spark, mirror_root))
+    cols = spark.read.parquet(f"{root.rstrip('/')}/stock_moves.parquet").columns
+    return read_stream_mirror(spark, mirror_root, ["transaction_id"]).select(*cols)
 
 
 # --------------------------------------------------------------------------- append once
