@@ -64,9 +64,11 @@ def apply_replies(outbox: DataFrame, calls: DataFrame) -> DataFrame:
 def stock_transaction_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Pending stock work rendered as transaction documents in date order (``seq``),
     rows without a locator rejected, and replies applied to the sent rows."""
-    work = stock_work_rows(read_table(spark, root, "stock_moves"))
+    # The order depends only on the work rows, so they are numbered before rendering:
+    # the numbering's checkpoint holds narrow rows, not documents and replies.
+    work = ordinal(stock_work_rows(read_table(spark, root, "stock_moves")), [],
+                   ["transaction_date", "interface_id"], "seq")
     outbox, rejects = transaction_documents(work)
     applied = apply_replies(outbox, read_table(spark, root, "call_log"))
     both = applied.unionByName(rejects.withColumn("payload", F.lit(None).cast("string")))
-    seq = ordinal(both, [], ["transaction_date", "interface_id"], "seq")
-    return seq.select("seq", "interface_id", "org_name", "item_id", "transaction_date", "status", "error", "payload")
+    return both.select("seq", "interface_id", "org_name", "item_id", "transaction_date", "status", "error", "payload")
