@@ -158,19 +158,27 @@ def append_new_movements(spark: SparkSession, batch: DataFrame, batch_id: int, s
     anti-join only reads the sink partitions of the batch's creation months.  The
     batch is written to its own folder, overwritten on replay.
     """
+    # Kept for the two passes below (months, then the write); recomputed from the
+    # batch's files if an executor holding it is lost.
     b = (batch.select(*MOVE_COLS).dropDuplicates(["transaction_id"])
-         .withColumn("created_month", F.date_format("created_at", "yyyy-MM")))
+         .withColumn("created_month", F.date_format("created_at", "yyyy-MM"))).persist()
     if any(d.startswith("batch_id=") for d in list_children(spark, sink)):
-        prior = (spark.read.parquet(sink).where(F.col("batch_id") < batch_id)
+        # The batch's creation months: one value per calendar month it spans, a
+        # bounded list, used as a partition filter so only those sink folders are read.
+        months = [r[0] for r in b.select("created_month").distinct().collect()]
+        prior = (spark.read.parquet(sink)
+                 .where((F.col("batch_id") < batch_id) & F.col("created_month").isin(*months))
                  .select("transaction_id", "created_month"))
         b = b.join(prior, ["transaction_id", "created_month"], "left_anti")
     b.write.mode("overwrite").partitionBy("created_month").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+    b.unpersist()
 
 
 def run_stream_append_dedup(spark: SparkSession, root: str, sink: str, checkpoint: str,
-                            trigger: dict | None = None) -> None:
+                            trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
     """Append ledger movements once each from the stream into ``sink``."""
-    _run(ledger_stream(spark, root), lambda df, bid: append_new_movements(spark, df, bid, sink), checkpoint, trigger)
+    _run(ledger_stream(spark, root, max_files_per_trigger=max_files_per_trigger),
+         lambda df, bid: append_new_movements(spark, df, bid, sink), checkpoint, trigger)
 
 
 def stream_append_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""The keyed streaming mirror over several micro-batches, a restart and a compaction,
-against a brute-force pandas result.  The ledger rows are made up for the test."""
+"""Streaming jobs over several micro-batches and a restart: the keyed mirror (with a
+compaction) against a brute-force pandas result, and the append-once table with
+late repeats.  The ledger rows are made up for the test."""
 
 import datetime as dt
 import os
@@ -74,3 +75,40 @@ def test_stream_mirror_batches_restart_and_compaction(spark):
     arrived += _write(src, 5, [(1, 11, "a2", T0 + dt.timedelta(days=1))])
     stream_mirror(_stream(spark, src), ["transaction_id"], ["updated_at"], root, ck)
     assert _mirror(spark, root) == _brute_force(arrived)
+
+
+MOVES = pa.schema([("transaction_id", pa.int64()), ("item_id", pa.int64()), ("org_id", pa.int64()),
+                   ("quantity", pa.decimal128(18, 6)), ("unit_cost", pa.decimal128(18, 6)),
+                   ("transaction_date", pa.timestamp("us")), ("created_at", pa.timestamp("us")),
+                   ("updated_at", pa.timestamp("us"))])
+
+
+def _moves_file(folder, i, ids_and_created):
+    rows = [{"transaction_id": t, "item_id": 7, "org_id": 1, "quantity": None, "unit_cost": None,
+             "transaction_date": c, "created_at": c, "updated_at": c} for t, c in ids_and_created]
+    path = os.path.join(folder, f"part-{i:03d}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema=MOVES), path)
+    stamp = 1_700_000_000 + 10 * i
+    os.utime(path, (stamp, stamp))
+
+
+def test_append_once_across_batches_late_repeats_and_restart(spark):
+    from erpflow.streaming.ledger import run_stream_append_dedup
+
+    base = tempfile.mkdtemp(prefix="append-test-")
+    ledger = os.path.join(base, "stock_moves.parquet")
+    os.makedirs(ledger)
+    sink, ck = os.path.join(base, "sink"), os.path.join(base, "ck")
+    jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 9)
+    _moves_file(ledger, 1, [(1, jan), (2, jan), (2, jan), (3, feb)])
+    _moves_file(ledger, 2, [(2, jan), (4, feb)])                      # repeat from an overlapping poll
+    _moves_file(ledger, 3, [(1, jan), (5, jan + dt.timedelta(days=1))])  # repeat weeks after its creation
+    run_stream_append_dedup(spark, base, sink, ck, max_files_per_trigger=1)
+    got = [r.transaction_id for r in spark.read.parquet(sink).collect()]
+    assert sorted(got) == [1, 2, 3, 4, 5]
+    assert len([n for n in os.listdir(sink) if n.startswith("batch_id=")]) == 3
+
+    _moves_file(ledger, 4, [(3, feb), (6, feb)])
+    run_stream_append_dedup(spark, base, sink, ck, max_files_per_trigger=1)
+    got = [r.transaction_id for r in spark.read.parquet(sink).collect()]
+    assert sorted(got) == [1, 2, 3, 4, 5, 6]
