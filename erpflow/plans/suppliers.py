@@ -16,6 +16,7 @@ from erpflow.functions.scalars import upper_trim
 from erpflow.operators import merge, rules
 from erpflow.operators.ordering import pick_per_key
 from erpflow.plans import calls as call_plans
+from erpflow.sources import documents as docs
 from erpflow.sources.tables import read_table
 
 # Business-unit rules for supplier sites: invoice routing, match level, and holds.
@@ -186,24 +187,26 @@ SUPPLIER_FEEDS = (
 def supplier_feed_rows(calls: DataFrame) -> DataFrame:
     """Rows of every supplier feed from its report replies (latest arrival per key),
     as (feed, key, columns as JSON, imported flag).  Sites are marked imported and an
-    address's site id is nulled, as the mirrors keep them."""
-    parts = []
+    address's site id is nulled, as the mirrors keep them.
+
+    The replies of all feeds are decoded and parsed once, with the union of their
+    row fields, and the latest row per (feed, key) is one aggregation.
+    """
+    fields = list(dict.fromkeys(f for _, _, key, cols in SUPPLIER_FEEDS for f in (key, *cols)))
+    c = calls.where(F.col("service").isin(*[s for _, s, _, _ in SUPPLIER_FEEDS]) & (F.col("status_code") == 200))
+    u = docs.unwrap_reports(c.select(*call_plans.CALL_META), fields)
+    rows = docs.shred_report_rows(u, fields, keep=("call_id", "called_at", "service"))
+    per_feed = []
     for feed, service, key, cols in SUPPLIER_FEEDS:
-        rows, _ = call_plans.report_candidates(calls, service, [key, *cols])
-        rows = rows.where(F.col(key).isNotNull())
-        latest = pick_per_key(rows.select(key, *cols, "called_at", "call_id", "pos"), [key],
-                              ["called_at", "call_id", "pos"])
-        fields = [F.col(c) for c in cols]
-        if feed == "addresses":
-            fields = [F.lit(None).cast("string").alias("VENDOR_SITE_ID") if c == "VENDOR_SITE_ID" else F.col(c)
-                      for c in cols]
-        parts.append(latest.select(F.lit(feed).alias("feed"), F.col(key).alias("key"),
-                                   F.to_json(F.struct(*fields)).alias("columns"),
-                                   F.lit(feed == "sites").alias("imported"), "call_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        kept = [F.lit(None).cast("string").alias(c) if (feed == "addresses" and c == "VENDOR_SITE_ID") else F.col(c)
+                for c in cols]
+        per_feed.append(F.when((F.col("service") == service) & F.col(key).isNotNull(), F.struct(
+            F.lit(feed).alias("feed"), F.col(key).alias("key"), F.to_json(F.struct(*kept)).alias("columns"),
+            F.lit(feed == "sites").alias("imported"))))
+    e = rows.select("call_id", "called_at", "pos", F.explode(F.array(*per_feed)).alias("_f")) \
+        .where(F.col("_f").isNotNull()).select("_f.*", "call_id", "called_at", "pos")
+    latest = pick_per_key(e, ["feed", "key"], ["called_at", "call_id", "pos"])
+    return latest.select("feed", "key", "columns", "imported", "call_id")
 
 
 def sync_suppliers(spark: SparkSession, root: str) -> DataFrame:
