@@ -155,7 +155,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     found = stored(repeated_lines(docs, id_col, text_col, min_words), "repeated-lines").toDF("__id", "__key", "__repeated")
     docs = docs.drop("lines_removed")
-    joined = docs.join(found, (F.col(id_col).cast("long") == F.col("__id"))
+    # The documents to change grow with the corpus, so they are never broadcast.
+    joined = docs.join(found.hint("merge"), (F.col(id_col).cast("long") == F.col("__id"))
                        & (F.xxhash64(F.col(text_col).cast("string")) == F.col("__key")), "left")
     return (joined.withColumn(text_col, without(F.col(text_col).cast("string"), "__repeated"))
             .withColumn("lines_removed", F.coalesce(F.size("__repeated"), F.lit(0)).cast("long"))
