@@ -17,7 +17,7 @@ from erpflow.llm.tables import stored
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License. Permission is hereby granted, free of charge",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "GPL-3.0": "Licensed under the GNU General Public License, version 3",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
     "BSD-3-Clause": "Licensed under the BSD 3-Clause License. Redistribution and use in source and binary forms",
     "MPL-2.0": "This source code form is subject to the terms of the Mozilla Public License, version 2.0",
