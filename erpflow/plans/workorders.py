@@ -175,3 +175,30 @@ SELECT work_order_id, mapping, number AS source_value, out_value FROM (
   SELECT work_order_id, 'COST_CENTER', number, trim(cost_center) FROM work_orders WHERE status = 'S')
 WHERE out_value IS NOT NULL AND out_value <> ''
 """
+
+
+# --------------------------------------------------------------------------- employees
+
+EMPLOYEE_VALUE_SETS = {"TVRTKA A": "SUB_A", "TVRTKA B": "SUB_B", "TVRTKA C": "SUB_C"}
+
+
+def employee_segment_values(spark: SparkSession, root: str,
+                            company_sets: Mapping[str, str] = EMPLOYEE_VALUE_SETS) -> DataFrame:
+    """Employees not loaded yet as account-segment values, routed to a value set by company;
+    an unmapped company rejects the row."""
+    e = read_table(spark, root, "employees").where(F.coalesce(F.col("status") != "S", F.lit(True)))
+    vs = rules.map_code(upper_trim("company"), company_sets)
+    return e.select("person_id", vs.alias("value_set"), F.concat(F.lit("1"), "employee_number").alias("value"),
+                    F.col("full_name").alias("description"),
+                    F.when(vs.isNull(), F.lit("ERROR")).otherwise(F.lit("PENDING")).alias("status"),
+                    F.when(vs.isNull(), F.lit("unmapped company")).alias("error"))
+
+
+EMPLOYEE_SEGMENT_VALUES_SQL = """
+SELECT person_id, vs AS value_set, '1' || employee_number AS value, full_name AS description,
+       CASE WHEN vs IS NULL THEN 'ERROR' ELSE 'PENDING' END AS status,
+       CASE WHEN vs IS NULL THEN 'unmapped company' END AS error
+FROM (SELECT *, CASE upper(trim(company)) WHEN 'TVRTKA A' THEN 'SUB_A' WHEN 'TVRTKA B' THEN 'SUB_B'
+                                          WHEN 'TVRTKA C' THEN 'SUB_C' END AS vs
+      FROM employees WHERE status IS DISTINCT FROM 'S')
+"""
