@@ -23,6 +23,14 @@ def upper_trim(c) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
+def moment(value) -> Column:
+    """A wall-clock time as a ``timestamp_ntz`` literal.
+
+    ``F.lit`` of a datetime converts it through the time zone of the Python process; text does not.
+    """
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
+
+
 def round_half_up(c, scale: int, precision: int = 18) -> Column:
     """Round a decimal half up (away from zero) and fix its type to (precision, scale)."""
     return F.round(_col(c), scale).cast(f"decimal({precision},{scale})")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erpflow.functions.scalars import moment
+
 
 def high_water_mark(mirror: DataFrame, cols: Sequence[str] = ("created_at", "updated_at"),
                     default: dt.datetime = dt.datetime(2021, 1, 1),
@@ -26,12 +28,12 @@ def high_water_mark(mirror: DataFrame, cols: Sequence[str] = ("created_at", "upd
     newest = F.greatest(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
     secs = int(lookback.total_seconds())
     computed = F.coalesce(newest - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(secs)),
-                          F.lit(default).cast("timestamp_ntz"))
-    mark = F.lit(override).cast("timestamp_ntz") if override is not None else computed
+                          moment(default))
+    mark = moment(override) if override is not None else computed
     return agg.select(mark.alias("mark"), *names, "row_count")
 
 
 def incremental_slice(source: DataFrame, mark, col: str = "updated_at") -> DataFrame:
     """Rows changed at or after ``mark``.  ``mark`` is a literal so that Parquet
     row groups and partitions outside the window are skipped at the scan."""
-    return source.where(F.col(col) >= F.lit(mark).cast("timestamp_ntz"))
+    return source.where(F.col(col) >= moment(mark))

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erpflow.functions.scalars import moment
 from erpflow.operators.ordering import ColumnOrName, _c
 
 
@@ -86,7 +87,7 @@ def upsert_touch(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     sides, payload = _split_sides(target, changes, keys, order)
     t_missing = F.col("_t").isNull()
     out = [F.when(t_missing, F.col(f"_c.{c}")).otherwise(F.col(f"_t.{c}")).alias(c) for c in payload]
-    touched = F.when(F.col("_c").isNotNull(), F.lit(as_of)).alias(touched_col)
+    touched = F.when(F.col("_c").isNotNull(), moment(as_of)).alias(touched_col)
     return sides.select(*keys, *out, touched)
 
 
@@ -123,7 +124,7 @@ def purge_expired(df: DataFrame, as_of, days: int = 30, success_hours: int = 2,
     """Drop rows past retention: successful calls older than ``success_hours``, any
     row older than ``days``.  A NULL test keeps the row; NULL status is no success."""
     t = F.col(time_col)
-    as_of_c = F.lit(as_of).cast("timestamp_ntz")
+    as_of_c = moment(as_of)
     ok = F.col(status_col).isin(*success_codes)
     expired = (ok & (t < as_of_c - F.expr(f"INTERVAL {int(success_hours)} HOURS"))) | \
               (t < as_of_c - F.make_dt_interval(F.lit(days)))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.functions.scalars import instant_text_to_utc, local_date_of
+from erpflow.functions.scalars import instant_text_to_utc, local_date_of, moment
 from erpflow.operators import merge
 from erpflow.operators.aggregates import run_report as outcome_counts
 from erpflow.operators.incremental import high_water_mark as hwm
@@ -247,7 +247,7 @@ def run_sync_projects(spark: SparkSession, root: str, mirror_root: str, rejects_
     current = read_current(spark, mirror_root)
     if current is not None:
         mark = hwm(current, ("updated_at",), lookback=lookback).first()["mark"]
-        calls = calls.where(F.col("called_at") >= F.lit(mark))
+        calls = calls.where(F.col("called_at") >= moment(mark))
     changes, rejects = project_changes(calls)
     latest = pick_per_key(changes, ["project_id"], ["called_at", "call_id", "pos"]).select(*PROJECT_COLS)
     if current is None:

@@ -25,7 +25,7 @@ def order_documents(heads: DataFrame, lines: DataFrame, ship_from_master: Sequen
                     master: str = "M00") -> DataFrame:
     """One nested JSON document per order: header fields, an optional sales-credit
     block (only with a salesperson), bill-to and ship-to blocks, and the lines in
-    line-number order.  NULL fields are written as explicit nulls."""
+    line-number order.  Absent blocks and NULL fields are left out."""
     h = heads.select("header_id", "order_number", "order_type", "org_id", "customer_id", "bill_to_use_id",
                      "ship_to_use_id", "currency", "payment_terms", "salesperson", "ordered_at")
     l2 = lines.join(h.select("header_id", F.col("currency").alias("_cur")), "header_id")
@@ -45,12 +45,13 @@ def order_documents(heads: DataFrame, lines: DataFrame, ship_from_master: Sequen
         F.date_format("ordered_at", "yyyy-MM-dd'T'HH:mm:ss").alias("OrderedDate"),
         F.when(F.col("salesperson").isNotNull(), F.struct(F.col("salesperson").alias("Salesperson"),
                                                            F.lit(100).alias("Percent"))).alias("salesCredits"),
-        F.struct(F.col("bill_to_use_id").alias("SiteUseId")).alias("billToCustomer"),
+        F.when(F.col("bill_to_use_id").isNotNull(),
+               F.array(F.struct(F.col("bill_to_use_id").alias("SiteUseId")))).alias("billToCustomer"),
         F.when(F.col("ship_to_use_id").isNotNull(),
-               F.struct(F.col("ship_to_use_id").alias("SiteUseId"))).alias("shipToCustomer"),
+               F.array(F.struct(F.col("ship_to_use_id").alias("SiteUseId")))).alias("shipToCustomer"),
         F.col("lines").alias("lines"))
     return docs.select(F.lit("ORDER").alias("entity"), F.col("header_id").alias("key"), F.lit("CREATE").alias("action"),
-                       out.json_document(doc).alias("payload"))
+                       out.json_document(doc, explicit_nulls=False).alias("payload"))
 
 
 def build_json_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +65,10 @@ def item_documents(items: DataFrame) -> DataFrame:
     """One XML document per item and organisation row, with its category assignments;
     item texts are wrapped in CDATA."""
     t = item_plans.item_templates(items)
-    purch = rules.remap(F.trim(F.col("purchasing_category")), item_plans.PURCHASING_CATEGORY_MAP)
+    mapped = rules.remap(F.trim(F.col("purchasing_category")), item_plans.PURCHASING_CATEGORY_MAP)
+    ambiguous = (F.col("org_code") == item_plans.MASTER) & (mapped == "Multiple")
+    t = t.withColumn("error", F.coalesce("error", F.when(ambiguous, F.lit("ambiguous purchasing category"))))
+    purch = mapped
     acct = rules.remap(F.trim(F.col("cost_category")), item_plans.COST_CATEGORY_MAP, "default", "UNDEFINED")
     cats = F.concat(
         F.when((F.col("org_code") == item_plans.MASTER) & purch.isNotNull(), out.xml_record("ItemCategory", [
@@ -116,11 +120,11 @@ def build_xml_documents(spark: SparkSession, root: str) -> DataFrame:
 # Enabled mapping definitions: short name, source column (1 number, 2 sales order,
 # 3 cost centre) and the account segment the mapping fills.
 MAPPING_DEFINITIONS = (
-    {"mapping": "SALES_ORDER", "short_name": "DL_SALES_ORDER", "source_column": 2, "segment": "SEGMENT7",
+    {"mapping": "SALES_ORDER", "short_name": "MAP_SALES_ORDER", "source_column": 2, "segment": "SEGMENT7",
      "enabled": True},
-    {"mapping": "COST_CENTER", "short_name": "DL_COST_CENTER", "source_column": 3, "segment": "SEGMENT3",
+    {"mapping": "COST_CENTER", "short_name": "MAP_COST_CENTER", "source_column": 3, "segment": "SEGMENT3",
      "enabled": True},
-    {"mapping": "WORK_ORDER", "short_name": "DL_WORK_ORDER", "source_column": 1, "segment": "SEGMENT8",
+    {"mapping": "WORK_ORDER", "short_name": "MAP_WORK_ORDER", "source_column": 1, "segment": "SEGMENT8",
      "enabled": False},
 )
 # Chart of accounts per value set of the company.
@@ -129,11 +133,10 @@ APPLICATION = "Cost Management"
 
 
 def mapping_rows(work_orders: DataFrame, definitions: Sequence[Mapping] = MAPPING_DEFINITIONS,
-                 company_sets: Mapping[str, str] = COMPANY_VALUE_SETS, charts: Mapping[str, str] = CHARTS,
-                 max_rows: int = 100_000) -> DataFrame:
+                 company_sets: Mapping[str, str] = COMPANY_VALUE_SETS, charts: Mapping[str, str] = CHARTS) -> DataFrame:
     """Bulk mapping rows: for each enabled definition its source column is picked, rows
-    are batched by chart of accounts (a batch splits into files of at most
-    ``max_rows`` lines) and laid out as the 23 fields of the mapping file."""
+    are batched by chart of accounts and laid out as the 23 fields of the mapping file.
+    A row without a chart or with an invalid source column is an error and has no line."""
     wo = work_orders.where(F.col("status") == "S").select(
         "work_order_id", "company", F.array(F.col("number"), F.trim("sales_order"), F.trim("cost_center")).alias("_src"))
     defs = [d for d in definitions if d["enabled"]]
@@ -146,16 +149,18 @@ def mapping_rows(work_orders: DataFrame, definitions: Sequence[Mapping] = MAPPIN
     e = e.withColumn("out_value", source).withColumn("error", F.when(~col_ok, F.lit("invalid source column")))
     e = e.where(F.col("error").isNotNull() | (F.col("out_value").isNotNull() & (F.col("out_value") != "")))
     chart = rules.map_code(rules.map_code(upper_trim("company"), company_sets), charts)
-    e = e.withColumn("chart", chart).where(F.col("chart").isNotNull())
-    e = ordinal(e, ["chart"], ["work_order_id", "_d.mapping"], "line_num")
-    e = e.withColumn("file_no", ((F.col("line_num") - 1) / max_rows).cast("long"))
+    e = e.withColumn("chart", chart).withColumn(
+        "error", F.coalesce("error", F.when(F.col("chart").isNull(), F.lit("company without chart of accounts"))))
+    failed = e.where(F.col("error").isNotNull()).withColumn("line_num", F.lit(None).cast("long"))
+    numbered = ordinal(e.where(F.col("error").isNull()), ["chart"], ["work_order_id", "_d.mapping"], "line_num")
+    e = numbered.withColumn("line_num", F.col("line_num").cast("long")).unionByName(failed)
     fields = [F.col("line_num").cast("string"), F.lit(APPLICATION), F.col("_d.short"), F.col("chart"), F.lit(None),
               F.col("_d.segment"), F.lit(None), F.lit(None), F.col("out_value"), F.element_at("_src", 1)] + \
         [F.lit(None)] * 11 + [F.lit("N"), F.lit("END")]
     names = [f"f{i:02d}" for i in range(1, 24)]
-    laid = e.select("work_order_id", F.col("_d.mapping").alias("mapping"), "chart", "file_no", "line_num", "error",
+    laid = e.select("work_order_id", F.col("_d.mapping").alias("mapping"), "chart", "line_num", "error",
                     *[f.cast("string").alias(n) for f, n in zip(fields, names)])
-    return laid.withColumn("csv_line", quoted_csv_line(laid, names)).withColumn(
+    return laid.withColumn("csv_line", F.when(F.col("error").isNull(), quoted_csv_line(laid, names))).withColumn(
         "status", F.when(F.col("error").isNotNull(), F.lit("ERROR")).otherwise(F.lit("PENDING")))
 
 
@@ -164,10 +169,10 @@ def mapping_set_rows(spark: SparkSession, root: str) -> DataFrame:
     return mapping_rows(read_table(spark, root, "work_orders"))
 
 
-def export_batch_archives(spark: SparkSession, root: str, max_rows: int = 100_000) -> DataFrame:
-    """One zip archive per batch (chart of accounts, split at ``max_rows`` lines) with one
-    CSV file of its mapping rows, base64-encoded for upload."""
-    rows = mapping_rows(read_table(spark, root, "work_orders"), max_rows=max_rows).where(F.col("status") == "PENDING")
-    z = out.zip_batches(rows, ["chart", "file_no"], "line_num", "csv_line", file_name="XlaMappingsImport.csv")
+def export_batch_archives(spark: SparkSession, root: str) -> DataFrame:
+    """One zip archive per batch (chart of accounts) with one CSV file of its mapping rows,
+    base64-encoded for upload."""
+    rows = mapping_rows(read_table(spark, root, "work_orders")).where(F.col("status") == "PENDING")
+    z = out.zip_batches(rows, ["chart"], "line_num", "csv_line", file_name="XlaMappingsImport.csv")
     return z.withColumn("status", F.lit("SENT"))
 

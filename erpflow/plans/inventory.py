@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erpflow.functions.scalars import moment
 from erpflow.operators.aggregates import weighted_average_cost
 from erpflow.operators.lookups import anti_join_null_safe
 from erpflow.operators.ordering import pick_per_key, running_total
@@ -126,8 +127,8 @@ def stock_card(spark: SparkSession, root: str, date_from: dt.date = dt.date(2024
     end = _day_after(date_to)
     m = distinct_moves(read_table(spark, root, "stock_moves")
                        .select("transaction_id", "org_id", "item_id", "quantity", "unit_cost", "transaction_date")
-                       .where(F.col("transaction_date") < F.lit(end)))
-    opening = F.col("transaction_date") < F.lit(start)
+                       .where(F.col("transaction_date") < moment(end)))
+    opening = F.col("transaction_date") < moment(start)
     value = F.col("quantity") * F.col("unit_cost")
     zero = F.lit(0).cast("decimal(38,6)")
     g = m.groupBy("org_id", "item_id").agg(
@@ -175,12 +176,12 @@ def stock_card_lines(spark: SparkSession, root: str, date_from: dt.date = dt.dat
     """
     start = dt.datetime.combine(date_from, dt.time())
     end = _day_after(date_to)
-    moves = read_table(spark, root, "stock_moves").where(F.col("transaction_date") < F.lit(end))
+    moves = read_table(spark, root, "stock_moves").where(F.col("transaction_date") < moment(end))
     cols = ["transaction_id", "org_id", "item_id", "transaction_date", "type_name", "quantity", "unit_cost"]
     m = distinct_moves(moves, cols)
-    opening = (m.where(F.col("transaction_date") < F.lit(start)).groupBy("org_id", "item_id")
+    opening = (m.where(F.col("transaction_date") < moment(start)).groupBy("org_id", "item_id")
                .agg(F.sum("quantity").alias("_open")))
-    period = m.where(F.col("transaction_date") >= F.lit(start))
+    period = m.where(F.col("transaction_date") >= moment(start))
     run = running_total(period, ["org_id", "item_id"], ["transaction_date", "transaction_id"], "quantity", "_run")
     out = run.join(opening, ["org_id", "item_id"], "left")
     open_q = F.coalesce(F.col("_open"), F.lit(0)).cast("decimal(38,6)")
@@ -212,7 +213,7 @@ ONHAND_KEYS = ["org_code", "item_id", "subinventory", "locator", "project", "tas
 
 def onhand_positions(moves: DataFrame, as_of: dt.datetime, out_of_scope=("XX9",)) -> DataFrame:
     """On-hand quantity and average material cost per stock position at ``as_of``."""
-    m = distinct_moves(moves.where(F.col("transaction_date") < F.lit(as_of))
+    m = distinct_moves(moves.where(F.col("transaction_date") < moment(as_of))
                        .where(~F.col("org_code").isin(*out_of_scope)))
     m = m.withColumn("subinventory", F.nullif(F.upper(F.trim("subinventory")), F.lit("")))
     has_cost = F.col("unit_cost").isNotNull()

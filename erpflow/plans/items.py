@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erpflow.functions.scalars import upper_trim
+from erpflow.functions.scalars import moment, upper_trim
 from erpflow.operators import rules
 from erpflow.operators.lookups import Fallback, lookup_with_fallback
 from erpflow.operators.ordering import take_first
@@ -237,8 +237,8 @@ def item_evidence(items: DataFrame, moves: DataFrame, lines: DataFrame,
     m = moves.select("transaction_id", "item_id", "org_code", "type_name", "transaction_date", "quantity") \
         .dropDuplicates(["transaction_id"])
     per_org = m.groupBy("item_id", "org_code").agg(
-        F.max(F.col("transaction_date") >= F.lit(since)).alias("moved"),
-        F.max(F.col("type_name").isin(*RECEIPT_TYPES) & (F.col("transaction_date") > F.lit(since))).alias("received"),
+        F.max(F.col("transaction_date") >= moment(since)).alias("moved"),
+        F.max(F.col("type_name").isin(*RECEIPT_TYPES) & (F.col("transaction_date") > moment(since))).alias("received"),
         (F.sum("quantity") != 0).alias("onhand"))
     ordered = lines.select("item_id").distinct().withColumn("ordered", F.lit(True))
     return items.join(per_org, ["item_id", "org_code"], "left").join(ordered, "item_id", "left")

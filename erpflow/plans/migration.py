@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.functions.scalars import upper_trim
+from erpflow.functions.scalars import moment, upper_trim
 from erpflow.operators import merge, rules
 from erpflow.operators.lookups import anti_join_null_safe, count_and_value
 from erpflow.plans import calls as call_plans
@@ -67,7 +67,7 @@ def remap_codes(spark: SparkSession, root: str) -> DataFrame:
 def opening_positions(moves: DataFrame, as_of: dt.datetime, out_of_scope=("XX9",)) -> DataFrame:
     """On-hand positions at the cut-over with the average cost in euro (kuna costs
     converted unrounded before averaging)."""
-    m = distinct_moves(moves.where(F.col("transaction_date") < F.lit(as_of))
+    m = distinct_moves(moves.where(F.col("transaction_date") < moment(as_of))
                        .where(~F.col("org_code").isin(*out_of_scope)))
     m = m.withColumn("subinventory", F.nullif(upper_trim("subinventory"), F.lit("")))
     cost = F.when(F.col("currency") == "HRK", rules.hrk_to_eur("unit_cost")).otherwise(F.col("unit_cost"))
@@ -96,7 +96,7 @@ def opening_transactions(positions: DataFrame, item_rows: DataFrame, as_of: dt.d
                     rules.remap(F.col("org_code"), ORG_ALIASES).alias("org_name"),
                     F.col("_item_v").alias("item_number"), F.lit("Miscellaneous receipt").alias("type_name"),
                     F.col("quantity").cast("decimal(18,6)").alias("quantity"),
-                    F.lit(as_of).cast("timestamp_ntz").alias("transaction_date"),
+                    moment(as_of).alias("transaction_date"),
                     F.coalesce(F.col("subinventory"), F.lit("GLAVNO")).alias("subinventory"),
                     F.coalesce(F.col("locator"), F.lit(DEFAULT_LOCATOR)).alias("locator"),
                     F.when(company.isNotNull(), account).alias("account"), F.lit(False).alias("use_current_cost"),

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erpflow.functions.scalars import moment
 from erpflow.operators import merge
 from erpflow.operators.ordering import pick_per_key
 from erpflow.plans.inventory import COST_KEY, COST_ORDER, MOVE_COLS
@@ -24,7 +25,7 @@ COST_MIRROR_COLS = ["item_id", "val_unit_code", "org_id", "cost_org_code", "inv_
 def cost_target_and_changes(costs: DataFrame, split: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Stored cost mirror (latest version per key before ``split``) and the change set."""
     c = costs.select(*COST_MIRROR_COLS)
-    before = F.col("updated_at") < F.lit(split)
+    before = F.col("updated_at") < moment(split)
     target = pick_per_key(c.where(before), COST_KEY, COST_ORDER)
     return target, c.where(~before)
 
@@ -60,7 +61,7 @@ def upsert_touch(spark: SparkSession, root: str, split: dt.datetime = dt.datetim
 def insert_if_absent(spark: SparkSession, root: str, split: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
     """Movement mirror after appending transaction ids not yet stored (first arrival wins)."""
     m = read_table(spark, root, "stock_moves").select(*MOVE_COLS)
-    before = F.col("created_at") < F.lit(split)
+    before = F.col("created_at") < moment(split)
     target = m.where(before).dropDuplicates(["transaction_id"])
     return merge.insert_if_absent(target, m.where(~before), ["transaction_id"],
                                   ["created_at", "updated_at"]).select(*MOVE_COLS)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.functions.scalars import format_decimal as fmt_decimal
+from erpflow.functions.scalars import moment
 from erpflow.functions.scalars import truncate_bytes as cut_bytes
 from erpflow.operators import merge, rules
 from erpflow.sources.tables import read_table
@@ -115,7 +116,7 @@ def open_order_headers(spark: SparkSession, root: str, cutoff: dt.datetime = dt.
                        in_house: Sequence[str] = ("INTERNAL",)) -> DataFrame:
     """Open sales orders to migrate: created after the cutoff, not in-house, with a
     line not closed; kuna orders move to euro."""
-    h = _heads(spark, root).where((F.col("created_at") > F.lit(cutoff))
+    h = _heads(spark, root).where((F.col("created_at") > moment(cutoff))
                                   & (F.col("order_type").isNull() | ~F.col("order_type").isin(*in_house)))
     open_lines = (_lines(spark, root).where(F.col("status") != "CLOSED").groupBy("header_id")
                   .agg(F.count(F.lit(1)).alias("open_lines")))

@@ -51,7 +51,7 @@ def unpaid_lines(requests: DataFrame, entities: DataFrame, stored: DataFrame | N
 def payments(requests: DataFrame, existing_max: int = 0) -> DataFrame:
     """A numbered payment for the amount due of each request handed to payroll and not yet paid."""
     due = F.col("invoice_amount") - F.coalesce(F.col("amount_paid"), F.lit(0))
-    r = requests.where((F.col("payroll_status") == "S") & (F.col("status") != "PAID") & (due > 0))
+    r = requests.where((F.col("payroll_status") == "S") & ~F.col("status").eqNullSafe("PAID") & (due > 0))
     r = r.withColumn("amount_due", due.cast("decimal(18,2)"))
     n = ordinal(r, [], ["invoice_id"], "_n").withColumn("payment_number", F.lit(existing_max) + F.col("_n"))
     doc = F.to_json(F.struct(F.col("payment_number").alias("PaymentNumber"), F.col("invoice_id").alias("InvoiceId"),

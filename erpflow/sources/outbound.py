@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import io
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -70,16 +70,18 @@ def zip_batches(lines: DataFrame, batch_cols: Sequence[str], order_col: str, lin
     base64-encoded.  Batches without lines produce no archive."""
     keys = list(batch_cols)
 
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col)
-        text = line_sep.join(pdf[line_col].astype(str)) + line_sep
-        buf = io.BytesIO()
-        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-            z.writestr(file_name, text.encode("utf-8"))
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(file_name=file_name, rows=len(pdf), archive=base64.b64encode(buf.getvalue()).decode("ascii"))
-        return pd.DataFrame([row])
+    def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The lines arrive in order and piece by piece; only the compressed archive is held.
+        buffer, count, row = io.BytesIO(), 0, {}
+        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive, archive.open(file_name, "w", force_zip64=True) as file:
+            for pdf in frames:
+                row = row or {k: pdf[k].iloc[0] for k in keys}
+                file.write("".join(f"{line}{line_sep}" for line in pdf[line_col]).encode("utf-8"))
+                count += len(pdf)
+        row.update(file_name=file_name, rows=count, archive=base64.b64encode(buffer.getvalue()).decode("ascii"))
+        yield pd.DataFrame([row])
 
     key_types = ", ".join(f"{k} {lines.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_types}, file_name string, rows long, archive string"
-    return lines.select(*keys, order_col, line_col).groupBy(*keys).applyInPandas(build, schema)
+    ordered = lines.select(*keys, order_col, line_col).repartition(*keys).sortWithinPartitions(*keys, order_col)
+    return ordered.groupBy(*keys).applyInPandas(build, schema)

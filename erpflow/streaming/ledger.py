@@ -193,8 +193,15 @@ def stream_append_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def drain_outbox_batch(batch: DataFrame, batch_id: int, outbox_root: str, rejects_root: str) -> None:
     """Render one micro-batch of work rows into the outbox and the rejects table.
-    Row failures are data (rejects), never exceptions, so one bad row never stops the others."""
-    outbox, rejects = transaction_documents(stock_work_rows(batch))
+    Row failures are data (rejects), never exceptions, so one bad row never stops the others.
+    Transactions that an earlier batch sent or rejected are left out, however late they repeat."""
+    work = stock_work_rows(batch)
+    for root in (outbox_root, rejects_root):
+        if any(d.startswith("batch_id=") for d in list_children(batch.sparkSession, root)):
+            done = (batch.sparkSession.read.schema("interface_id long, batch_id long").parquet(root)
+                    .where(F.col("batch_id") < batch_id).select("interface_id"))
+            work = work.join(done, "interface_id", "left_anti")
+    outbox, rejects = transaction_documents(work)
     outbox.write.mode("overwrite").parquet(os.path.join(outbox_root, f"batch_id={batch_id}"))
     rejects.write.mode("overwrite").parquet(os.path.join(rejects_root, f"batch_id={batch_id}"))
 
