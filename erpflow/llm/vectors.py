@@ -137,7 +137,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     nothing, as do rows without an id.  Equal vectors are compared once; rows of one id share
     their links.  No pair below the threshold is ever linked.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     usable = rows.where("id is not null and exists(vector, x -> x != 0) and "
                         "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
     length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -149,9 +149,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     sample = _unit(classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks())
     index = build_index(sample, classes.count(), cosine, recall)
     placed = stored(classes.withColumn("cells", _visitor(index)("vector")).withColumn("home", F.col("cells")[0]), "cells")
-    item = F.struct("id", "copies", "home", "cells", F.col("vector").cast("array<double>").alias("vector"))
-    visitors = placed.select(F.explode("cells").alias("cell"), item.alias("item"), F.lit(1).alias("cost"))
-    residents = placed.select(F.col("home").alias("cell"), item.alias("item"), F.lit(1).alias("cost"))
+    visitors = placed.select(F.explode("cells").alias("cell"), F.struct("id", "copies", "home", "vector").alias("item"),
+                             F.lit(1).alias("cost"))
+    residents = placed.select(F.col("home").alias("cell"), F.struct("id", "copies", "cells", "vector").alias("item"),
+                              F.lit(1).alias("cost"))
     links = stored(block_pairs(visitors, residents, "cell", BLOCK)
                    .mapInArrow(_compare(cosine), "id long, n long, other long"), "vector-links")
     groups = connected_components(links, "id", "other").toDF("id", "component_id")
