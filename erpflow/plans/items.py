@@ -219,35 +219,56 @@ def derive_item_flags(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- eligibility
 
-RECEIPT_TYPES = ("Purchase order receipt",)
 TARGET_ORGS = ("M00", "ZG1", "ST2", "RI3", "OS4", "PU5", "ZD6", "VK7", "SK8", "DU1", "KA9")
 ORG_ALIASES = {"KA9": "ZG1"}
 COST_EXEMPT_ORGS = ("M00",)
 CLONED_ORG, CLONE_ORIGIN = "KA9", "ZG1"
-VALIDATING_ORGS = ("M00",)
+# Organisations that take every purchasable item which the master takes.
+VALIDATING_ORGS = ("ZG1", "ST2")
 
 
-def item_evidence(items: DataFrame, moves: DataFrame, lines: DataFrame,
-                  since: dt.datetime = dt.datetime(2019, 1, 1)) -> DataFrame:
-    """Distinct evidence keys per (item, organisation), reduced once and joined back.
+def item_evidence(items: DataFrame, moves: DataFrame, orders: DataFrame, state: DataFrame,
+                  since: dt.datetime = dt.datetime(2019, 1, 1),
+                  ordered_since: dt.datetime = dt.datetime(2021, 8, 1)) -> DataFrame:
+    """Evidence per (item, organisation), reduced to one row per key and joined back.
 
-    ``moved``: a movement on or after ``since``; ``received``: a receipt after it;
-    ``onhand``: a non-zero balance; ``ordered``: any order line of the item.
+    ``moved``: a movement on or after ``since``; ``received``: a goods receipt after it;
+    ``onhand``: a non-zero balance; ``ordered``: an order of the item since ``ordered_since``;
+    ``origin_loaded``: the target holds the item in the organisation that clones copy;
+    ``for_master``, ``for_all``, ``for_service`` and ``for_orgs``: the lists that name it.
     """
-    m = moves.select("transaction_id", "item_id", "org_code", "type_name", "transaction_date", "quantity") \
+    ledger = moves.select("transaction_id", "item_id", "org_code", "transaction_date", "quantity") \
         .dropDuplicates(["transaction_id"])
-    per_org = m.groupBy("item_id", "org_code").agg(
-        F.max(F.col("transaction_date") >= moment(since)).alias("moved"),
-        F.max(F.col("type_name").isin(*RECEIPT_TYPES) & (F.col("transaction_date") > moment(since))).alias("received"),
-        (F.sum("quantity") != 0).alias("onhand"))
-    ordered = lines.select("item_id").distinct().withColumn("ordered", F.lit(True))
-    return items.join(per_org, ["item_id", "org_code"], "left").join(ordered, "item_id", "left")
-
-
-def eligibility(items: DataFrame, moves: DataFrame, lines: DataFrame, migrate_all: Sequence[str] = (),
-                migrate_here: Sequence[tuple[str, str]] = (), services: Sequence[str] = ()) -> DataFrame:
+    facts = ledger.select("item_id", "org_code", (F.col("transaction_date") >= moment(since)).alias("moved"),
+                          F.lit(False).alias("received"), "quantity")
+    receipts = state.where(F.col("entity") == "RECEIPT").select(
+        "item_id", "org_code", F.lit(False).alias("moved"), (F.col("received_at") > moment(since)).alias("received"),
+        F.lit(0).cast("decimal(18,6)").alias("quantity"))
+    per_org = facts.unionByName(receipts).groupBy("item_id", "org_code").agg(
+        F.max("moved").alias("moved"), F.max("received").alias("received"), (F.sum("quantity") != 0).alias("onhand"))
+    ordered = (orders.where(F.col("ordered_at") >= moment(ordered_since)).select("item_id").distinct()
+               .withColumn("ordered", F.lit(True)))
+    origin = (loaded_items(state).where(F.col("org_code") == CLONE_ORIGIN).select("item_id")
+              .withColumn("origin_loaded", F.lit(True)))
+    entity = F.col("entity")
+    lists = state.where(entity.isin("MASTER", "ALL_ORGS", "PER_ORG", "SERVICE")).groupBy(upper_trim("item_number").alias("_num")).agg(
+        F.max(entity == "MASTER").alias("for_master"), F.max(entity == "ALL_ORGS").alias("for_all"),
+        F.max(entity == "SERVICE").alias("for_service"),
+        F.collect_set(F.when(entity == "PER_ORG", F.col("org_code"))).alias("for_orgs"))
+    return (items.withColumn("_num", upper_trim("item_number")).join(per_org, ["item_id", "org_code"], "left")
+            .join(ordered, "item_id", "left").join(origin, "item_id", "left").join(lists, "_num", "left").drop("_num"))
+
+
+def loaded_items(state: DataFrame) -> DataFrame:
+    """(item_id, org_code) of the items that the target holds."""
+    return state.where((F.col("entity") == "ITEM") & (F.col("status") == "S")).select("item_id", "org_code").distinct()
+
+
+def eligibility(items: DataFrame, moves: DataFrame, orders: DataFrame, state: DataFrame) -> DataFrame:
     """The ordered ten-rule migration decision per item and organisation, with the deciding rule.
 
+    ``orders`` has the ``item_id`` and ``ordered_at`` of each order line; ``state`` holds what
+    the target has loaded, the goods receipts and the lists of items to migrate in any case.
     "Here" means this organisation, or any organisation for the master row.
     Rules 8 and 9 defer to the master's verdict.  Facts about the whole item
     (evidence anywhere, which organisations are clone sources, the master's
@@ -255,32 +276,30 @@ def eligibility(items: DataFrame, moves: DataFrame, lines: DataFrame, migrate_al
     a fixed list, so the group stays small however many movements an item has,
     and the movement ledger is scanned and aggregated once.
     """
-    ev = item_evidence(item_templates(items, services), moves, lines)
+    ev = item_evidence(item_templates(items), moves, orders, state)
     item_w = Window.partitionBy("item_id")
     ev = (ev.withColumn("_m_any", F.max("moved").over(item_w))
           .withColumn("_r_any", F.max("received").over(item_w))
           .withColumn("_o_any", F.max("onhand").over(item_w))
-          .withColumn("_is_source", F.array_contains(F.collect_set("source_org_code").over(item_w), F.col("org_code")))
-          .withColumn("_origin", F.max(F.col("org_code") == CLONE_ORIGIN).over(item_w)))
+          .withColumn("_is_source", F.array_contains(F.collect_set("source_org_code").over(item_w), F.col("org_code"))))
     is_master = F.col("org_code") == MASTER
     aliased = rules.remap(F.col("org_code"), ORG_ALIASES)
 
     def here(c: str, a: str):
         return F.coalesce(F.when(is_master, F.col(a)).otherwise(F.col(c)), F.lit(False))
 
-    num = upper_trim("item_number")
-    listed_all = num.isin(*[x.upper() for x in migrate_all]) if migrate_all else F.lit(False)
-    listed_here = F.lit(False)
-    for org, number in migrate_here:
-        listed_here = listed_here | ((F.col("org_code") == org) & (num == number.upper()))
-    on_service_list = num.isin(*[x.upper() for x in services]) if services else F.lit(False)
+    def known(c: str):
+        return F.coalesce(F.col(c), F.lit(False))
+
+    listed_here = F.coalesce(F.when(is_master, F.size("for_orgs") > 0)
+                             .otherwise(F.array_contains("for_orgs", F.col("org_code"))), F.lit(False))
     steps = [
         (1, ~aliased.isin(*TARGET_ORGS), F.lit(False)),
         (2, F.col("cost_category").isNull() & ~F.col("org_code").isin(*COST_EXEMPT_ORGS), F.lit(False)),
-        (3, F.col("org_code") == CLONED_ORG, F.coalesce(F.col("_origin"), F.lit(False))),
-        (4, is_master & listed_all, F.lit(True)),
-        (5, listed_all | listed_here, F.lit(True)),
-        (6, F.col("is_service") & (on_service_list | F.coalesce(F.col("ordered"), F.lit(False))), F.lit(True)),
+        (3, F.col("org_code") == CLONED_ORG, known("origin_loaded")),
+        (4, is_master & known("for_master"), F.lit(True)),
+        (5, known("for_all") | listed_here, F.lit(True)),
+        (6, F.col("is_service") & (known("for_service") | known("ordered")), F.lit(True)),
         (7, ~F.col("is_service") & (here("moved", "_m_any") | here("received", "_r_any") | here("onhand", "_o_any")),
          F.lit(True)),
     ]
@@ -301,9 +320,16 @@ def eligibility(items: DataFrame, moves: DataFrame, lines: DataFrame, migrate_al
     return j.withColumn("rule", final_rule.cast("int")).withColumn("migrate", final_v)
 
 
+def order_dates(spark: SparkSession, root: str) -> DataFrame:
+    """``item_id`` and ``ordered_at`` of each order line."""
+    heads = read_table(spark, root, "order_heads").select("header_id", "ordered_at")
+    return read_table(spark, root, "order_lines").select("header_id", "item_id").join(heads, "header_id").drop("header_id")
+
+
 def item_eligibility(spark: SparkSession, root: str) -> DataFrame:
     """Migrate or not per item and organisation, by the ordered rule list, with the deciding rule."""
-    e = eligibility(_items(spark, root), read_table(spark, root, "stock_moves"), read_table(spark, root, "order_lines"))
+    e = eligibility(_items(spark, root), read_table(spark, root, "stock_moves"), order_dates(spark, root),
+                    read_table(spark, root, "load_state"))
     return e.select("item_id", "org_code", "item_number", "migrate", "rule")
 
 

@@ -117,24 +117,19 @@ def opening_stock_transactions(spark: SparkSession, root: str, as_of: dt.datetim
 
 # --------------------------------------------------------------------------- items
 
-def item_load_rows(item_rows: DataFrame, moves: DataFrame, lines: DataFrame, existing: DataFrame | None = None
-                   ) -> DataFrame:
+def item_load_rows(item_rows: DataFrame, moves: DataFrame, orders: DataFrame, state: DataFrame) -> DataFrame:
     """The item outbox: ineligible rows SKIPPED, rows already in the target DONE,
     missing templates ERROR, else a master CREATE or organisation ASSIGN document
     with filled master weight, in dependency order (``wave``)."""
     from pyspark.sql import Window
-    e = items.eligibility(item_rows, moves, lines).select("item_id", "org_code", "migrate", "rule", "template", "error")
+    e = items.eligibility(item_rows, moves, orders, state).select("item_id", "org_code", "migrate", "rule", "template", "error")
     heaviest = item_rows.groupBy("item_id").agg(F.max("unit_weight").alias("_max"))
     filled = item_rows.join(heaviest, "item_id", "left").withColumn(
         "unit_weight", F.when(F.col("org_code") == items.MASTER, F.coalesce("unit_weight", "_max"))).drop("_max")
     d = documents.item_documents(filled).select(F.split("key", ":").getItem(0).cast("bigint").alias("item_id"),
                                                 F.split("key", ":").getItem(1).alias("org_code"), "action", "payload")
     j = e.join(d, ["item_id", "org_code"])
-    if existing is not None:
-        j = j.join(existing.select("item_id", "org_code").withColumn("_exists", F.lit(True)), ["item_id", "org_code"],
-                   "left")
-    else:
-        j = j.withColumn("_exists", F.lit(None).cast("boolean"))
+    j = j.join(items.loaded_items(state).withColumn("_exists", F.lit(True)), ["item_id", "org_code"], "left")
     rank = F.when(F.col("org_code") == items.MASTER, 1).when(F.col("org_code") == "ZG1", 2) \
         .when(F.col("org_code") == "ST2", 3).otherwise(4)
     # An item has one row per organisation: the window is bounded by the organisation count.
@@ -148,21 +143,20 @@ def item_load_rows(item_rows: DataFrame, moves: DataFrame, lines: DataFrame, exi
 def item_load_set(spark: SparkSession, root: str) -> DataFrame:
     """Items to migrate as outbox rows with their outcome class and document."""
     return item_load_rows(read_table(spark, root, "item_orgs"), read_table(spark, root, "stock_moves"),
-                          read_table(spark, root, "order_lines"))
-
-
-def item_cross_references(spark: SparkSession, root: str) -> DataFrame:
-    """Catalogue and tariff cross-references of master items sent for loading: the
-    trimmed item number as the catalogue number and the trimmed purchasing category
-    as the tariff code, one document each."""
-    load = item_load_set(spark, root).where((F.col("org_code") == items.MASTER) & F.col("status").isin("SENT", "DONE"))
-    it = read_table(spark, root, "item_orgs").where(F.col("org_code") == items.MASTER)
-    j = it.join(load.select("item_id"), "item_id", "left_semi")
-    refs = F.explode(F.array(
-        F.struct(F.lit("CATALOGUE").alias("xref_type"), F.trim("item_number").alias("value")),
-        F.struct(F.lit("TARIFF").alias("xref_type"), F.trim("purchasing_category").alias("value"))))
-    x = j.select("item_id", "item_number", refs.alias("_x")).select("item_id", "item_number", "_x.*")
-    x = x.where(F.col("value").isNotNull() & (F.col("value") != ""))
+                          items.order_dates(spark, root), read_table(spark, root, "load_state"))
+
+
+def cross_references(codes: DataFrame, state: DataFrame) -> DataFrame:
+    """A document for each catalogue and tariff number of the master items that the target holds.
+
+    ``codes`` has ``item_id``, ``item_number``, ``catalogue_number`` and ``tariff_number``;
+    the numbers are trimmed, and empty ones give no document.
+    """
+    loaded = items.loaded_items(state).where(F.col("org_code") == items.MASTER)
+    refs = F.explode(F.array(F.struct(F.lit("CATALOGUE").alias("xref_type"), F.trim("catalogue_number").alias("value")),
+                             F.struct(F.lit("TARIFF").alias("xref_type"), F.trim("tariff_number").alias("value"))))
+    x = codes.join(loaded.select("item_id"), "item_id", "left_semi").select("item_id", "item_number", refs.alias("_x")) \
+        .select("item_id", "item_number", "_x.*").where(F.col("value") != "")
     doc = F.to_json(F.struct(F.trim("item_number").alias("ItemNumber"), F.col("xref_type").alias("CrossReferenceType"),
                              F.col("value").alias("CrossReference")))
     return x.withColumn("payload", doc)
