@@ -8,23 +8,16 @@ from pyspark.sql import functions as F
 from erpflow.functions.scalars import format_decimal
 from erpflow.operators import merge
 from erpflow.operators.ordering import ordinal
-from erpflow.plans.inventory import distinct_moves
 from erpflow.sources import documents as docs
 from erpflow.sources.tables import read_table
 
-WORK_COLS = ["interface_id", "org_name", "item_id", "type_name", "quantity", "transaction_date", "subinventory",
-             "locator", "use_current_cost", "cost", "reference"]
-
-
-def stock_work_rows(moves: DataFrame) -> DataFrame:
-    """Stock work rows from ledger movements: one per transaction, the given cost used
-    when there is one (else the target's current cost)."""
-    m = distinct_moves(moves)
-    return m.select(F.col("transaction_id").alias("interface_id"), F.col("org_code").alias("org_name"), "item_id",
-                    "type_name", "quantity", "transaction_date",
-                    F.nullif(F.upper(F.trim("subinventory")), F.lit("")).alias("subinventory"), "locator",
-                    F.col("unit_cost").isNull().alias("use_current_cost"), F.col("unit_cost").alias("cost"),
-                    F.col("source_ref").alias("reference"))
+def stock_work_rows(work: DataFrame) -> DataFrame:
+    """The stock work waiting to be sent, one row per ``interface_id``."""
+    return work.where(F.col("status") == "NEW").dropDuplicates(["work_id"]).select(
+        F.col("work_id").alias("interface_id"), F.col("org_code").alias("org_name"), "item_number", "type_name",
+        "quantity", "uom", "transaction_date", F.nullif(F.upper(F.trim("subinventory")), F.lit("")).alias("subinventory"),
+        "locator", "project", "task", "account", (F.col("use_current_cost") == "Y").alias("use_current_cost"),
+        F.col("unit_cost").alias("cost"), "reference")
 
 
 def transaction_documents(work: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,14 +27,16 @@ def transaction_documents(work: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad = F.col("locator").isNull()
     rejects = work.where(bad).withColumn("status", F.lit("ERROR")).withColumn("error", F.lit("missing locator"))
     ok = work.where(~bad)
-    cost_block = F.when(~F.col("use_current_cost"), F.array(F.struct(
+    cost_block = F.when(~F.col("use_current_cost") & F.col("cost").isNotNull(), F.array(F.struct(
         F.lit("Material").alias("CostComponentCode"), format_decimal(F.col("cost")).alias("Cost"))))
     doc = F.struct(
-        F.col("org_name").alias("OrganizationName"), F.col("item_id").cast("string").alias("ItemNumber"),
+        F.col("org_name").alias("OrganizationName"), F.trim("item_number").alias("ItemNumber"),
         F.col("type_name").alias("TransactionTypeName"), format_decimal(F.col("quantity")).alias("TransactionQuantity"),
+        F.col("uom").alias("TransactionUnitOfMeasure"),
         F.date_format("transaction_date", "yyyy-MM-dd'T'HH:mm:ss.SSS").alias("TransactionDate"),
         F.col("subinventory").alias("SubinventoryCode"), F.col("locator").alias("Locator"),
-        F.col("interface_id").alias("TransactionInterfaceId"), F.col("reference").alias("SourceCode"),
+        F.col("project").alias("ProjectNumber"), F.col("task").alias("TaskNumber"),
+        F.col("account").alias("DistributionAccount"), F.col("interface_id").alias("TransactionInterfaceId"), F.col("reference").alias("SourceCode"),
         F.when(F.col("use_current_cost"), F.lit("true")).otherwise(F.lit("false")).alias("UseCurrentCostFlag"),
         cost_block.alias("costs"))
     outbox = ok.withColumn("payload", F.to_json(doc, {"ignoreNullFields": "true"})) \
@@ -49,6 +44,12 @@ def transaction_documents(work: DataFrame) -> tuple[DataFrame, DataFrame]:
     return outbox, rejects
 
 
+def plain_replies(calls: DataFrame) -> DataFrame:
+    """Replies logged as text only, with the columns that compressed replies have."""
+    text = [F.lit(None).cast("string").alias(c) for c in ("encoding", "content_type", "reason")]
+    return calls.select("*", *text, F.lit(None).cast("binary").alias("raw_body"))
+
+
 def apply_replies(outbox: DataFrame, calls: DataFrame) -> DataFrame:
     """Write each reply's outcome back onto the outbox row whose interface id it echoes;
     the latest reply per id wins."""
@@ -64,11 +65,9 @@ def apply_replies(outbox: DataFrame, calls: DataFrame) -> DataFrame:
 def stock_transaction_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Pending stock work rendered as transaction documents in date order (``seq``),
     rows without a locator rejected, and replies applied to the sent rows."""
-    # The order depends only on the work rows, so they are numbered before rendering:
-    # the numbering's checkpoint holds narrow rows, not documents and replies.
-    work = ordinal(stock_work_rows(read_table(spark, root, "stock_moves")), [],
-                   ["transaction_date", "interface_id"], "seq")
+    # Only the pending rows are numbered, before they carry documents and replies.
+    work = ordinal(stock_work_rows(read_table(spark, root, "stock_work")), [], ["transaction_date", "interface_id"], "seq")
     outbox, rejects = transaction_documents(work)
-    applied = apply_replies(outbox, read_table(spark, root, "call_log"))
+    applied = apply_replies(outbox, plain_replies(read_table(spark, root, "reply_log")))
     both = applied.unionByName(rejects.withColumn("payload", F.lit(None).cast("string")))
-    return both.select("seq", "interface_id", "org_name", "item_id", "transaction_date", "status", "error", "payload")
+    return both.select("seq", "interface_id", "org_name", "item_number", "transaction_date", "status", "error", "payload")

@@ -210,16 +210,16 @@ def run_stream_stock_outbox(spark: SparkSession, root: str, outbox_root: str, re
                             trigger: dict | None = None) -> None:
     """Drain new stock work rows into the outbox; in production ``trigger`` is
     ``{"processingTime": "1 minute"}``."""
-    _run(ledger_stream(spark, root),
+    _run(ledger_stream(spark, root, "stock_work"),
          lambda df, bid: drain_outbox_batch(df, bid, outbox_root, rejects_root), checkpoint, trigger)
 
 
 def stream_stock_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """Outbox and reject rows after the stream has drained the ledger."""
+    """Outbox and reject rows after the stream has drained the stock work."""
     base = scratch_path(spark, "stock-outbox")
     out, rej = os.path.join(base, "outbox"), os.path.join(base, "rejects")
     run_stream_stock_outbox(spark, root, out, rej, os.path.join(base, "checkpoint"))
-    cols = ["interface_id", "org_name", "item_id", "transaction_date", "status", "error"]
+    cols = ["interface_id", "org_name", "item_number", "transaction_date", "status", "error"]
     outbox = spark.read.parquet(out).select(*cols, "payload")
     rejects = spark.read.parquet(rej).select(*cols).withColumn("payload", F.lit(None).cast("string"))
     return outbox.unionByName(rejects)

@@ -1,6 +1,7 @@
 """Mapping archives, order and item documents, and times outside UTC."""
 
 import base64
+import datetime as dt
 import io
 import json
 import os
@@ -10,7 +11,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from erpflow.plans import documents, payroll
+from erpflow.plans import documents, outbox, payroll
 from erpflow.session import scratch_path
 from erpflow.sources.outbound import zip_batches
 from erpflow.streaming import ledger
@@ -50,13 +51,37 @@ def test_payments_cover_requests_without_a_status(spark):
 
 def test_a_repeated_file_is_sent_once(spark, sf):
     base = scratch_path(spark, "outbox-test")
-    moves = spark.read.parquet(os.path.join(sf, "stock_moves.parquet")).limit(60)
+    work = spark.read.parquet(os.path.join(sf, "stock_work.parquet"))
     run = lambda: ledger.run_stream_stock_outbox(spark, base, f"{base}/outbox", f"{base}/rejects", f"{base}/checkpoint")
     for _ in range(2):  # the same file arrives again after a restart
-        moves.write.mode("append").parquet(f"{base}/stock_moves.parquet")
+        work.write.mode("append").parquet(f"{base}/stock_work.parquet")
         run()
     sent = spark.read.parquet(f"{base}/outbox").select("interface_id").union(spark.read.parquet(f"{base}/rejects").select("interface_id"))
-    assert sent.count() == sent.distinct().count() == moves.select("transaction_id").distinct().count()
+    assert sent.count() == sent.distinct().count() == work.where("status = 'NEW'").select("work_id").distinct().count() > 0
+
+
+def test_pending_work_becomes_documents_and_takes_the_latest_reply(spark):
+    """Work rows and replies are made up for the test."""
+    at = dt.datetime(2024, 1, 1, 8)
+    work = spark.createDataFrame(
+        [(i, "ZG1", f"I-{i} ", "Issue", -1.5, "kg", at, "fg", locator, None, None, "A", flag, cost, None, status)
+         for i, locator, flag, cost, status in [(1, "L", "N", 2.0, "NEW"), (2, "L", "Y", None, "NEW"), (3, None, "Y", None, "NEW"),
+                                                (4, "L", "Y", None, "PROCESSED"), (5, "L", "Y", None, "NEW")]],
+        "work_id long, org_code string, item_number string, type_name string, quantity double, uom string, transaction_date timestamp_ntz, "
+        "subinventory string, locator string, project string, task string, account string, use_current_cost string, unit_cost double, "
+        "reference string, status string").withColumn("quantity", F.col("quantity").cast("decimal(18,6)")).withColumn(
+            "unit_cost", F.col("unit_cost").cast("decimal(18,6)"))
+    sent, rejects = outbox.transaction_documents(outbox.stock_work_rows(work))
+    assert [r.interface_id for r in rejects.collect()] == [3]
+    replies = spark.createDataFrame(
+        [(1, at, "REST", "INV_TRANSACTIONS", 201, '{"TransactionInterfaceId": 1, "ErrorCode": "E1"}'),
+         (2, at + dt.timedelta(hours=1), "REST", "INV_TRANSACTIONS", 201, '{"TransactionInterfaceId": 1}'),
+         (3, at, "REST", "INV_TRANSACTIONS", 201, '{"TransactionInterfaceId": 2, "ErrorCode": "E1"}')],
+        "call_id long, called_at timestamp_ntz, protocol string, service string, status_code int, body string")
+    rows = {r.interface_id: r for r in outbox.apply_replies(sent, outbox.plain_replies(replies)).collect()}
+    assert {k: r.status for k, r in rows.items()} == {1: "DONE", 2: "ERROR", 5: "SENT"}
+    first, second = (json.loads(rows[k].payload) for k in (1, 2))
+    assert first["ItemNumber"] == "I-1" and len(first["costs"]) == 1 and "costs" not in second
 
 
 def test_results_do_not_depend_on_the_time_zone_of_the_process(sf):
