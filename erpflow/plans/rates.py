@@ -145,17 +145,11 @@ def loaded_rates_from_file(spark: SparkSession, path: str) -> DataFrame:
                     parts.getItem(4).alias("rate_type"))
 
 
-def verify_loaded_rates(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 6, 28)) -> DataFrame:
-    """The day's local rates, DONE where the exported file (the target's copy) holds
-    their key; the target view is the export rendered as file lines and parsed back."""
-    rates = ingest_fx_rates(spark, root).where(F.col("rate_date") == F.lit(as_of))
-    export = export_rows(rates, as_of)
-    sent = mark_sent(rates, export)
-    lines = rate_file_lines(export)
-    parts = F.split("value", ",")
-    remote = lines.select(parts.getItem(1).alias("currency"),
-                          F.to_date(parts.getItem(2), "yyyy/MM/dd").alias("rate_date"), parts.getItem(4).alias("rate_type"))
-    return verify(sent, remote).select("rate_date", "currency", "rate_type", "middle", "status")
+def verify_loaded_rates(rates: DataFrame, target: DataFrame, as_of: dt.date = dt.date(2024, 6, 28)) -> DataFrame:
+    """The day's rates: SENT if exported, PENDING if not, and DONE if ``target``, the rates that
+    the target system reports, has their currency, date and type."""
+    day = rates.where(F.col("rate_date") == F.lit(as_of))
+    return verify(mark_sent(day, export_rows(day, as_of)), target).select("rate_date", "currency", "rate_type", "middle", "status")
 
 
 def run_fx_rate_import(spark: SparkSession, root: str, rates_root: str, file_path: str,
@@ -174,12 +168,10 @@ def run_fx_rate_import(spark: SparkSession, root: str, rates_root: str, file_pat
                   loaded_rates_from_file(spark, file_path))
 
 
-def fx_rate_import(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 6, 28)) -> DataFrame:
-    """The daily rate run as one plan: the day's rates with their export status
-    after verification, and the rate-file line each one produced."""
-    rates = ingest_fx_rates(spark, root).where(F.col("rate_date") == F.lit(as_of))
-    export = export_rows(rates, as_of)
-    lines = rate_file_lines(export).withColumn("currency", F.split("value", ",").getItem(1)) \
-        .withColumn("rate_type", F.split("value", ",").getItem(4))
-    verified = verify_loaded_rates(spark, root, as_of)
-    return verified.join(lines.withColumnRenamed("value", "file_line"), ["currency", "rate_type"], "left")
+def fx_rate_import(rates: DataFrame, target: DataFrame, as_of: dt.date = dt.date(2024, 6, 28)) -> DataFrame:
+    """The daily rate run as one plan: the day's rates with their status after verification
+    against ``target``, and the rate-file line of each exported one."""
+    lines = rate_file_lines(export_rows(rates, as_of)).select(
+        F.split("value", ",").getItem(1).alias("currency"), F.split("value", ",").getItem(4).alias("rate_type"),
+        F.col("value").alias("file_line"))
+    return verify_loaded_rates(rates, target, as_of).join(lines, ["currency", "rate_type"], "left")

@@ -71,14 +71,19 @@ def tax_codes(sites: DataFrame, suppliers: DataFrame, tax_map: DataFrame) -> Dat
                     F.when(code.isNull(), F.lit("no tax code mapped")).alias("error"))
 
 
-def payment_methods(sites: DataFrame, payees: DataFrame, test_pattern: str = "%TEST%") -> DataFrame:
-    """The legacy payment method for sites that have no payee yet, leaving out test
-    names, with the payee id recorded where one exists."""
-    p = payees.select("vendor_site_id", "payee_id")
-    j = sites.join(p, "vendor_site_id", "left")
-    todo = j.where(F.col("payee_id").isNull() & ~upper_trim("site_name").like(test_pattern))
+def payment_methods(sites: DataFrame, recorded: DataFrame, payees: DataFrame, test_pattern: str = "%TEST%") -> DataFrame:
+    """The legacy payment method for sites without a ``recorded`` payee, leaving out test names.
+
+    The payee id comes from ``payees``, which the target reports, and is recorded with the
+    row; a site that has none there is an error.
+    """
+    found = payees.groupBy("vendor_site_id").agg(F.min("payee_id").alias("payee_id"))
+    todo = (sites.where(~F.coalesce(upper_trim("site_name").like(test_pattern), F.lit(False)))
+            .join(recorded.where("payee_id is not null"), "vendor_site_id", "left_anti").join(found, "vendor_site_id", "left"))
+    missing = F.col("payee_id").isNull()
     return todo.select("vendor_site_id", "vendor_id", "payment_method", "payee_id",
-                       F.lit("PENDING").alias("status"))
+                       F.when(missing, F.lit("ERROR")).otherwise(F.lit("PENDING")).alias("status"),
+                       F.when(missing, F.lit("no payee in the target")).alias("error"))
 
 
 def clone_sites(sites: DataFrame, listed: DataFrame, to_bu: int, accounts: Mapping[str, str],
@@ -158,11 +163,14 @@ def supplier_load(suppliers: DataFrame, sites: DataFrame, customer_sites: DataFr
                                                      F.col("last_name").alias("LastName"))).alias("payload"),
                                   F.lit(None).cast("string").alias("error"))
     bank = bank_accounts(sites, uses, branches, None, as_of)
-    out_bank = bank.select(F.lit("BANK_ACCOUNT").alias("entity"), F.col("use_id").cast("string").alias("key"),
-                           F.to_json(F.struct("iban", "currency", "branch_id")).alias("payload"), "error")
-    out_payee = bank.select("vendor_id", "vendor_site_id").distinct().select(
-        F.lit("PAYEE_LINK").alias("entity"), F.col("vendor_site_id").cast("string").alias("key"),
-        F.to_json(F.struct("vendor_id", "vendor_site_id")).alias("payload"), F.lit(None).cast("string").alias("error"))
+    # An account is created once, whatever number of sites and uses it has; each site links to it.
+    bank = bank.withColumn("account", F.coalesce("iban", F.concat(F.lit("use "), F.col("use_id").cast("string"))))
+    out_bank = bank.groupBy("account").agg(F.min(F.struct("use_id", "iban", "currency", "branch_id", "error")).alias("_b")).select(
+        F.lit("BANK_ACCOUNT").alias("entity"), F.col("account").alias("key"),
+        F.to_json(F.struct("_b.iban", "_b.currency", "_b.branch_id")).alias("payload"), "_b.error")
+    out_payee = bank.select("vendor_id", "vendor_site_id", "account").distinct().select(
+        F.lit("PAYEE_LINK").alias("entity"), F.concat_ws(":", F.col("vendor_site_id").cast("string"), "account").alias("key"),
+        F.to_json(F.struct("vendor_id", "vendor_site_id", "account")).alias("payload"), F.lit(None).cast("string").alias("error"))
     codes = tax_codes(sites, suppliers, tax_map)
     out_code = codes.select(F.lit("SITE_TAX_CODE").alias("entity"), F.col("vendor_site_id").cast("string").alias("key"),
                             F.to_json(F.struct("tax_code")).alias("payload"), "error")

@@ -48,9 +48,30 @@ def test_tax_codes_site_then_supplier_and_repeated_map_entries(spark):
 
 
 def test_payment_methods_skip_payees_and_test_names(spark):
-    payees = spark.createDataFrame([(2, 500)], "vendor_site_id long, payee_id long")
-    got = {r.vendor_site_id for r in suppliers.payment_methods(_sites(spark), payees).collect()}
-    assert got == {1}
+    recorded = spark.createDataFrame([(2, 500)], "vendor_site_id long, payee_id long")
+    payees = spark.createDataFrame([(1, 700), (1, 701), (2, 500)], "vendor_site_id long, payee_id long")
+    got = suppliers.payment_methods(_sites(spark), recorded, payees).collect()
+    assert [(r.vendor_site_id, r.payee_id, r.status) for r in got] == [(1, 700, "PENDING")]
+    got = suppliers.payment_methods(_sites(spark), recorded, payees.where("vendor_site_id = 2")).collect()
+    assert [(r.vendor_site_id, r.payee_id, r.status) for r in got] == [(1, None, "ERROR")]
+
+
+def test_a_bank_account_is_created_once_and_linked_to_each_site(spark):
+    sites = spark.createDataFrame([(1, 10, 201), (2, 10, 201)], "vendor_site_id long, vendor_id long, org_id long")
+    sites = sites.join(_sites(spark).where("vendor_site_id = 1").drop("vendor_site_id", "org_id"), "vendor_id")
+    uses = spark.createDataFrame([(1, 10, None, 201, "HR01", "Zagreb", "EUR", dt.date(2020, 1, 1), None),
+                                  (2, 10, 1, 201, "HR01", "Zagreb", "EUR", dt.date(2020, 1, 1), None)],
+                                 "use_id long, vendor_id long, vendor_site_id long, org_id long, iban string, branch_name string, "
+                                 "currency string, start_date date, end_date date")
+    sups = spark.createDataFrame([(10, "name", "1", None)], "vendor_id long, name string, taxpayer_code string, tax_code_legacy string")
+    got = suppliers.supplier_load(
+        sups, sites, spark.createDataFrame([], "site_number string, org_id long, site_id long"), uses,
+        spark.createDataFrame([("Zagreb", 7)], "branch_name string, branch_id long"),
+        spark.createDataFrame([], "legacy_code string, tax_code string"),
+        spark.createDataFrame([], "contact_id long, first_name string, last_name string"), dt.date(2024, 1, 1)).collect()
+    keys = [(r.entity, r.key) for r in got]
+    assert len(keys) == len(set(keys))
+    assert sorted(k for e, k in keys if e in ("BANK_ACCOUNT", "PAYEE_LINK")) == ["1:HR01", "2:HR01", "HR01"]
 
 
 def test_clone_sites_skips_existing_copies(spark):
