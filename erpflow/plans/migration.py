@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from erpflow.functions.scalars import moment, upper_trim
 from erpflow.operators import merge, rules
 from erpflow.operators.lookups import anti_join_null_safe, count_and_value
-from erpflow.plans import calls as call_plans
 from erpflow.plans import documents, items
 from erpflow.plans.inventory import ONHAND_KEYS, distinct_moves
-from erpflow.sources import documents as docs
 from erpflow.sources.tables import read_table
 
 # Legacy organisation -> target company (an unmapped organisation is an error).
@@ -207,72 +205,3 @@ SELECT period, company, account, cost_center, source, category, shipment_line, i
        count(*) AS postings
 FROM p JOIN r USING (shipment_line) GROUP BY ALL
 """
-
-
-# --------------------------------------------------------------------------- full inventory sync
-
-# The inventory feeds: report service, merge mode and key of each mirror.
-INVENTORY_FEEDS = (
-    ("organisations", "INV_ORGANIZATIONS", "replace", "ORGANIZATION_ID"),
-    ("transaction_types", "INV_TXN_TYPES", "replace", "TRANSACTION_TYPE_ID"),
-    ("items", "INV_ITEMS", "replace", "INVENTORY_ITEM_ID"),
-    ("relations", "INV_ITEM_RELATIONS", "replace", "RELATIONSHIP_ID"),
-    ("movements", "INV_MATERIAL_TXNS", "insert", "TRANSACTION_ID"),
-    ("movement_check", "INV_MATERIAL_TXNS", "insert", "TRANSACTION_ID"),
-    ("costs", "INV_ITEM_COSTS", "replace", "INVENTORY_ITEM_ID"),
-    ("distributions", "INV_COST_DISTRIBUTIONS", "replace", "DISTRIBUTION_LINE_ID"),
-)
-
-
-def _feed_key(service: str, key: str):
-    """The key of a feed's mirror as text, NULL for rows that cannot enter it: costs
-    by (item, valuation unit), movements by transaction id, the others by their id
-    element as sent."""
-    if service == "INV_ITEM_COSTS":
-        item = F.col("INVENTORY_ITEM_ID").try_cast("bigint")
-        return F.when(item.isNotNull() & F.col("VAL_UNIT_CODE").isNotNull(),
-                      F.to_json(F.struct(item.alias("i"), F.col("VAL_UNIT_CODE").alias("v"))))
-    if service == "INV_MATERIAL_TXNS":
-        return F.col("TRANSACTION_ID").try_cast("bigint").cast("string")
-    return F.col(key)
-
-
-def sync_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """The full inventory refresh as one plan: per feed, the calls and candidate rows
-    read, the rows its mirror holds after merging by its mode, rejected replies and
-    the new watermark.
-
-    The report replies of all feeds are decoded and parsed once (with the union of
-    their row fields) and counted in one aggregation keyed by feed, so the call log
-    is read once however many feeds there are.
-    """
-    calls = read_table(spark, root, "call_log")
-    services = sorted({service for _, service, _, _ in INVENTORY_FEEDS})
-    fields = list(dict.fromkeys([*call_plans.ITEM_COST_FIELDS, *call_plans.MOVEMENT_FIELDS,
-                                 *[key for _, _, _, key in INVENTORY_FEEDS]]))
-    c = calls.where(F.col("service").isin(*services) & (F.col("status_code") == 200))
-    u = docs.unwrap_reports(c.select(*call_plans.CALL_META), fields)
-    # Every reply gives its report rows, or one empty row when it is rejected, so the
-    # rejects are counted in the same pass as the candidates.
-    r = u.select("call_id", "called_at", "service", "ok", F.posexplode_outer("_rows").alias("pos", "_r"))
-    r = r.select("call_id", "called_at", "service", "ok", "pos",
-                 *[F.nullif(F.col(f"_r.{f}"), F.lit("")).alias(f) for f in fields])
-    per_row = F.array(*[F.struct(
-        F.lit(feed).alias("feed"),
-        F.when((F.col("service") == service) & F.col("pos").isNotNull(), _feed_key(service, key)).alias("key"),
-        ((F.col("service") == service) & ~F.col("ok")).alias("rejected"))
-        for feed, service, _, key in INVENTORY_FEEDS])
-    e = r.select("call_id", "called_at", F.explode(per_row).alias("_f")) \
-        .where(F.col("_f.key").isNotNull() | F.col("_f.rejected"))
-    is_cand = F.col("_f.key").isNotNull()
-    stats = e.groupBy(F.col("_f.feed").alias("feed")).agg(
-        F.count_distinct(F.when(is_cand, F.col("call_id"))).alias("calls"), F.count("_f.key").alias("candidates"),
-        F.count_distinct("_f.key").alias("mirror_rows"), F.count_if(F.col("_f.rejected")).alias("rejected_calls"),
-        F.max(F.when(is_cand, F.col("called_at"))).alias("watermark"))
-    feeds = spark.createDataFrame([(f, s, m) for f, s, m, _ in INVENTORY_FEEDS], "feed string, service string, mode string")
-    out = feeds.join(stats, "feed", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select("feed", "service", "mode", F.coalesce("calls", zero).alias("calls"),
-                      F.coalesce("candidates", zero).alias("candidates"),
-                      F.coalesce("mirror_rows", zero).alias("mirror_rows"),
-                      F.coalesce("rejected_calls", zero).alias("rejected_calls"), "watermark")

@@ -8,13 +8,14 @@ movements keeps the first instead.  The jobs build their result from the replies
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.functions.scalars import instant_text_to_utc, local_date_of
+from erpflow.session import scratch_path
 from erpflow.sources import documents as docs
 from erpflow.sources.mirror import read_current, write_version
 from erpflow.sources.tables import read_table
@@ -41,6 +42,10 @@ CHECKED_MOVES = Feed("INV_CHECK_TXNS", ("TRANSACTION_ID",),
 DISTRIBUTIONS = Feed("INV_COST_DISTS", ("DISTRIBUTION_LINE_ID",),
                      ("INV_TRANSACTION_ID", "SEG1_COMPANY", "SEG2_ACCOUNT", "ACCOUNTING_DATE", "LAST_UPDATE_DATE_CHAR",
                       "ACCOUNTED_DR", "ACCOUNTED_CR"))
+MOVES = Feed("INV_MATERIAL_TXNS", ("TRANSACTION_ID",),
+             ("INVENTORY_ITEM_ID", "ORGANIZATION_ID", "SUBINVENTORY_CODE", "TRANSACTION_QUANTITY", "TRANSACTION_DATE"), keep_first=True)
+COSTS = Feed("INV_ITEM_COSTS", ("INVENTORY_ITEM_ID", "VAL_UNIT_CODE"),
+             ("INV_ORGANIZATION_ID", "COST_ORG_CODE", "INV_ORG_CODE", "UNIT_COST_AVERAGE", "QUANTITY_ONHAND", "UOM_CODE", "LAST_UPDATE_DATE"))
 SUPPLIERS = Feed("SUPPLIERS", ("VENDOR_ID",), ("VENDOR_NAME", "SUPPLIER_NUMBER", "VAT_NUMBER", "INACTIVE_DATE"))
 ADDRESSES = Feed("SUPPLIER_ADDRESSES", ("LOCATION_ID",), ("VENDOR_ID", "PARTY_SITE_ID", "VENDOR_SITE_ID", "CITY", "COUNTRY"))
 SITES = Feed("SUPPLIER_SITES", ("VENDOR_SITE_ID", "BU_NAME"), ("VENDOR_ID", "VENDOR_SITE_CODE", "PARTY_SITE_ID", "INACTIVE_DATE"))
@@ -49,6 +54,13 @@ CONTACTS = Feed("SUPPLIER_CONTACTS", ("VENDOR_CONTACT_ID",),
 PROJECTS = Feed("PROJECT_PLAN", ("ID",), ("NUMBER", "NAME"), "PROJECT")
 TASKS = Feed("PROJECT_PLAN", ("TASK_ID", "PROJ_ID"), ("TASK_NUMBER", "TASK_NAME", "START_DATE", "END_DATE"), "TASK")
 
+# The mirrors of the full inventory and supplier refreshes.  The site of a supplier address is
+# left out: the target's sites are linked to addresses anew.
+INVENTORY_MIRRORS = {"organisations": ORGANISATIONS, "transaction_types": TRANSACTION_TYPES, "items": ITEMS, "relations": RELATIONS,
+                     "movements": MOVES, "movement_check": CHECKED_MOVES, "costs": COSTS, "distributions": DISTRIBUTIONS}
+SUPPLIER_MIRRORS = {"suppliers": SUPPLIERS, "sites": SITES, "contacts": CONTACTS,
+                    "addresses": ADDRESSES._replace(fields=("VENDOR_ID", "PARTY_SITE_ID", "CITY", "COUNTRY"))}
+
 _ORDER = ("called_at", "call_id", "pos")
 
 
@@ -58,11 +70,12 @@ def _number(name: str, kind: str = "bigint"):
 
 def unwrap(calls: DataFrame, feed: Feed) -> DataFrame:
     """The feed's successful report replies with their ``document``, or an ``error``."""
-    own = calls.where((F.col("service") == feed.service) & (F.col("status_code") == 200) & F.col("body").contains("reportBytes"))
+    own = calls.where((F.col("service") == feed.service) & (F.col("status_code") == 200))
     for name, kind in (("encoding", "string"), ("content_type", "string"), ("raw_body", "binary")):
         if name not in own.columns:
             own = own.withColumn(name, F.lit(None).cast(kind))
-    return docs.unwrap_reports(own)
+    # A compressed reply shows only once it is unpacked whether it holds a report.
+    return docs.unwrap_reports(own.where("contains(body, 'reportBytes') or (body is null and raw_body is not null)"))
 
 
 def records(calls: DataFrame, feed: Feed) -> DataFrame:
@@ -98,6 +111,44 @@ def refresh(spark: SparkSession, calls: DataFrame, feed: Feed, mirror: str, reje
     return read_current(spark, mirror)
 
 
+def refresh_mirrors(spark: SparkSession, calls: DataFrame, feeds: Mapping[str, Feed], folder: str) -> DataFrame:
+    """Refresh the mirror of each feed below ``folder``, from its own watermark and by its own merge mode.
+
+    Returns the rows of all mirrors: ``feed``, ``key``, the ``record`` as JSON, and the call it came with.
+    """
+    parts = []
+    for name, feed in feeds.items():
+        mirror = refresh(spark, calls, feed, f"{folder}/{name}/mirror", f"{folder}/{name}/rejects")
+        parts.append(mirror.select(F.lit(name).alias("feed"), F.concat_ws(":", *feed.keys).alias("key"),
+                                   F.to_json(F.struct(*feed.fields)).alias("record"), "called_at", "call_id"))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows
+
+
+def reply_calls(spark: SparkSession, root: str) -> DataFrame:
+    """The calls of both logs."""
+    columns = ("call_id", "called_at", "service", "status_code", "content_type", "encoding", "body", "raw_body")
+    return read_table(spark, root, "call_log").select(*columns).unionByName(
+        read_table(spark, root, "reply_log").select("call_id", "called_at", "service", "status_code", "body"), allowMissingColumns=True)
+
+
+def sync_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all inventory mirrors after a first refresh into a new folder."""
+    return refresh_mirrors(spark, reply_calls(spark, root), INVENTORY_MIRRORS, scratch_path(spark, "inventory-mirrors"))
+
+
+def refresh_suppliers(spark: SparkSession, calls: DataFrame, folder: str) -> DataFrame:
+    """Refresh the supplier mirrors; their sites are marked ``imported``."""
+    return refresh_mirrors(spark, calls, SUPPLIER_MIRRORS, folder).withColumn("imported", F.col("feed") == "sites")
+
+
+def sync_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all supplier mirrors after a first refresh into a new folder."""
+    return refresh_suppliers(spark, reply_calls(spark, root), scratch_path(spark, "supplier-mirrors"))
+
+
 def blank_applied(calls: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The calls with the bodies of applied replies blanked; rejected ones keep theirs."""
     applied = None

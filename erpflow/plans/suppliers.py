@@ -1,7 +1,6 @@
-"""Supplier migration: site terms, tax codes, payment methods, site copies, bank accounts, load set, sync.
+"""Supplier migration: site terms, tax codes, payment methods, site copies, bank accounts, load set.
 
-The functions take the supplier, site and bank DataFrames as arguments; the
-sync reads supplier report replies from the call log.
+The functions take the supplier, site and bank DataFrames as arguments.
 """
 
 from __future__ import annotations
@@ -9,15 +8,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erpflow.functions.scalars import upper_trim
-from erpflow.operators import merge, rules
-from erpflow.operators.ordering import pick_per_key
-from erpflow.plans import calls as call_plans
-from erpflow.sources import documents as docs
-from erpflow.sources.tables import read_table
+from erpflow.operators import rules
 
 # Business-unit rules for supplier sites: invoice routing, match level, and holds.
 BU_RULES = {
@@ -179,50 +174,3 @@ def supplier_load(suppliers: DataFrame, sites: DataFrame, customer_sites: DataFr
     for p in parts[1:]:
         res = res.unionByName(p)
     return res.withColumn("status", F.when(F.col("error").isNull(), F.lit("PENDING")).otherwise(F.lit("ERROR")))
-
-
-# --------------------------------------------------------------------------- supplier mirrors from replies
-
-# Supplier report feeds: service, key element, columns merged on known keys.
-SUPPLIER_FEEDS = (
-    ("suppliers", "SUPPLIERS", "VENDOR_ID", ("VENDOR_NAME", "SEGMENT1", "LAST_UPDATE_DATE")),
-    ("addresses", "SUPPLIER_ADDRESSES", "LOCATION_ID", ("ADDRESS1", "CITY", "COUNTRY", "VENDOR_SITE_ID")),
-    ("sites", "SUPPLIER_SITES", "VENDOR_SITE_ID", ("VENDOR_SITE_CODE", "ORG_ID", "LAST_UPDATE_DATE")),
-    ("contacts", "SUPPLIER_CONTACTS", "CONTACT_ID", ("FIRST_NAME", "LAST_NAME", "EMAIL")),
-)
-
-
-def supplier_feed_rows(calls: DataFrame) -> DataFrame:
-    """Rows of every supplier feed from its report replies (latest arrival per key),
-    as (feed, key, columns as JSON, imported flag).  Sites are marked imported and an
-    address's site id is nulled, as the mirrors keep them.
-
-    The replies of all feeds are decoded and parsed once, with the union of their
-    row fields, and the latest row per (feed, key) is one aggregation.
-    """
-    fields = list(dict.fromkeys(f for _, _, key, cols in SUPPLIER_FEEDS for f in (key, *cols)))
-    c = calls.where(F.col("service").isin(*[s for _, s, _, _ in SUPPLIER_FEEDS]) & (F.col("status_code") == 200))
-    u = docs.unwrap_reports(c.select(*call_plans.CALL_META), fields)
-    rows = docs.shred_report_rows(u, fields, keep=("call_id", "called_at", "service"))
-    per_feed = []
-    for feed, service, key, cols in SUPPLIER_FEEDS:
-        kept = [F.lit(None).cast("string").alias(c) if (feed == "addresses" and c == "VENDOR_SITE_ID") else F.col(c)
-                for c in cols]
-        per_feed.append(F.when((F.col("service") == service) & F.col(key).isNotNull(), F.struct(
-            F.lit(feed).alias("feed"), F.col(key).alias("key"), F.to_json(F.struct(*kept)).alias("columns"),
-            F.lit(feed == "sites").alias("imported"))))
-    e = rows.select("call_id", "called_at", "pos", F.explode(F.array(*per_feed)).alias("_f")) \
-        .where(F.col("_f").isNotNull()).select("_f.*", "call_id", "called_at", "pos")
-    latest = pick_per_key(e, ["feed", "key"], ["called_at", "call_id", "pos"])
-    return latest.select("feed", "key", "columns", "imported", "call_id")
-
-
-def sync_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    """Supplier, address, site and contact mirror rows refreshed from their report replies."""
-    return supplier_feed_rows(read_table(spark, root, "call_log"))
-
-
-def merge_supplier_feed(mirror: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge one feed's changes into its mirror, overwriting only the reported columns."""
-    return merge.upsert_columns(mirror, changes, ["feed", "key"], ["columns", "call_id"], ["call_id"])
-

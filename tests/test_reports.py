@@ -6,7 +6,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from erpflow.plans import reports, workorders
+from erpflow.plans import calls, reports, workorders
 from erpflow.session import scratch_path
 from erpflow.sources.tables import read_table
 from helpers import assert_same
@@ -37,7 +37,8 @@ def replies(spark, sf):
     return read_table(spark, sf, "reply_log").collect()
 
 
-FEEDS = [v for v in vars(reports).values() if isinstance(v, reports.Feed)]
+# Movements and costs come in the other log, as multipart replies; they have a test of their own.
+FEEDS = [v for v in vars(reports).values() if isinstance(v, reports.Feed) and v not in (reports.MOVES, reports.COSTS)]
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda f: f"{f.service}-{f.row_tag}")
@@ -90,3 +91,13 @@ def test_refresh_is_repeatable_and_writes_rejects(spark, sf):
 
 def test_employee_values(spark, sf, duck):
     assert_same(workorders.employee_segment_values(spark, sf), duck.sql(workorders.EMPLOYEE_SEGMENT_VALUES_SQL).fetchall())
+
+
+def test_the_inventory_refresh_holds_the_movements_and_costs_of_their_own_jobs(spark, sf):
+    found = {}
+    for r in reports.sync_inventory(spark, sf).collect():
+        found.setdefault(r.feed, []).append(r.key)
+    assert set(found) == set(reports.INVENTORY_MIRRORS)
+    assert all(len(keys) == len(set(keys)) for keys in found.values())
+    assert sorted(found["movements"]) == sorted(str(r.transaction_id) for r in calls.mirror_movements(spark, sf).collect())
+    assert sorted(found["costs"]) == sorted(f"{r.item_id}:{r.val_unit_code}" for r in calls.mirror_item_costs(spark, sf).collect())
