@@ -31,6 +31,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LONG_TEXT, PIECE = 65536, 16384
 
 _SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
+_SPLIT_SPACES = regex.compile(r"\s\s\S")
 
 
 class Vocabulary:
@@ -80,7 +81,9 @@ def _unspaced(text: str, special: list[str], size: int) -> list[tuple[str, int]]
     for part in regex.split(f"({'|'.join(map(regex.escape, special))})", text) if special else [text]:
         for word in [part] if part in special else regex.findall(WORDS, part):
             if len(run) + len(word) > size and run:
-                out.append((run, 0))
+                # The last white space before a word is a word of its own, at the end of a piece it would not be.
+                end = len(run) - bool(_SPLIT_SPACES.fullmatch(run[-2:] + word[0]))
+                out += [(p, 0) for p in (run[:end], run[end:]) if p]
                 run = ""
             if len(word) > size:
                 out += [(word[i:i + size], int(i > 0)) for i in range(0, len(word), size)]

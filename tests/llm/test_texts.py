@@ -88,6 +88,13 @@ def test_encoding_equals_the_tokenizers_library(spark, vocabulary):
         assert row.decoded == text
 
 
+def test_long_texts_with_blank_lines_before_unspaced_stretches(spark, vocabulary):
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["ab.\n\n" + "A" * 100_000, "ab.\n\n\n" + "漢字" * 40_000, "漢字。\n\n" * 20_000, "x;\r\n\t\t" * 12_000 + "y", "a\n\n b" * 20_000]
+    for row in bpe.encode(frame(spark, texts), vocabulary).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == reference.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
 def test_repeated_passages_go_from_the_later_document(spark):
     passage = [" ".join(words(20, s)) for s in (1, 2, 3)]
     own = [" ".join(words(12, s)) for s in range(10, 16)]
