@@ -116,20 +116,26 @@ def log_ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     classes = ("toxic", "ordinary")
     by_stem = stored(counts.groupBy("stem").agg(*[F.sum(c).alias(f"stem_{c}") for c in ("documents", *classes)]), "stems")
 
+    kept = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
+
     def shares(df: DataFrame, prefix: str) -> dict[str, float]:
-        """Totals, and the share of each class's counts that the discount sets free."""
+        """All documents, the share of a class that backs off, and what a document over the discount weighs.
+
+        Both classes back off by the share of the one with fewer labels, so what neither has seen
+        is equally likely under both.
+        """
         row = df.agg(F.sum(f"{prefix}documents").alias("documents"), *[f(c) for c in classes for f in (
-            lambda c: F.sum(f"{prefix}{c}").alias(c), lambda c: F.sum(F.least(F.lit(DISCOUNT), f"{prefix}{c}")).alias(f"free_{c}"))]).first()
-        total = {c: max(row[c] or 0, 1) for c in ("documents", *classes)}
-        return total | {f"free_{c}": (row[f"free_{c}"] or 0) / total[c] or 1.0 for c in classes}
+            lambda c: F.sum(f"{prefix}{c}").alias(c), lambda c: F.sum(kept(f"{prefix}{c}")).alias(f"kept_{c}"))]).first()
+        free = max(1 - (row[f"kept_{c}"] or 0) / max(row[c] or 0, 1) for c in classes)
+        return {"documents": max(row["documents"] or 0, 1), "free": free} | {
+            c: (1 - free) / max(row[f"kept_{c}"] or 0, 1) for c in classes}
 
     stem, word = shares(by_stem, "stem_"), shares(counts, "")
-    kept = lambda c, total: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total
     for c in classes:
-        by_stem = by_stem.withColumn(f"p_{c}", kept(f"stem_{c}", stem[c])
-                                     + stem[f"free_{c}"] * F.col("stem_documents") / stem["documents"])
+        by_stem = by_stem.withColumn(f"p_{c}", kept(f"stem_{c}") * stem[c]
+                                     + stem["free"] * F.col("stem_documents") / stem["documents"])
     by_stem = by_stem.withColumn("stem_gain", F.log(F.col("p_toxic") / F.col("p_ordinary")))
-    p = [kept(c, word[c]) + word[f"free_{c}"] * F.col(f"p_{c}") * F.col("documents") / F.col("stem_documents") for c in classes]
+    p = [kept(c) * word[c] + word["free"] * F.col(f"p_{c}") * F.col("documents") / F.col("stem_documents") for c in classes]
     words = (counts.where("toxic + ordinary > 0").join(by_stem, "stem").withColumn("gain", F.log(p[0] / p[1]))
              .where((F.col("gain") > MARGIN) | (F.col("stem_gain") > MARGIN)))
     return words.select("word", "gain"), by_stem.where(F.col("stem_gain") > MARGIN).select("stem", "stem_gain")

@@ -146,6 +146,14 @@ def test_classifiers_on_unseen_documents(spark):
     assert np.mean([(toxic[i] >= 0.3) == t for i, _, t in unseen]) > 0.97
 
 
+def test_rare_toxic_labels_do_not_make_rare_words_toxic(spark):
+    """Made-up texts: one in fifty has an invented insult."""
+    texts = [" ".join([*words(30, i), f"own{i}", *["zzscum"] * (i % 50 == 0)]) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 50 == 0)) for i in range(600)], "doc_id long, toxic int")
+    model = toxicity.train(frame(spark, texts), labels)
+    assert len(model.stems) == len(model.words) == 1
+
+
 def test_classifiers_without_labels(spark):
     docs, labels = frame(spark, ["some text"]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert 0 <= quality.score(docs, quality.train(docs, labels)).first().score <= 1
