@@ -1,13 +1,16 @@
 """Licence scan: match notices to licence templates, then inherit licences down the folders.
 
-Every line that speaks of licences or rights is a notice.  Notices and templates are compared
-by the cosine of their sparse TF-IDF vectors, each distinct notice once, however many files
-carry it.  A file without a notice takes the licence of the nearest folder above it that has a
+The whole text of a licence file and the comments at the head of any other file are compared
+with full licence texts.  Where none is close, each line that speaks of licences or rights is a
+notice and is compared with short wordings.  Both go by the cosine of sparse TF-IDF vectors, each
+distinct text once, however many files carry it.  A file without a notice takes the licence of the nearest folder above it that has a
 licence file.  Everything is DataFrame expressions, joins and aggregations.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +29,18 @@ TEMPLATES = {
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal",
     "Proprietary": "Copyright. All rights reserved",
 }
-#: Cosine from which a notice counts as a template's.
-LEAST_COSINE = 0.4
-
-_NOTICE = r"(?i)licen[sc]e|copyright|rights reserved|public domain|creative commons|spdx"
+#: Full licence texts and the headers they prescribe, by SPDX identifier and kind.
+FULL_TEXTS = {f"{file.parent.name}/{file.stem}": file.read_text(encoding="utf-8")
+              for file in sorted((Path(__file__).parent / "license_texts").glob("*/*.txt"))}
+#: Cosine from which a notice counts as a template's, and a whole text as a licence text.
+LEAST_COSINE, LEAST_TEXT_COSINE = 0.4, 0.8
+#: Grants nothing, so it holds only for files where no other licence is found.
+RESERVED = "Proprietary"
+
+_NOTICE = (r"(?i)licen[sc]e|copyright|rights reserved|public domain|creative commons|spdx"
+           r"|permission is hereby granted|redistribution and use")
+_HEADER = (r"^\s*+(?:(?:(?:#|//|--|;|%)[^\n]*+|/\*(?s:.*?)\*/|<!--(?s:.*?)-->"
+           r"|\"\"\"(?s:.*?)\"\"\"|'''(?s:.*?)''')\s*+)++")
 _LICENCE_FILE = r"(?i)^(licen[sc]e|copying|copyright|notice)([.-].*)?$"
 
 
@@ -39,11 +50,16 @@ def _terms(lines: DataFrame, key: str, text: Column) -> DataFrame:
     return lines.select(key, F.explode(words).alias("term")).groupBy(key, "term").agg(F.count("*").alias("n"))
 
 
-def match_notices(notices: DataFrame, templates: dict[str, str] = TEMPLATES, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """The best template of each distinct ``notice``: ``license`` and ``cosine``, if it is close enough."""
+def match_notices(notices: DataFrame, templates: dict[str, str] = TEMPLATES, least_cosine: float = LEAST_COSINE,
+                  text_col: str = "notice") -> DataFrame:
+    """The best template of each distinct ``notice``: ``license`` and ``cosine``, if it is close enough.
+
+    With another ``text_col``, ``notice`` is a key of the texts there.  What follows a slash in the
+    name of a template tells several templates of one licence apart.
+    """
     spark = notices.sparkSession
     wording = spark.createDataFrame(list(templates.items()), "license string, wording string")
-    terms = stored(_terms(notices.distinct(), "notice", F.col("notice")), "notice-terms")
+    terms = stored(_terms(notices.dropDuplicates(["notice"]), "notice", F.col(text_col)), "notice-terms")
     known = _terms(wording, "license", F.col("wording"))
     n_notices = terms.select("notice").distinct().count()
     rarity = (known.select("term").distinct().join(terms.groupBy("term").agg(F.count("*").alias("df")), "term", "left")
@@ -58,7 +74,8 @@ def match_notices(notices: DataFrame, templates: dict[str, str] = TEMPLATES, lea
     pairs = (weighted(terms, "notice").join(weighted(known, "license").withColumnRenamed("w", "v"), "term")
              .groupBy("notice", "license").agg(F.sum(F.col("w") * F.col("v")).alias("cosine")).where(F.col("cosine") >= least_cosine))
     best = F.min(F.struct((-F.round("cosine", 9)).alias("cosine"), "license")).alias("best")
-    return pairs.groupBy("notice").agg(best).select("notice", "best.license", (-F.col("best.cosine")).alias("cosine"))
+    return pairs.groupBy("notice").agg(best).select(
+        "notice", F.substring_index("best.license", "/", 1).alias("license"), (-F.col("best.cosine")).alias("cosine"))
 
 
 def scan(files: DataFrame, path_col: str = "path", text_col: str = "text", templates: dict[str, str] = TEMPLATES,
@@ -66,24 +83,30 @@ def scan(files: DataFrame, path_col: str = "path", text_col: str = "text", templ
     """One row per path: its ``license``, ``cosine`` and ``origin``.
 
     The origin is ``notice`` for a licence found in the file, else the path of the folder it is
-    inherited from, or null without any.  The closest notice of a file wins, ties go to the first
-    licence by name.  Files with a null or empty text only inherit; a null path has a row of its own
+    inherited from, or null without any.  A full licence text wins over single lines, among these the
+    closest one wins, and ties go to the first licence by name.  Files with a null or empty text only inherit; a null path has a row of its own
     and inherits nothing; repeated paths count as one file.
     """
     rows = files.select(F.col(path_col).cast("string").alias("path"), F.col(text_col).cast("string").alias("text"))
     carried = stored(rows.select("path", F.explode(F.array_distinct(F.filter(
         F.split("text", "\n"), lambda line: line.rlike(_NOTICE)))).alias("notice")), "notices")
     matched = stored(match_notices(carried.select("notice"), templates, least_cosine), "matched-notices")
-    own = (carried.join(matched, "notice").groupBy("path")
-           .agg(F.min(F.struct((-F.col("cosine")).alias("cosine"), "license")).alias("best")))
+    whole = (rows.select("path", F.when(F.element_at(F.split("path", "/"), -1).rlike(_LICENCE_FILE), F.col("text"))
+                         .otherwise(F.regexp_extract("text", _HEADER, 0)).alias("block"))
+             .where(F.col("block").rlike(r"\S")).withColumn("notice", F.xxhash64("block")))
+    known = stored(match_notices(whole, FULL_TEXTS, LEAST_TEXT_COSINE, "block"), "matched-texts")
+    found = (whole.join(known, "notice").select("path", F.lit(0).alias("rank"), "cosine", "license")
+             .union(carried.join(matched, "notice").select(
+                 "path", F.when(F.col("license") == RESERVED, 2).otherwise(1), "cosine", "license")))
+    own = found.groupBy("path").agg(F.min(F.struct("rank", (-F.col("cosine")).alias("cosine"), "license")).alias("best"))
     judged = stored(rows.select("path").distinct().join(own.withColumnRenamed("path", "own_path"),
                                                         F.col("path").eqNullSafe(F.col("own_path")), "left")
-                    .select("path", "best.license", (-F.col("best.cosine")).alias("cosine")), "own-licenses")
+                    .select("path", "best.license", (-F.col("best.cosine")).alias("cosine"), "best.rank"), "own-licenses")
 
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
     folders = (judged.where(F.col("license").isNotNull() & F.element_at(parts, -1).rlike(_LICENCE_FILE))
-               .groupBy(folder.alias("folder")).agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"))
+               .groupBy(folder.alias("folder")).agg(F.min(F.struct("rank", (-F.col("cosine")).alias("c"), "license")).alias("best"))
                .select("folder", F.col("best.license").alias("inherited"), (-F.col("best.c")).alias("inherited_cosine")))
     above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.struct(
         n.alias("depth"), F.when(n > 0, F.array_join(F.slice(parts, 1, F.greatest(n, F.lit(1))), "/")).otherwise("").alias("folder")))

@@ -54,6 +54,17 @@ def test_url_rules_come_before_the_classifier(spark):
         assert r.verdict == verdict if verdict else r.verdict in ("allow", "block")
 
 
+def test_whole_licence_texts_without_a_title(spark):
+    """Made-up owners before the usual texts."""
+    owner = "Copyright (c) 2020, Some Owner\nAll rights reserved.\n\n"
+    bsd, mit = (owner + licenses.FULL_TEXTS[f"{name}/full"] for name in ("BSD-3-Clause", "MIT"))
+    files = {"a/LICENSE": bsd, "a/NOTICE": owner, "a/x.py": "code", "b/COPYING": mit, "b/x.py": "code", "c/x.c": f"/*\n{bsd}*/\nint x;",
+             "c/y.py": "# " + mit.replace("\n", "\n# ") + "\nx = 1", "c/z.py": f"# {owner}", "d/LICENSE": licenses.FULL_TEXTS["GPL-3.0/full"]}
+    got = {r.path: r.license for r in licenses.scan(spark.createDataFrame(list(files.items()), "path string, text string")).collect()}
+    assert got == {"a/LICENSE": "BSD-3-Clause", "a/NOTICE": "Proprietary", "a/x.py": "BSD-3-Clause", "b/COPYING": "MIT", "b/x.py": "MIT",
+                   "c/x.c": "BSD-3-Clause", "c/y.py": "MIT", "c/z.py": "Proprietary", "d/LICENSE": "GPL-3.0"}
+
+
 def test_licences_are_matched_and_inherited(spark):
     files = {"a/LICENSE": "Apache License, Version 2.0", "a/b/c/x.py": "code", "a/b/COPYING": "GNU General Public License, version 3\n",
              "a/y.py": None, "a/own.py": "code\nReleased under the MIT License.\nmore", "z.py": "", "q/license.txt": "nothing of the kind",
