@@ -1,4 +1,4 @@
-"""Toxicity by class-conditional Kneser-Ney models of words.
+"""Toxicity by class-conditional models of single words with absolute discounting.
 
 Two models, one of toxic and one of ordinary documents, give each word a probability.  A word
 is a stem, its first bytes, and the rest.  A class keeps its own discounted count of a word,
