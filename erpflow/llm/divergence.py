@@ -9,19 +9,47 @@ reach the top are looked at one by one.  All shares are whole billionths, worked
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erpflow.llm.tables import stored
+from erpflow.llm.words import slices
 from erpflow.sources.tables import read_table
 
-#: Runs of ASCII letters and of everything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Terms are runs of ASCII letters and of everything beyond ASCII; other bytes become spaces, A-Z lower case.
+TERM_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
+#: Terms that a task gathers before it hands on their counts.
+GATHERED = 500_000
 #: Sources compared at once, and cells of the table of terms by sources in one task.
-SOURCES, CELLS = 256, 2_000_000
+SOURCES, CELLS = 256, 50_000
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of each term by language and source, added up within the task."""
+    gathered: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (n, docs) in gathered.items():
+            columns = [pa.array([lang] * len(n), pa.string()), pa.array([source] * len(n), pa.string()), pa.array(list(n), pa.binary()).cast(pa.string()),
+                       pa.array(list(n.values()), pa.int64()), pa.array([docs[t] for t in n], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+        gathered.clear()
+
+    for batch in batches:
+        for part in slices(batch, "text"):
+            for lang, source, text in zip(*(part[c].to_pylist() for c in ("lang", "source", "text"))):
+                terms = text.translate(TERM_BYTES).split()
+                n, docs = gathered.setdefault((lang, source), (Counter(), Counter()))
+                n.update(terms)
+                docs.update(set(terms))
+            if sum(len(n) for n, _ in gathered.values()) > GATHERED:
+                yield from handed_on()
+    yield from handed_on()
 
 
 def term_counts(docs: DataFrame, min_docs: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -33,10 +61,8 @@ def term_counts(docs: DataFrame, min_docs: int = 30) -> tuple[DataFrame, DataFra
     ``terms`` of the language, also for sources without terms.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    terms = F.array_sort(F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0)))
-    rows = docs.select("lang", "source", terms.alias("terms")).select("lang", "source", F.explode(F.transform(
-        "terms", lambda t, i: F.struct(t.alias("term"), ((i == 0) | (F.get("terms", i - 1) != t)).cast("int").alias("first")))).alias("t"))
-    counts = stored(rows.groupBy("lang", "source", "t.term").agg(F.count("*").alias("n"), F.sum("t.first").alias("docs")), "terms")
+    found = docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
+    counts = stored(found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "terms")
     kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
     counts = stored(counts.drop("docs").join(kept.drop("docs"), ["lang", "term"]), "kept-terms")
     groups = docs.select("lang", "source").distinct().join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")),

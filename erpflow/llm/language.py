@@ -157,13 +157,17 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_l
 
     texts = (docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
              .where("lang is not null").where(F.col("text").rlike(r"\p{L}")))
-    languages = [r.lang for r in texts.groupBy("lang").count().orderBy("lang").collect()]
-    if not languages:
+    texts = texts.withColumn("key", F.xxhash64("text"))
+    sizes = dict(texts.groupBy("lang").agg(F.approx_count_distinct("key")).orderBy("lang").collect())
+    if not sizes:
         return None
+    languages, each = list(sizes), max(max_labelled // len(sizes), 1)
+    # About twice the texts needed pass by their hash, so that few rows meet to be ranked.
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 2 * each / max(n, 1))])[F.col("lang")]
+    keys = texts.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) <= share * (1 << 30)).select("lang", "key").distinct()
     chosen = Window.partitionBy("lang").orderBy("key")
-    keys = texts.select("lang", F.xxhash64("text").alias("key")).distinct()
-    keys = stored(keys.withColumn("nth", F.row_number().over(chosen)).where(F.col("nth") <= max(max_labelled // len(languages), 1)), "language-sample")
-    sample = texts.withColumn("key", F.xxhash64("text")).join(F.broadcast(keys.drop("nth")), ["lang", "key"]).dropDuplicates(["lang", "key"])
+    keys = stored(keys.withColumn("nth", F.row_number().over(chosen)).where(F.col("nth") <= each), "language-sample")
+    sample = texts.join(F.broadcast(keys.drop("nth")), ["lang", "key"]).dropDuplicates(["lang", "key"])
     rows = sample.select("lang", "text").mapInArrow(describe, "lang string, shares binary").toArrow().sort_by([("lang", "ascending"), ("shares", "ascending")])
     x = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float32).reshape(-1, FEATURES)
     number = {lang: i for i, lang in enumerate(languages)}
