@@ -3,7 +3,7 @@
 Every feed is a report service with the elements and key of its records.  A record replaces
 the earlier one of its key whole, in the order of calls and of the document; the check copy of
 movements keeps the first instead.  The jobs build their result from the replies at hand;
-``refresh`` keeps a feed's mirror as versioned files and reads only calls from its watermark on.
+``refresh`` keeps a feed's mirror in buckets and reads only calls from its watermark on.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from erpflow.functions.scalars import instant_text_to_utc, local_date_of
 from erpflow.session import scratch_path
 from erpflow.sources import documents as docs
-from erpflow.sources.mirror import read_current, write_version
+from erpflow.sources.buckets import merge_buckets, read_buckets
 from erpflow.sources.tables import read_table
 
 
@@ -97,18 +97,22 @@ def latest(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def refresh(spark: SparkSession, calls: DataFrame, feed: Feed, mirror: str, rejects: str) -> DataFrame:
-    """Merge new replies into the feed's mirror and write replies that cannot be read as rejects.
+    """Merge new replies into the feed's mirror and add replies that cannot be read to the rejects.
 
-    Calls older than the latest one in the mirror are not read again, but for the last two hours.
-    Running it twice changes nothing.  Returns the mirror.
+    Calls older than the latest one in either are not read again, but for the last two hours.  Only
+    buckets in which a record changes are rewritten; running it twice changes nothing.  Returns the mirror.
     """
-    prior = read_current(spark, mirror)
-    since = prior.agg((F.max("called_at") - F.expr("interval 2 hours")).cast("string")).first()[0] if prior is not None else None
-    new = calls.where(F.col("called_at") >= F.lit(since).cast("timestamp_ntz")) if since else calls
-    rows = records(new, feed)
-    write_version(latest(rows if prior is None else prior.unionByName(rows), feed), mirror)
-    write_version(unwrap(calls, feed).where("not ok").select("call_id", "called_at", "service", "error"), rejects)
-    return read_current(spark, mirror)
+    marks = [df.agg(F.max("called_at").alias("at")) for df in (read_buckets(spark, mirror), read_buckets(spark, rejects)) if df is not None]
+    if marks:
+        mark = marks[0] if len(marks) == 1 else marks[0].union(marks[1])
+        since = mark.agg((F.max("at") - F.expr("interval 2 hours")).cast("string")).first()[0]
+        calls = calls.where(F.col("called_at") >= F.lit(since).cast("timestamp_ntz"))
+    rows = records(calls, feed)
+    merge_buckets(spark, mirror, rows, feed.keys, _ORDER, first=feed.keep_first)
+    unread = unwrap(calls, feed).where("not ok").select("call_id", "called_at", "service", "error")
+    merge_buckets(spark, rejects, unread, ["call_id"], ["called_at"])
+    stored = read_buckets(spark, mirror)
+    return (rows.limit(0) if stored is None else stored).select(*feed.keys, *_ORDER, *feed.fields)
 
 
 def refresh_mirrors(spark: SparkSession, calls: DataFrame, feeds: Mapping[str, Feed], folder: str) -> DataFrame:

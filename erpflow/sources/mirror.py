@@ -59,7 +59,7 @@ def read_current(spark: SparkSession, root: str, before: str | None = None) -> D
     return spark.read.parquet(path) if path else None
 
 
-def write_version(df: DataFrame, root: str, tag: str | None = None) -> str:
+def write_version(df: DataFrame, root: str, tag: str | None = None, partition_by: str | None = None) -> str:
     """Write ``df`` as a new version below ``root`` and return its path.
 
     ``tag`` names the version (a streaming batch id makes a replay overwrite the
@@ -67,5 +67,5 @@ def write_version(df: DataFrame, root: str, tag: str | None = None) -> str:
     """
     name = f"v={tag}" if tag is not None else f"v={time.time_ns():020d}"
     path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
     return path

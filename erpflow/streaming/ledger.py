@@ -15,11 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.operators.ordering import pick_per_key
 from erpflow.plans.inventory import MOVE_COLS
 from erpflow.plans.outbox import stock_work_rows, transaction_documents
 from erpflow.session import scratch_path
-from erpflow.sources.mirror import committed, current_path, is_dir, list_children, write_version
+from erpflow.sources.buckets import BUCKETS, bucket_of, pick, read_buckets, write_buckets
+from erpflow.sources.mirror import committed, is_dir, list_children, versions
 
 
 def ledger_stream(spark: SparkSession, root: str, name: str = "stock_moves",
@@ -60,74 +60,65 @@ def with_arrival(stream: DataFrame) -> DataFrame:
                          F.col("_metadata.row_index").alias(ARRIVAL[2]))
 
 
-def latest_per_key_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Streaming aggregation keeping the greatest row by ``order`` per key.
-
-    The latest row of every key lives in the query's state store (in the
-    checkpoint, partitioned by key across executors; RocksDB-backed when the
-    session sets it), so a micro-batch touches only its own keys.  In update
-    output mode each batch emits just the keys whose row changed.
-    """
-    payload = [c for c in stream.columns if c not in keys]
-    packed = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
-    agg = stream.groupBy(*keys).agg(F.max(packed).alias("_pick"))
-    return agg.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in payload])
-
-
-def write_mirror_batch(batch: DataFrame, batch_id: int, mirror_root: str) -> None:
-    """Write one batch's changed rows to its own folder, overwritten on replay."""
-    batch.write.mode("overwrite").parquet(f"{mirror_root.rstrip('/')}/changes/batch_id={batch_id}")
+def write_mirror_batch(batch: DataFrame, batch_id: int, mirror_root: str, keys: Sequence[str], order: Sequence[str],
+                       buckets: int = BUCKETS) -> None:
+    """Write the last row per key of one batch to the change log, as the folder of its batch id."""
+    payload = batch.drop(*ARRIVAL).columns
+    rows = batch.withColumn("_order", F.struct(*order, *ARRIVAL)).withColumn("bucket", bucket_of(keys, buckets))
+    changes = pick(rows.select("bucket", "_order", *payload), keys)
+    changes.write.mode("overwrite").partitionBy("bucket").parquet(f"{mirror_root.rstrip('/')}/changes/batch_id={batch_id}")
 
 
 def stream_mirror(stream: DataFrame, keys: Sequence[str], order: Sequence[str], mirror_root: str, checkpoint: str,
-                  trigger: dict | None = None) -> None:
+                  trigger: dict | None = None, buckets: int = BUCKETS) -> None:
     """Keep a keyed mirror current from a file stream: the greatest row by ``order``
     per key wins, ties going to the later arrival.
 
-    Each micro-batch merges into the keyed state and appends its changed rows as
-    the folder of its batch id; a restart resumes state and offsets from the
-    checkpoint and a replayed batch rewrites the same folder with the same rows.
-    The cost of a batch grows with the batch, not with the mirror.
+    The stream keeps no rows in its state.  Each micro-batch adds its last row per key to a
+    change log, in buckets of the key; readers and compaction settle which change wins.  A
+    replayed batch rewrites its own folder with the same rows.
     """
-    rows = with_arrival(stream)
-    changed = latest_per_key_state(rows, keys, [*order, *ARRIVAL]).drop(*ARRIVAL)
-    _run(changed, lambda df, bid: write_mirror_batch(df, bid, mirror_root), checkpoint, trigger, "update")
+    _run(with_arrival(stream), lambda df, bid: write_mirror_batch(df, bid, mirror_root, keys, order, buckets), checkpoint, trigger)
 
 
-def _batch_paths(spark: SparkSession, changes_root: str, after: int | None) -> list[str]:
-    names = [n for n in list_children(spark, changes_root) if n.startswith("batch_id=")]
-    paths = [f"{changes_root}/{n}" for n in names if after is None or int(n.split("=", 1)[1]) > after]
-    return [p for p in paths if committed(spark, p)]
+def _changes(spark: SparkSession, root: str) -> tuple[list[str], int]:
+    """Committed batch folders of the change log after the last compaction, and the last batch id."""
+    folded = versions(spark, f"{root}/base")
+    after = int(folded[-1].split("=", 1)[1]) if folded else -1
+    ids = [int(n.split("=", 1)[1]) for n in list_children(spark, f"{root}/changes") if n.startswith("batch_id=")]
+    paths = {i: f"{root}/changes/batch_id={i}" for i in sorted(ids) if i > after}
+    paths = {i: p for i, p in paths.items() if committed(spark, p)}
+    return list(paths.values()), max(paths, default=after)
+
+
+def _with_changes(spark: SparkSession, root: str, paths: Sequence[str], keys: Sequence[str], only: Sequence[int] | None = None) -> DataFrame | None:
+    """The last row per key of the compacted base, or of its buckets ``only``, and the change log folders ``paths``."""
+    base = read_buckets(spark, f"{root}/base", only)
+    if not paths:
+        return base
+    log = spark.read.option("basePath", f"{root}/changes").parquet(*paths).drop("batch_id")
+    return pick(log if base is None else base.unionByName(log), keys)
 
 
 def read_stream_mirror(spark: SparkSession, mirror_root: str, keys: Sequence[str]) -> DataFrame | None:
-    """The mirror as of the last committed batch: the newest compacted base (if any)
-    with the rows of later batches on top; per key the latest batch wins."""
+    """The mirror as of the last committed batch: the compacted base with later changes on top."""
     root = mirror_root.rstrip("/")
-    base_path = current_path(spark, f"{root}/base")
-    after = int(base_path.rsplit("v=", 1)[1]) if base_path else None
-    paths = _batch_paths(spark, f"{root}/changes", after)
-    parts = []
-    if base_path:
-        parts.append(spark.read.parquet(base_path).withColumn("batch_id", F.lit(-1)))
-    if paths:
-        parts.append(spark.read.option("basePath", f"{root}/changes").parquet(*paths))
-    if not parts:
-        return None
-    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return pick_per_key(changes, keys, ["batch_id"]).drop("batch_id")
+    mirror = _with_changes(spark, root, _changes(spark, root)[0], keys)
+    return None if mirror is None else mirror.drop("bucket", "_order")
 
 
 def compact_stream_mirror(spark: SparkSession, mirror_root: str, keys: Sequence[str]) -> str | None:
-    """Fold the committed batches into a new base version named by the last batch id,
-    so later reads start from it; batch folders are left for the caller to expire."""
+    """Fold the change log into the base, so later reads start from it.
+
+    Only buckets with changes are read and rewritten.  The new version is named by the last batch
+    id; batch folders are left for the caller to expire.
+    """
     root = mirror_root.rstrip("/")
-    paths = _batch_paths(spark, f"{root}/changes", None)
-    current = read_stream_mirror(spark, mirror_root, keys)
-    if current is None or not paths:
+    paths, last = _changes(spark, root)
+    changed = sorted({int(n.split("=", 1)[1]) for p in paths for n in list_children(spark, p) if n.startswith("bucket=")})
+    if not changed:
         return None
-    last = max(int(p.rsplit("=", 1)[1]) for p in paths)
-    return write_version(current, f"{root}/base", tag=f"{last:012d}")
+    return write_buckets(_with_changes(spark, root, paths, keys, changed), f"{root}/base", tag=f"{last:012d}")
 
 
 def run_stream_movement_mirror(spark: SparkSession, root: str, mirror_root: str, checkpoint: str,
@@ -191,34 +182,51 @@ def stream_append_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- outbox drain
 
-def drain_outbox_batch(batch: DataFrame, batch_id: int, outbox_root: str, rejects_root: str) -> None:
+#: Interface ids that share a folder of the ids already sent.  Ids grow with time, so a batch reads the latest folders only.
+IDS_PER_RANGE = 1_000_000
+
+
+def drain_outbox_batch(batch: DataFrame, batch_id: int, outbox_root: str, rejects_root: str, sent_root: str,
+                       ids_per_range: int = IDS_PER_RANGE) -> None:
     """Render one micro-batch of work rows into the outbox and the rejects table.
+
     Row failures are data (rejects), never exceptions, so one bad row never stops the others.
-    Transactions that an earlier batch sent or rejected are left out, however late they repeat."""
-    work = stock_work_rows(batch)
-    for root in (outbox_root, rejects_root):
-        if any(d.startswith("batch_id=") for d in list_children(batch.sparkSession, root)):
-            done = (batch.sparkSession.read.schema("interface_id long, batch_id long").parquet(root)
-                    .where(F.col("batch_id") < batch_id).select("interface_id"))
-            work = work.join(done, "interface_id", "left_anti")
+    Transactions that an earlier batch sent or rejected are left out, however late they repeat:
+    their ids are kept below ``sent_root`` in ranges, and a batch reads only the ranges of its own
+    ids.  The ids are written last; a replayed batch looks at earlier batches only.
+    """
+    spark = batch.sparkSession
+    work = stock_work_rows(batch).withColumn("id_range", F.floor(F.col("interface_id") / ids_per_range)).persist()
+    # One value per range of ids that the batch touches.
+    ranges = {f"id_range={r.id_range}" for r in work.select("id_range").distinct().collect()}
+    known = [f"{sent_root}/{name}" for name in list_children(spark, sent_root) if name in ranges]
+    if known:
+        sent = (spark.read.schema("interface_id long, id_range long, batch_id long").option("basePath", sent_root).parquet(*known)
+                .where(F.col("batch_id") < batch_id))
+        work = work.join(sent, ["id_range", "interface_id"], "left_anti")
     outbox, rejects = transaction_documents(work)
     outbox.write.mode("overwrite").parquet(os.path.join(outbox_root, f"batch_id={batch_id}"))
     rejects.write.mode("overwrite").parquet(os.path.join(rejects_root, f"batch_id={batch_id}"))
+    written = spark.read.schema("interface_id long, id_range long").parquet(
+        *[os.path.join(root, f"batch_id={batch_id}") for root in (outbox_root, rejects_root)])
+    (written.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "id_range").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("id_range", "batch_id").parquet(sent_root))
+    work.unpersist()
 
 
-def run_stream_stock_outbox(spark: SparkSession, root: str, outbox_root: str, rejects_root: str, checkpoint: str,
-                            trigger: dict | None = None) -> None:
+def run_stream_stock_outbox(spark: SparkSession, root: str, outbox_root: str, rejects_root: str, sent_root: str, checkpoint: str,
+                            trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
     """Drain new stock work rows into the outbox; in production ``trigger`` is
     ``{"processingTime": "1 minute"}``."""
-    _run(ledger_stream(spark, root, "stock_work"),
-         lambda df, bid: drain_outbox_batch(df, bid, outbox_root, rejects_root), checkpoint, trigger)
+    _run(ledger_stream(spark, root, "stock_work", max_files_per_trigger),
+         lambda df, bid: drain_outbox_batch(df, bid, outbox_root, rejects_root, sent_root), checkpoint, trigger)
 
 
 def stream_stock_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Outbox and reject rows after the stream has drained the stock work."""
     base = scratch_path(spark, "stock-outbox")
     out, rej = os.path.join(base, "outbox"), os.path.join(base, "rejects")
-    run_stream_stock_outbox(spark, root, out, rej, os.path.join(base, "checkpoint"))
+    run_stream_stock_outbox(spark, root, out, rej, os.path.join(base, "sent"), os.path.join(base, "checkpoint"))
     cols = ["interface_id", "org_name", "item_number", "transaction_date", "status", "error"]
     outbox = spark.read.parquet(out).select(*cols, "payload")
     rejects = spark.read.parquet(rej).select(*cols).withColumn("payload", F.lit(None).cast("string"))

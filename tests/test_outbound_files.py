@@ -52,7 +52,7 @@ def test_payments_cover_requests_without_a_status(spark):
 def test_a_repeated_file_is_sent_once(spark, sf):
     base = scratch_path(spark, "outbox-test")
     work = spark.read.parquet(os.path.join(sf, "stock_work.parquet"))
-    run = lambda: ledger.run_stream_stock_outbox(spark, base, f"{base}/outbox", f"{base}/rejects", f"{base}/checkpoint")
+    run = lambda: ledger.run_stream_stock_outbox(spark, base, f"{base}/outbox", f"{base}/rejects", f"{base}/sent", f"{base}/checkpoint")
     for _ in range(2):  # the same file arrives again after a restart
         work.write.mode("append").parquet(f"{base}/stock_work.parquet")
         run()
@@ -60,6 +60,31 @@ def test_a_repeated_file_is_sent_once(spark, sf):
     assert sent.count() == sent.distinct().count() == work.where("status = 'NEW'").select("work_id").distinct().count() > 0
 
 
+def test_a_late_repeat_is_sent_once_and_other_ranges_of_ids_stay_unread(spark, sf):
+    """Work rows with made-up ids, in batches of their own."""
+    base = scratch_path(spark, "outbox-test")
+    work = spark.read.parquet(os.path.join(sf, "stock_work.parquet")).where("status = 'NEW'").limit(1)
+
+    def drain(batch_id, *ids):
+        rows = spark.createDataFrame([(i,) for i in ids], "work_id long").join(work.drop("work_id"))
+        ledger.drain_outbox_batch(rows, batch_id, f"{base}/outbox", f"{base}/rejects", f"{base}/sent", ids_per_range=10)
+
+    def sent(batch_id):
+        return sorted(r[0] for kind in ("outbox", "rejects")
+                      for r in spark.read.parquet(f"{base}/{kind}/batch_id={batch_id}").select("interface_id").collect())
+
+    drain(0, 1, 2, 11)
+    drain(1, 12, 11, 12)
+    drain(2, 21, 2)
+    assert (sent(0), sent(1), sent(2)) == ([1, 2, 11], [12], [21])
+    drain(1, 12, 11, 12)  # replayed after a failure
+    assert sent(1) == [12]
+    with open(f"{base}/sent/id_range=0/batch_id=0/part-broken.parquet", "w") as f:
+        f.write("not readable")
+    drain(3, 21, 22, 11)
+    assert sent(3) == [22]
+
+
 def test_pending_work_becomes_documents_and_takes_the_latest_reply(spark):
     """Work rows and replies are made up for the test."""
     at = dt.datetime(2024, 1, 1, 8)

@@ -8,6 +8,8 @@ import pytest
 
 from erpflow.plans import calls, reports, workorders
 from erpflow.session import scratch_path
+from erpflow.sources.buckets import bucket_paths, merge_buckets, read_buckets
+from erpflow.sources.mirror import versions
 from erpflow.sources.tables import read_table
 from helpers import assert_same
 
@@ -84,7 +86,8 @@ def test_refresh_is_repeatable_and_writes_rejects(spark, sf):
     first = sorted(reports.refresh(spark, calls, feed, f"{base}/m", f"{base}/r").collect())
     again = sorted(reports.refresh(spark, calls, feed, f"{base}/m", f"{base}/r").collect())
     assert first and [r.DISTRIBUTION_LINE_ID for r in first] == [r.DISTRIBUTION_LINE_ID for r in again] and first == again
-    assert -1 in [r.call_id for r in reports.read_current(spark, f"{base}/r").collect()]
+    assert -1 in [r.call_id for r in reports.read_buckets(spark, f"{base}/r").collect()]
+    assert len(versions(spark, f"{base}/m")) == len(versions(spark, f"{base}/r")) == 1  # the second run wrote nothing
     left = {r.call_id: r.body for r in reports.blank_applied(calls, [feed]).where("service = 'INV_COST_DISTS'").collect()}
     assert left[-1] and any(b is None for b in left.values())
 
@@ -101,3 +104,22 @@ def test_the_inventory_refresh_holds_the_movements_and_costs_of_their_own_jobs(s
     assert all(len(keys) == len(set(keys)) for keys in found.values())
     assert sorted(found["movements"]) == sorted(str(r.transaction_id) for r in calls.mirror_movements(spark, sf).collect())
     assert sorted(found["costs"]) == sorted(f"{r.item_id}:{r.val_unit_code}" for r in calls.mirror_item_costs(spark, sf).collect())
+
+
+@pytest.mark.parametrize("first", [False, True])
+def test_a_merge_rewrites_only_buckets_that_change(spark, first):
+    """Made-up changes: key, time and value."""
+    root = scratch_path(spark, "bucket-test")
+    expected = {}
+    for rows in ([(i, 1, f"a{i}") for i in range(40)] + [(3, 2, "later")], [(5, 0, "old"), (6, 1, "a6")], [(7, 9, None), (99, 1, "new")], []):
+        before = bucket_paths(spark, root)
+        touched = merge_buckets(spark, root, spark.createDataFrame(rows, "k long, at long, value string"), ["k"], ["at"], first, buckets=8)
+        changed = set()
+        for k, at, value in rows:
+            if k not in expected or (at < expected[k][0] if first else at > expected[k][0]):
+                expected[k] = (at, value)
+                changed.add(k)
+        stored = read_buckets(spark, root).collect()
+        assert {r.k: (r["at"], r.value) for r in stored} == expected and len(stored) == len(expected)
+        after = bucket_paths(spark, root)
+        assert set(touched) == {r.bucket for r in stored if r.k in changed} == {b for b in after if after[b] != before.get(b)}

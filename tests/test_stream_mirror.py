@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from erpflow.sources.buckets import bucket_paths
 from erpflow.streaming.ledger import compact_stream_mirror, read_stream_mirror, stream_mirror
 
 SCHEMA = pa.schema([("transaction_id", pa.int64()), ("quantity", pa.int64()), ("note", pa.string()),
@@ -69,6 +70,9 @@ def test_stream_mirror_batches_restart_and_compaction(spark):
     newest = spark.read.parquet(os.path.join(root, "changes", "batch_id=3")).collect()
     assert sorted(r.transaction_id for r in newest) == [4, 5]  # only the keys that changed
 
+    # The stream itself keeps no rows between batches.
+    assert not os.path.exists(os.path.join(ck, "state"))
+
     # A compacted base gives the same mirror, and later batches still apply on top of it.
     assert compact_stream_mirror(spark, root, ["transaction_id"]) is not None
     assert _mirror(spark, root) == _brute_force(arrived)
@@ -76,6 +80,14 @@ def test_stream_mirror_batches_restart_and_compaction(spark):
     stream_mirror(_stream(spark, src), ["transaction_id"], ["updated_at"], root, ck)
     assert _mirror(spark, root) == _brute_force(arrived)
 
+    # The next compaction reads and rewrites the one bucket that changed.
+    before = bucket_paths(spark, f"{root}/base")
+    assert compact_stream_mirror(spark, root, ["transaction_id"]) is not None
+    after = bucket_paths(spark, f"{root}/base")
+    assert _mirror(spark, root) == _brute_force(arrived)
+    assert len(after) == len(before) and sum(after[b] != before[b] for b in after) == 1
+    assert compact_stream_mirror(spark, root, ["transaction_id"]) is None
+
 
 MOVES = pa.schema([("transaction_id", pa.int64()), ("item_id", pa.int64()), ("org_id", pa.int64()),
                    ("quantity", pa.decimal128(18, 6)), ("unit_cost", pa.decimal128(18, 6)),
