@@ -60,6 +60,21 @@ def anti_join_null_safe(source: DataFrame, staged: DataFrame, keys: Sequence[str
     return source.join(staged.select(*keys), cond, "left_anti")
 
 
+def lookup_split(rows: DataFrame, dim: DataFrame, keys: Sequence[str], spread_by: str, rows_per_task: int = 5_000_000) -> DataFrame:
+    """Left join of ``rows`` with ``dim``, which has one row per key, that deals the rows of a heavy key to many tasks.
+
+    Keys with more than ``rows_per_task`` rows are found first; there can be no more of them than
+    the table has such portions, so their list is small and goes to every task.  Their rows are dealt
+    by a hash of ``spread_by``, and their row of ``dim`` is repeated for each deal; other keys are left as they are.
+    """
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_deals"))
+    heavy = F.broadcast(counts.where("_deals > 1"))
+    deals = F.coalesce("_deals", F.lit(1))
+    dealt = rows.join(heavy, list(keys), "left").withColumn("_deal", F.pmod(F.xxhash64(spread_by), deals).cast("int")).drop("_deals")
+    repeated = dim.join(heavy, list(keys), "left").withColumn("_deal", F.explode(F.sequence(F.lit(0), deals - 1))).drop("_deals")
+    return dealt.join(repeated, [*keys, "_deal"], "left").drop("_deal")
+
+
 def match_prefixed_ids(remote: DataFrame, remote_col: str, local: DataFrame, local_col: str,
                        width: int = 8) -> DataFrame:
     """Match remote reference ids to local numeric ids, allowing a ``width``-character prefix.

@@ -3,12 +3,11 @@
 Row numbers and running sums are usually written as a window over the whole
 group.  A window puts every row of a group into one task, so one hot key (an
 item with a third of all movements, a company owning most rows) would land in a
-single task.  The functions here range-partition on (group, order) instead,
-number or sum rows within each range slice, and add per-slice offsets that are
-computed from a small table of slice totals (one row per slice and group).  No
-task ever holds more than one slice, and no global window runs over the rows.
-The sliced rows are written once as a reliable checkpoint, which also cuts the
-lineage before the two passes that read them.
+single task.  The functions here cut the rows into slices of (group, order) at
+split points that follow from the data, number or sum rows within each slice, and
+add per-slice offsets that are computed from a small table of slice totals (one row
+per slice and group).  No task ever holds more than one slice, no global window runs
+over the rows, and no job runs before a result is asked for.
 """
 
 from __future__ import annotations
@@ -42,36 +41,41 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     return out.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in payload])
 
 
-def _ranged_prefix(df: DataFrame, group_cols: Sequence[str], order: Sequence[ColumnOrName],
+def _sliced(df: DataFrame, place: Column, slices: int) -> DataFrame:
+    """Add ``_p``, the number of the slice that ``place`` falls into: a function of the row alone.
+
+    The split points are the places of the ``slices - 1`` rows with the smallest hashes: a fair
+    sample that is the same however often the rows are read.  They are found when a result is asked for.
+    """
+    sample = df.select(place.alias("at")).orderBy(F.xxhash64("at"), "at").limit(slices - 1)
+    points = sample.agg(F.sort_array(F.collect_list("at"))).scalar()
+    out = df.withColumn("_p", F.lit(0))
+    # Binary search for the number of split points below the row's place.
+    for i in reversed(range((slices - 1).bit_length())):
+        further = F.col("_p") + (1 << i)
+        out = out.withColumn("_p", F.when(F.get(points, further - 1) < place, further).otherwise(F.col("_p")))
+    return out
+
+
+def _ranged_prefix(df: DataFrame, group_cols: Sequence[str], order: Sequence[str],
                    value: Column | None, num_partitions: int | None):
-    from erpflow.session import checkpoint_root
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     gk = F.struct(*[F.col(g) for g in group_cols]) if group_cols else F.lit(0)
-    order_cols = [_c(o) for o in order]
-    # Range partitioning keeps whole groups together when they are small and
-    # splits a hot group into consecutive slices when it is large.
-    # The slice id must be the same for the rows and for the slice totals.  Two
-    # separately planned range exchanges may sample different bounds, so the sliced
-    # rows are checkpointed once to the shared checkpoint folder and both read it.
-    ranged = (df.withColumn("_gk", gk)
-              .withColumn("_v", value if value is not None else F.lit(1))
-              .repartitionByRange(n, "_gk", *order_cols)
-              .withColumn("_p", F.spark_partition_id())
-              .checkpoint(eager=True))
-    slice_w = Window.partitionBy("_p", "_gk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local", F.sum("_v").over(slice_w))
-    totals = ranged.groupBy("_p", "_gk").agg(F.sum("_v").alias("_slice"))
+    # Slices keep whole groups together when they are small and split a hot group when it is large.
+    place = F.struct(gk.alias("g"), *[F.col(o).alias(f"o{i}") for i, o in enumerate(order)])
+    sliced = _sliced(df, place, n).withColumn("_gk", gk).withColumn("_v", value if value is not None else F.lit(1))
+    slice_w = Window.partitionBy("_p", "_gk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumn("_local", F.sum("_v").over(slice_w))
+    totals = sliced.groupBy("_p", "_gk").agg(F.sum("_v").alias("_slice"))
     before = Window.partitionBy("_gk").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("_gk")
     offsets = (totals.withColumn("_off", F.coalesce(F.sum("_slice").over(before), F.lit(0)))
                .withColumn("_total", F.sum("_slice").over(whole))
-               .select("_p", "_gk", "_off", "_total"))
+               .select(F.col("_p").alias("_op"), F.col("_gk").alias("_ogk"), "_off", "_total"))
     if not group_cols:
         # At most one row per slice: a size bounded by the partition count.
         offsets = F.broadcast(offsets)
-    return local.join(offsets, ["_p", "_gk"])
+    return local.join(offsets, F.col("_p").eqNullSafe(F.col("_op")) & F.col("_gk").eqNullSafe(F.col("_ogk"))).drop("_op", "_ogk")
 
 
 def ordinal(df: DataFrame, group_cols: Sequence[str], order: Sequence[ColumnOrName], name: str,

@@ -17,6 +17,7 @@ from erpflow.functions.scalars import concat_nullable, upper_trim
 from erpflow.operators import merge, rules
 from erpflow.operators.lookups import first_match, match_prefixed_ids
 from erpflow.operators.ordering import ordinal
+from erpflow.session import checkpoint_root
 from erpflow.sources import documents as docs
 from erpflow.sources import outbound as out
 from erpflow.sources.tables import read_table
@@ -80,12 +81,10 @@ def customer_scope(sites: DataFrame, units=MAPPED_UNITS) -> DataFrame:
 
 def named_sites(sites: DataFrame) -> DataFrame:
     """Sites with unique names within their party (countdown suffix where names repeat)."""
-    dup = (sites.groupBy("party_id", "site_name").count().where("count > 1").select("party_id").distinct()
-           .withColumn("_dup", F.lit(True)))
-    n = ordinal(sites, ["party_id"], ["site_id"], "_k", total_name="_n").join(dup, "party_id", "left")
-    return n.withColumn("target_site_name", F.when(F.col("_dup"), F.concat(
-        F.col("site_name"), F.lit(" "), (F.col("_n") - F.col("_k")).cast("string"))).otherwise(F.col("site_name"))) \
-        .drop("_k", "_n", "_dup")
+    dup = sites.groupBy("party_id", "site_name").count().where("count > 1").select("party_id").distinct()
+    n = ordinal(sites.join(dup, "party_id", "left_semi"), ["party_id"], ["site_id"], "_k", total_name="_n")
+    renamed = n.withColumn("target_site_name", F.concat("site_name", F.lit(" "), (F.col("_n") - F.col("_k")).cast("string"))).drop("_k", "_n")
+    return renamed.unionByName(sites.join(dup, "party_id", "left_anti").withColumn("target_site_name", F.col("site_name")))
 
 
 def customer_waves(sites: DataFrame, uses: DataFrame, state: DataFrame, units=MAPPED_UNITS) -> DataFrame:
@@ -100,46 +99,44 @@ def customer_waves(sites: DataFrame, uses: DataFrame, state: DataFrame, units=MA
     s = s.withColumn("country", rules.corrected_country("country", "state")) \
         .withColumn("language", rules.address_language("country")) \
         .withColumn("activated_at", F.coalesce("activated_at", F.lit(DEFAULT_ACTIVATION)))
+    # Every wave reads the named sites, so they are worked out once.
+    checkpoint_root(s.sparkSession)
+    s = s.checkpoint()
     addr = F.struct(F.col("site_number").alias("SiteNumber"), F.col("address1").alias("Address1"),
                     F.col("city").alias("City"), F.col("country").alias("Country"), F.col("language").alias("Language"))
-    parties = out.attach(s.select("party_id", "party_name").distinct(), s, ["party_id"], ["site_id"], addr,
-                         "addresses", "array<struct<SiteNumber:string,Address1:string,City:string,Country:string,"
-                                      "Language:string>>")
+    parties = out.attach_json(s.select("party_id", "party_name").distinct(), s, ["party_id"], ["site_id"], out.json_document(addr), "addresses")
     settled = load_states(state, "PARTY", "party_id").where("load_status in ('S', 'X')")
     wave1 = parties.join(settled, "party_id", "left_anti").select(
         F.lit("PARTY").alias("entity"), F.col("party_id").cast("string").alias("key"), F.lit(1).alias("wave"),
         F.lit("CREATE").alias("action"),
         out.json_document(F.struct(F.col("party_id").cast("string").alias("OrigSystemReference"),
-                                   F.col("party_name").alias("OrganizationName"), "addresses")).alias("payload"))
+                                   F.col("party_name").alias("OrganizationName")),
+                          {"addresses": F.col("addresses")}).alias("payload"))
     use_doc = F.struct(F.col("use_code").alias("SiteUseType"), F.col("is_primary").alias("PrimaryFlag"))
-    site_uses = out.gather(uses.where(rules.is_active("status")), ["site_id"], ["use_id"], use_doc, "uses")
+    s = out.attach_json(s, uses.where(rules.is_active("status")), ["site_id"], ["use_id"], out.json_document(use_doc), "uses")
     site_states = load_states(state, "PARTY_SITE", "site_id").drop("target_id")
-    ls = (s.join(loaded(state, "PARTY", "party_id"), "party_id").join(site_uses, "site_id", "left")
-          .join(site_states, "site_id", "left"))
+    ls = s.join(loaded(state, "PARTY", "party_id"), "party_id").join(site_states, "site_id", "left")
     waiting = ls.where("load_status is null or load_status not in ('S', 'X')")
     wave2 = waiting.select(
         F.lit("PARTY_SITE").alias("entity"), F.col("site_id").cast("string").alias("key"), F.lit(2).alias("wave"),
         F.lit("CREATE").alias("action"),
         out.json_document(F.struct(F.col("target_id").alias("PartyId"), F.col("site_number").alias("PartySiteNumber"),
                                    F.col("target_site_name").alias("PartySiteName"),
-                                   F.date_format("activated_at", "yyyy-MM-dd").alias("StartDateActive"),
-                                   F.coalesce("uses", F.array().cast("array<struct<SiteUseType:string,PrimaryFlag:boolean>>"))
-                                   .alias("partySiteUses"))).alias("payload"))
+                                   F.date_format("activated_at", "yyyy-MM-dd").alias("StartDateActive")),
+                          {"partySiteUses": F.col("uses")}).alias("payload"))
     acct_site = F.struct(F.col("site_number").alias("PartySiteNumber"),
-                         rules.map_code(F.col("org_id").cast("string"), units).alias("SetName"),
-                         F.coalesce("uses", F.array().cast("array<struct<SiteUseType:string,PrimaryFlag:boolean>>"))
-                         .alias("siteUses"))
+                         rules.map_code(F.col("org_id").cast("string"), units).alias("SetName"))
     ready = ls.where("load_status = 'S'").join(waiting.select("account_id").distinct(), "account_id", "left_anti").join(
         load_states(state, "ACCOUNT", "account_id").where("load_status in ('S', 'X')"), "account_id", "left_anti")
-    accts = out.attach(ready.select("account_id", "party_id", "target_id").distinct(), ready, ["account_id"], ["site_id"],
-                       acct_site, "sites", "array<struct<PartySiteNumber:string,SetName:string,siteUses:"
-                                           "array<struct<SiteUseType:string,PrimaryFlag:boolean>>>>")
+    accts = out.attach_json(ready.select("account_id", "party_id", "target_id").distinct(), ready, ["account_id"], ["site_id"],
+                            out.json_document(acct_site, {"siteUses": F.col("uses")}), "sites")
     wave3 = accts.select(
         F.lit("ACCOUNT").alias("entity"), F.col("account_id").cast("string").alias("key"), F.lit(3).alias("wave"),
         F.lit("CREATE").alias("action"),
         out.json_document(F.struct(F.col("target_id").alias("PartyId"),
                                    F.col("account_id").cast("string").alias("OrigSystemReference"),
-                                   F.lit("R").alias("CustomerType"), "sites")).alias("payload"))
+                                   F.lit("R").alias("CustomerType")),
+                          {"sites": F.col("sites")}).alias("payload"))
     return wave1.unionByName(wave2).unionByName(wave3).withColumn("status", F.lit("PENDING"))
 
 
@@ -163,9 +160,9 @@ def tax_profiles(sites: DataFrame, state: DataFrame, existing: DataFrame | None
     return both if existing is None else both.join(existing, ["entity", "key"], "left_anti")
 
 
-def customer_tax_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Tax profiles of the loaded parties and sites."""
-    return tax_profiles(_sites(spark, root), read_table(spark, root, "load_state"))
+def customer_tax_profiles(spark: SparkSession, root: str, existing: DataFrame | None = None) -> DataFrame:
+    """Tax profiles of the loaded parties and sites, but for those in ``existing`` (``entity``, ``key``)."""
+    return tax_profiles(_sites(spark, root), read_table(spark, root, "load_state"), existing)
 
 
 def next_children(sites: DataFrame, uses: DataFrame, state: DataFrame) -> DataFrame:

@@ -17,15 +17,11 @@ from erpflow.sources.tables import read_table
 
 # --------------------------------------------------------------------------- order JSON
 
-_LINE_DOC = ("ARRAY<STRUCT<LineNumber: INT, ItemId: BIGINT, ShipFrom: STRING, Quantity: STRING, "
-             "UnitPrice: STRING, LineType: STRING, Description: STRING>>")
-
-
 def order_documents(heads: DataFrame, lines: DataFrame, ship_from_master: Sequence[str] = ("ZD6", "VK7", "SK8"),
                     master: str = "M00") -> DataFrame:
     """One nested JSON document per order: header fields, an optional sales-credit
     block (only with a salesperson), bill-to and ship-to blocks, and the lines in
-    line-number order.  Absent blocks and NULL fields are left out."""
+    line-number order.  Absent blocks are left out; NULL fields are ``null``."""
     h = heads.select("header_id", "order_number", "order_type", "org_id", "customer_id", "bill_to_use_id",
                      "ship_to_use_id", "currency", "payment_terms", "salesperson", "ordered_at")
     l2 = lines.join(h.select("header_id", F.col("currency").alias("_cur")), "header_id")
@@ -36,22 +32,22 @@ def order_documents(heads: DataFrame, lines: DataFrame, ship_from_master: Sequen
         .alias("Quantity"),
         format_decimal(rules.order_price_eur("unit_price", "_cur")).alias("UnitPrice"),
         F.col("line_type").alias("LineType"), F.substring("description", 1, 150).alias("Description"))
-    docs = out.attach(h, l2, ["header_id"], ["line_number", "line_id"], line_doc, "lines", _LINE_DOC)
+    docs = out.attach_json(h, l2, ["header_id"], ["line_number", "line_id"], out.json_document(line_doc), "lines")
     doc = F.struct(
         F.col("order_number").alias("OrderNumber"), F.col("order_type").alias("TransactionType"),
         F.col("org_id").alias("BusinessUnitId"), F.col("customer_id").alias("BuyingPartyId"),
         F.when(F.col("currency") == "HRK", F.lit("EUR")).otherwise(F.col("currency")).alias("CurrencyCode"),
         F.col("payment_terms").alias("PaymentTerms"),
-        F.date_format("ordered_at", "yyyy-MM-dd'T'HH:mm:ss").alias("OrderedDate"),
-        F.when(F.col("salesperson").isNotNull(), F.struct(F.col("salesperson").alias("Salesperson"),
-                                                           F.lit(100).alias("Percent"))).alias("salesCredits"),
-        F.when(F.col("bill_to_use_id").isNotNull(),
-               F.array(F.struct(F.col("bill_to_use_id").alias("SiteUseId")))).alias("billToCustomer"),
-        F.when(F.col("ship_to_use_id").isNotNull(),
-               F.array(F.struct(F.col("ship_to_use_id").alias("SiteUseId")))).alias("shipToCustomer"),
-        F.col("lines").alias("lines"))
+        F.date_format("ordered_at", "yyyy-MM-dd'T'HH:mm:ss").alias("OrderedDate"))
+
+    def site_use(column: str):
+        return F.when(F.col(column).isNotNull(), F.to_json(F.array(F.struct(F.col(column).alias("SiteUseId")))))
+
+    credit = F.to_json(F.struct(F.col("salesperson").alias("Salesperson"), F.lit(100).alias("Percent")))
+    blocks = {"salesCredits": F.when(F.col("salesperson").isNotNull(), credit), "billToCustomer": site_use("bill_to_use_id"),
+              "shipToCustomer": site_use("ship_to_use_id"), "lines": F.col("lines")}
     return docs.select(F.lit("ORDER").alias("entity"), F.col("header_id").alias("key"), F.lit("CREATE").alias("action"),
-                       out.json_document(doc, explicit_nulls=False).alias("payload"))
+                       out.json_document(doc, blocks).alias("payload"))
 
 
 def build_json_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -93,18 +89,18 @@ def account_documents(sites: DataFrame, uses: DataFrame) -> DataFrame:
     use_xml = out.xml_record("SiteUse", [
         out.xml_element("SiteUseCode", F.col("use_code")), out.xml_element("PrimaryFlag", F.col("is_primary")),
         out.xml_element("Status", upper_trim("status"))])
-    site_uses = out.gather(uses, ["site_id"], ["use_id"], use_xml, "_uses")
+    site_uses = out.gather_text(uses, ["site_id"], ["use_id"], use_xml, "_uses")
     s = sites.join(site_uses, "site_id", "left")
     site_xml = out.xml_record("Site", [
         out.xml_element("SiteNumber", F.col("site_number")),
         out.xml_element("SiteName", F.col("site_name"), as_cdata=True),
         out.xml_element("Country", rules.corrected_country("country", "state")),
         out.xml_element("Status", upper_trim("status")),
-        F.array_join(F.coalesce(F.col("_uses"), F.array().cast("array<string>")), "")])
-    accounts = out.gather(s, ["account_id", "party_id", "party_name"], ["site_id"], site_xml, "_sites")
+        F.col("_uses")])
+    accounts = out.gather_text(s, ["account_id", "party_id", "party_name"], ["site_id"], site_xml, "_sites")
     doc = out.xml_record("Account", [
         out.xml_element("AccountId", F.col("account_id")), out.xml_element("PartyId", F.col("party_id")),
-        out.xml_element("PartyName", F.col("party_name"), as_cdata=True), F.array_join("_sites", "")])
+        out.xml_element("PartyName", F.col("party_name"), as_cdata=True), F.col("_sites")])
     return accounts.select(F.lit("ACCOUNT").alias("entity"), F.col("account_id").cast("string").alias("key"),
                            F.lit("CREATE").alias("action"), doc.alias("payload"), F.lit(None).cast("string").alias("error"))
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from erpflow.functions.scalars import moment, upper_trim
 from erpflow.operators import merge, rules
-from erpflow.operators.lookups import anti_join_null_safe, count_and_value
-from erpflow.plans import documents, items
+from erpflow.operators.lookups import anti_join_null_safe, count_and_value, lookup_split
+from erpflow.plans import documents, items, reports
 from erpflow.plans.inventory import ONHAND_KEYS, distinct_moves
 from erpflow.sources.tables import read_table
 
@@ -32,12 +32,13 @@ COST_CATEGORY_BY_PREFIX = {"IU": "USL", "U": "USL"}
 OPENING_ACCOUNT = ("120000", "000000", "000000", "000000", "0000000", "000000")
 
 
-def remap_movements(moves: DataFrame, item_rows: DataFrame, org_company: Mapping[str, str] = ORG_COMPANY) -> DataFrame:
+def remap_movements(moves: DataFrame, item_rows: DataFrame, org_company: Mapping[str, str] = ORG_COMPANY,
+                    rows_per_task: int = 5_000_000) -> DataFrame:
     """Movements with target codes: company (unmapped organisation rejects), organisation
     alias, subinventory and locator (defaulted), item type and cost category overrides."""
     m = distinct_moves(moves).select("transaction_id", "item_id", "org_code", "subinventory", "locator")
-    it = item_rows.select("item_id", "org_code", "item_number", "item_type", "cost_category")
-    j = m.join(it, ["item_id", "org_code"], "left")
+    it = item_rows.select("item_id", "org_code", "item_number", "item_type", "cost_category").dropDuplicates(["item_id", "org_code"])
+    j = lookup_split(m, it, ["item_id", "org_code"], "transaction_id", rows_per_task)
     company = rules.map_code(F.col("org_code"), org_company)
     sub = F.nullif(upper_trim("subinventory"), F.lit(""))
     itype = F.col("item_type")
@@ -125,8 +126,10 @@ def item_load_rows(item_rows: DataFrame, moves: DataFrame, orders: DataFrame, st
     filled = item_rows.join(heaviest, "item_id", "left").withColumn(
         "unit_weight", F.when(F.col("org_code") == items.MASTER, F.coalesce("unit_weight", "_max"))).drop("_max")
     d = documents.item_documents(filled).select(F.split("key", ":").getItem(0).cast("bigint").alias("item_id"),
-                                                F.split("key", ":").getItem(1).alias("org_code"), "action", "payload")
-    j = e.join(d, ["item_id", "org_code"])
+                                                F.split("key", ":").getItem(1).alias("org_code"), "action", "payload",
+                                                F.col("error").alias("_document_error"))
+    # An item that passes the rules but has no valid document, as with an ambiguous category, is an error too.
+    j = e.join(d, ["item_id", "org_code"]).withColumn("error", F.coalesce("error", "_document_error"))
     j = j.join(items.loaded_items(state).withColumn("_exists", F.lit(True)), ["item_id", "org_code"], "left")
     rank = F.when(F.col("org_code") == items.MASTER, 1).when(F.col("org_code") == "ZG1", 2) \
         .when(F.col("org_code") == "ST2", 3).otherwise(4)
@@ -160,6 +163,17 @@ def cross_references(codes: DataFrame, state: DataFrame) -> DataFrame:
     return x.withColumn("payload", doc)
 
 
+def item_cross_references(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-reference documents from the catalogue and tariff numbers in the item-relation replies."""
+    replies = read_table(spark, root, "reply_log")
+    numbers = reports.latest(reports.records(replies, reports.RELATIONS), reports.RELATIONS).where("ITEM_RELATIONSHIP_TYPE = 'ITEM_XREF'")
+    kinds = [F.col("INVENTORY_ITEM_ID").try_cast("bigint").alias("item_id")] + [
+        F.when(F.col("SUB_TYPE") == sub_type, F.col("CROSS_REFERENCE")).alias(name)
+        for sub_type, name in (("KATALOG", "catalogue_number"), ("TARIFA", "tariff_number"))]
+    masters = read_table(spark, root, "item_orgs").where(F.col("org_code") == items.MASTER).groupBy("item_id").agg(F.min("item_number").alias("item_number"))
+    return cross_references(numbers.select(*kinds).join(masters, "item_id"), read_table(spark, root, "load_state"))
+
+
 # --------------------------------------------------------------------------- receipts and ledger
 
 RECON_KEYS = ["period", "company", "account", "cost_center", "source", "category", "shipment_line", "item_id",
@@ -169,7 +183,9 @@ RECON_KEYS = ["period", "company", "account", "cost_center", "source", "category
 def receipt_reconciliation(dists: DataFrame, company: str = "01", account: str = "120000") -> DataFrame:
     """Goods-receipt postings for one company and account joined to the receiving
     lines of the same shipment line, grouped by fourteen keys.  A posting repeats
-    for each receiving line of its shipment line, as in the ledger query."""
+    for each receiving line of its shipment line, as in the ledger query.
+
+    Both sides are summed before the join, so it meets one row per group on each side."""
     postings = dists.where((F.col("seg1") == company) & (F.col("seg2") == account))
     receipts = dists.where(F.col("cost_type") == "RECEIPT").select(
         F.col("transaction_id").alias("shipment_line"), F.col("line_id").alias("receipt_line"),
@@ -180,11 +196,13 @@ def receipt_reconciliation(dists: DataFrame, company: str = "01", account: str =
                         F.col("line_type").alias("source"), F.col("cost_type").alias("category"),
                         F.col("transaction_id").alias("shipment_line"), "item_id", "org_id",
                         F.col("line_type").alias("posting_line_type"), "dr", "cr")
-    j = p.join(receipts, "shipment_line")
-    return j.groupBy(*RECON_KEYS).agg(
-        F.sum(F.coalesce("dr", F.lit(0))).cast("decimal(38,6)").alias("dr"),
-        F.sum(F.coalesce("cr", F.lit(0))).cast("decimal(38,6)").alias("cr"),
-        F.count(F.lit(1)).alias("postings"))
+    posted = p.groupBy(*[c for c in p.columns if c not in ("dr", "cr")]).agg(
+        F.sum(F.coalesce("dr", F.lit(0))).alias("dr"), F.sum(F.coalesce("cr", F.lit(0))).alias("cr"), F.count("*").alias("postings"))
+    received = receipts.groupBy(*receipts.columns).agg(F.count("*").alias("times"))
+    times = F.col("times").cast("decimal(10,0)")
+    return posted.join(received, "shipment_line").select(
+        *RECON_KEYS, (F.col("dr") * times).cast("decimal(38,6)").alias("dr"), (F.col("cr") * times).cast("decimal(38,6)").alias("cr"),
+        (F.col("postings") * F.col("times")).alias("postings"))
 
 
 def receipt_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:

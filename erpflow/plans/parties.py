@@ -76,17 +76,15 @@ def disambiguate_site_names(spark: SparkSession, root: str) -> DataFrame:
     """Unique site names within a party: when any name repeats, every site of the party
     gets a space and a countdown from n-1 (first by site id) to 0.
 
-    Numbering uses the skew-safe ordinal, so a party with a huge number of sites
-    is split across tasks instead of being numbered in one window partition.
+    Only the sites of such parties are numbered, with the skew-safe ordinal, so a party with
+    a huge number of sites is split across tasks.
     """
     s = _sites(spark, root).select("site_id", "party_id", "site_name")
-    affected = (dup_keys(s, ["party_id", "site_name"]).select("party_id").distinct()
-                .withColumn("_affected", F.lit(True)))
-    numbered = ordinal(s, ["party_id"], ["site_id"], "_k", total_name="_n")
-    j = numbered.join(affected, "party_id", "left")
-    new = F.when(F.col("_affected"), F.concat(F.col("site_name"), F.lit(" "),
-                                             (F.col("_n") - F.col("_k")).cast("string"))).otherwise(F.col("site_name"))
-    return j.select("site_id", "party_id", "site_name", new.alias("new_name"))
+    affected = dup_keys(s, ["party_id", "site_name"]).select("party_id").distinct()
+    numbered = ordinal(s.join(affected, "party_id", "left_semi"), ["party_id"], ["site_id"], "_k", total_name="_n")
+    new = F.concat("site_name", F.lit(" "), (F.col("_n") - F.col("_k")).cast("string"))
+    rest = s.join(affected, "party_id", "left_anti").withColumn("new_name", F.col("site_name"))
+    return numbered.withColumn("new_name", new).unionByName(rest, allowMissingColumns=True).select(*s.columns, "new_name")
 
 
 DISAMBIGUATE_SITE_NAMES_SQL = """

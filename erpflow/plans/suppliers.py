@@ -126,11 +126,12 @@ def bank_accounts(sites: DataFrame, uses: DataFrame, branches: DataFrame, known:
 
 
 def supplier_load(suppliers: DataFrame, sites: DataFrame, customer_sites: DataFrame, uses: DataFrame,
-                  branches: DataFrame, tax_map: DataFrame, contacts: DataFrame, as_of: dt.date) -> DataFrame:
+                  branches: DataFrame, tax_map: DataFrame, contacts: DataFrame, as_of: dt.date,
+                  known_accounts: DataFrame | None = None) -> DataFrame:
     """The supplier outbox: tax ids, addresses linked to customer sites (by site
     number and organisation), sites with terms, business-unit assignments with
     liability accounts, contacts (first name defaulting to the last), bank accounts
-    and payee links."""
+    and payee links.  Accounts in ``known_accounts`` (``iban``, ``account_id``) are linked, not created."""
     tax = F.to_json(F.struct(F.col("taxpayer_code").alias("TaxpayerId"), F.col("name").alias("SupplierName")))
     out_tax = suppliers.select(F.lit("SUPPLIER_TAX").alias("entity"), F.col("vendor_id").cast("string").alias("key"),
                                tax.alias("payload"), F.lit(None).cast("string").alias("error"))
@@ -157,15 +158,15 @@ def supplier_load(suppliers: DataFrame, sites: DataFrame, customer_sites: DataFr
                                   F.to_json(F.struct(F.coalesce("first_name", "last_name").alias("FirstName"),
                                                      F.col("last_name").alias("LastName"))).alias("payload"),
                                   F.lit(None).cast("string").alias("error"))
-    bank = bank_accounts(sites, uses, branches, None, as_of)
+    bank = bank_accounts(sites, uses, branches, known_accounts, as_of)
     # An account is created once, whatever number of sites and uses it has; each site links to it.
     bank = bank.withColumn("account", F.coalesce("iban", F.concat(F.lit("use "), F.col("use_id").cast("string"))))
-    out_bank = bank.groupBy("account").agg(F.min(F.struct("use_id", "iban", "currency", "branch_id", "error")).alias("_b")).select(
+    out_bank = bank.where("action = 'CREATE'").groupBy("account").agg(F.min(F.struct("use_id", "iban", "currency", "branch_id", "error")).alias("_b")).select(
         F.lit("BANK_ACCOUNT").alias("entity"), F.col("account").alias("key"),
         F.to_json(F.struct("_b.iban", "_b.currency", "_b.branch_id")).alias("payload"), "_b.error")
-    out_payee = bank.select("vendor_id", "vendor_site_id", "account").distinct().select(
+    out_payee = bank.select("vendor_id", "vendor_site_id", "account", "known_account_id").distinct().select(
         F.lit("PAYEE_LINK").alias("entity"), F.concat_ws(":", F.col("vendor_site_id").cast("string"), "account").alias("key"),
-        F.to_json(F.struct("vendor_id", "vendor_site_id", "account")).alias("payload"), F.lit(None).cast("string").alias("error"))
+        F.to_json(F.struct("vendor_id", "vendor_site_id", "account", "known_account_id")).alias("payload"), F.lit(None).cast("string").alias("error"))
     codes = tax_codes(sites, suppliers, tax_map)
     out_code = codes.select(F.lit("SITE_TAX_CODE").alias("entity"), F.col("vendor_site_id").cast("string").alias("key"),
                             F.to_json(F.struct("tax_code")).alias("payload"), "error")

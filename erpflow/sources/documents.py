@@ -16,7 +16,7 @@ import gzip
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -86,6 +86,25 @@ def report_row_schema(fields: Sequence[str], row_tag: str = "G_1") -> str:
     return f"{row_tag} ARRAY<STRUCT<{cols}>>, _corrupt STRING"
 
 
+def read_report_files(spark: SparkSession, path: str, fields: Sequence[str], row_tag: str = "G_1") -> tuple[DataFrame, DataFrame]:
+    """(records, rejects) of report files of any size: the ``fields`` of each record as text, with its ``file``.
+
+    The files are cut at the end tag of their records, so tasks share one large file and hold one
+    record at a time.  A record that cannot be read is a reject with its text.  A file that ends before
+    its root element does was cut off: as with a reply, none of its records count, and the file is a reject.
+    """
+    pieces = spark.read.option("lineSep", f"</{row_tag}>").text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    record = F.regexp_extract("value", rf"(?s)<{row_tag}[\s>].*", 0)
+    pieces = pieces.select("file", "value", F.when(record != "", F.concat(record, F.lit(f"</{row_tag}>"))).alias("text"))
+    whole = pieces.where(F.col("text").isNull() & F.rtrim("value").rlike(r"</[^<>]+>\s*$")).select("file").distinct()
+    schema = ", ".join([*(f"`{f}` STRING" for f in fields), "_corrupt STRING"])
+    parsed = pieces.where("text is not null").join(whole, "file", "left_semi").select("file", "text", F.from_xml("text", schema, XML_OPTS).alias("_r"))
+    bad = F.col("_r").isNull() | F.col("_r._corrupt").isNotNull()
+    cut_off = pieces.select("file").distinct().join(whole, "file", "left_anti").select("file", F.lit(None).cast("string").alias("text"), F.lit("cut off").alias("error"))
+    return (parsed.where(~bad).select("file", *[F.nullif(F.col(f"_r.{f}"), F.lit("")).alias(f) for f in fields]),
+            parsed.where(bad).select("file", "text", F.lit("malformed").alias("error")).unionByName(cut_off))
+
+
 def unwrap_reports(calls: DataFrame, fields: Sequence[str] | None = None, row_tag: str = "G_1") -> DataFrame:
     """Decode the report document of each SOAP report reply.
 

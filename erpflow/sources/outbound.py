@@ -1,9 +1,8 @@
 """Outbound documents and files: nested JSON and XML per parent, zipped CSV batches.
 
-Documents are built with built-in expressions: children are gathered with
-``collect_list`` of a struct per parent (one shuffle on the parent key), sorted
-by a stated order, and rendered with ``to_json`` or string concatenation with
-XML escaping.  Only the zip archive runs Python, per batch, through Arrow.
+Documents are built with built-in expressions: children are rendered with
+``to_json`` or string concatenation with XML escaping, joined in a stated order
+to parts of bounded size, and the parts to one text per parent.  Only the zip archive runs Python, per batch, through Arrow.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 import base64
 import io
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -51,17 +50,39 @@ def gather(children: DataFrame, key: Sequence[str], order: Sequence[str], value:
     return g.select(*key, F.transform("_arr", lambda x: x["_v"]).alias(name))
 
 
-def attach(parent: DataFrame, children: DataFrame, key: Sequence[str], order: Sequence[str], value: Column,
-           name: str, empty_type: str) -> DataFrame:
-    """Parent rows with their gathered children (an empty array when none)."""
-    g = gather(children, key, order, value, name)
-    return parent.join(g, list(key), "left").withColumn(
-        name, F.coalesce(F.col(name), F.array().cast(empty_type)))
+def gather_text(children: DataFrame, key: Sequence[str], order: Sequence[str], text: Column, name: str, separator: str = "",
+                width: int = 1000) -> DataFrame:
+    """One row per parent key with the children's ``text`` joined in ``order``.
 
+    The first order column is a whole number, at best a dense id.  Children within ``width`` of each
+    other become one part, and the parts are joined in order, so a parent with very many children
+    never needs them all in one array.
+    """
+    def joined(rows: DataFrame, keys: Sequence[str], by: Sequence[str], out: str) -> DataFrame:
+        packed = F.sort_array(F.collect_list(F.struct(*by, "_text")))
+        return rows.groupBy(*keys).agg(F.array_join(F.transform(packed, lambda x: x["_text"]), separator).alias(out))
 
-def json_document(fields: Column, explicit_nulls: bool = True) -> Column:
-    """Render a struct as JSON; NULL fields are written as ``null`` unless omitted."""
-    return F.to_json(fields, {"ignoreNullFields": "false" if explicit_nulls else "true"})
+    by = [F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]
+    parts = children.select(*key, F.floor(F.col(order[0]) / width).alias("_part"), *by, text.alias("_text"))
+    return joined(joined(parts, [*key, "_part"], [f"_o{i}" for i in range(len(order))], "_text"), key, ["_part"], name)
+
+
+def attach_json(parent: DataFrame, children: DataFrame, key: Sequence[str], order: Sequence[str], document: Column, name: str) -> DataFrame:
+    """Parent rows with the JSON ``document`` of each child as the text of an array, ``[]`` when there are none."""
+    g = gather_text(children, key, order, document, name, ",")
+    return parent.join(g, list(key), "left").withColumn(name, F.concat(F.lit("["), F.coalesce(name, F.lit("")), F.lit("]")))
+
+
+def json_document(fields: Column, blocks: Mapping[str, Column] | None = None) -> Column:
+    """A struct of at least one field as JSON, NULL fields as ``null``, followed by ``blocks``.
+
+    A block is JSON text, and is left out when it is NULL.
+    """
+    document = F.to_json(fields, {"ignoreNullFields": "false"})
+    if not blocks:
+        return document
+    tail = [F.concat(F.lit(f',"{name}":'), text) for name, text in blocks.items()]
+    return F.concat(F.substring(document, F.lit(1), F.length(document) - 1), F.concat_ws("", *tail), F.lit("}"))
 
 
 def zip_batches(lines: DataFrame, batch_cols: Sequence[str], order_col: str, line_col: str,

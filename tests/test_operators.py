@@ -1,14 +1,16 @@
 """Hand-worked cases for the operators, on small rows built here (values made up for the test)."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from erpflow.functions import scalars
 from erpflow.operators import merge, rules
 from erpflow.operators.aggregates import weighted_average_cost
-from erpflow.operators.lookups import Lookup, lookup_exactly_one, match_prefixed_ids
+from erpflow.operators.lookups import Lookup, lookup_exactly_one, lookup_split, match_prefixed_ids
 from erpflow.operators.ordering import ordinal, pick_per_key, running_total
 
 
@@ -118,3 +120,40 @@ def test_pick_per_key_null_lowest(spark):
     df = spark.createDataFrame([(1, None, "a"), (1, 5, "b"), (1, 3, "c")], "k int, o int, v string")
     assert pick_per_key(df, ["k"], ["o"]).collect()[0].v == "b"
     assert pick_per_key(df, ["k"], ["o"], latest=False).collect()[0].v == "a"
+
+
+def test_lookup_deals_a_heavy_key_to_many_tasks(spark):
+    """One made-up key holds a third of the rows."""
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + 1_000_000).alias("k"))
+    dim = spark.createDataFrame([(7, "hot"), (1_000_001, "one"), (5, "unused")], "k long, v string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        got = lookup_split(rows, dim, ["k"], "id", rows_per_task=500).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(got) == 30_000 and {r.v for r in got if r.k == 7} == {"hot"}
+    assert sum(r.v is not None for r in got) == 10_001
+    tasks = Counter(r.task for r in got if r.k == 7)
+    assert len(tasks) == 8 and max(tasks.values()) < 10_000 / 2
+
+
+@pytest.mark.parametrize("slices", [1, 5, 64])
+def test_numbering_does_not_run_a_job_before_the_result_is_asked_for(spark, slices):
+    rows = [(None if i % 9 == 0 else "hot" if i % 3 else f"g{i % 5}", i * 37 % 1009, i) for i in range(900)]
+    df = spark.createDataFrame(rows, "g string, at long, i long")
+    spark.sparkContext.setJobGroup(f"numbering-{slices}", "")
+    numbered = ordinal(df, ["g"], ["at", "i"], "n", total_name="all", num_partitions=slices)
+    total = running_total(df, [], ["at", "i"], "i", "sum", num_partitions=slices)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(f"numbering-{slices}")
+    groups = {}
+    for g, at, i in sorted(rows, key=lambda r: r[1:]):
+        groups.setdefault(g, []).append(i)
+    assert {(r.i, r.n, r["all"]) for r in numbered.collect()} == {(i, n, len(m)) for m in groups.values() for n, i in enumerate(m, 1)}
+    running, expected = 0, {}
+    for _, _, i in sorted(rows, key=lambda r: r[1:]):
+        running += i
+        expected[i] = running
+    assert {r.i: r["sum"] for r in total.collect()} == expected

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from erpflow.plans import documents, outbox, payroll
 from erpflow.session import scratch_path
+from erpflow.sources import outbound
 from erpflow.sources.outbound import zip_batches
 from erpflow.streaming import ledger
 
@@ -38,7 +39,8 @@ def test_unmapped_companies_are_errors(spark):
 def test_documents_leave_out_absent_blocks_and_rejected_categories(spark, sf):
     for r in documents.build_json_documents(spark, sf).collect():
         doc = json.loads(r.payload)
-        assert None not in doc.values() and isinstance(doc.get("billToCustomer", []), list)
+        assert {"PaymentTerms", "TransactionType"} < set(doc)  # null when absent, unlike a block
+        assert all(isinstance(doc.get(block, []), list) for block in ("billToCustomer", "shipToCustomer", "lines"))
     items = documents.build_xml_documents(spark, sf).where("entity = 'ITEM'")
     assert items.where("payload like '%>Multiple<%'").isEmpty()
 
@@ -118,3 +120,15 @@ def test_results_do_not_depend_on_the_time_zone_of_the_process(sf):
     found = [subprocess.run([sys.executable, "-c", code, sf], env={**os.environ, "TZ": zone}, capture_output=True, text=True, check=True).stdout
              for zone in ("UTC", "Europe/Zagreb")]
     assert found[0].count("SUM") == 3 and found[0] == found[1]
+
+
+def test_a_parent_with_very_many_children_is_one_ordered_document(spark):
+    """Made-up sites, one account with 100,000 of them."""
+    sites = spark.range(100_002).select(F.when(F.col("id") < 100_000, 1).otherwise(F.col("id")).alias("account"), F.col("id").alias("site"))
+    text = outbound.gather_text(sites, ["account"], ["site"], F.concat(F.lit("s"), F.col("site")), "text", ",")
+    assert dict(text.collect()) == {1: ",".join(f"s{i}" for i in range(100_000)), 100_000: "s100000", 100_001: "s100001"}
+    parents = spark.createDataFrame([(1, None), (2, "x")], "account long, name string")
+    docs = outbound.attach_json(parents, sites.limit(0), ["account"], ["site"], outbound.json_document(F.struct("site")), "sites")
+    fields, absent = F.struct("account", "name"), F.when(F.col("account") == 2, F.lit("[1]"))
+    got = docs.select(outbound.json_document(fields, {"block": absent, "sites": F.col("sites")})).collect()
+    assert sorted(r[0] for r in got) == ['{"account":1,"name":null,"sites":[]}', '{"account":2,"name":"x","block":[1],"sites":[]}']

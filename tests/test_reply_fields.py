@@ -7,7 +7,7 @@ import xml.etree.ElementTree as ET
 from pyspark.sql import functions as F
 
 from erpflow.operators.lookups import Fallback, lookup_with_fallback
-from erpflow.sources.documents import extract_response_fields, shred_nested_xml
+from erpflow.sources.documents import extract_response_fields, read_report_files, shred_nested_xml
 
 
 def test_lookup_with_fallback_order_and_uniqueness(spark):
@@ -108,3 +108,23 @@ def test_shred_nested_xml_matches_element_tree(spark):
     assert got_site == sorted(site)
     assert got_use == sorted(use)
     assert {r.call_id for r in out["use"].collect()} == {1}
+
+
+def test_a_large_report_file_is_shared_by_tasks(spark, tmp_path):
+    """Report files made up for the test: one large, one cut off, one without records."""
+    rows = [f"<G_1><ID>{i}</ID><NAME>ime &amp; č\n{i}</NAME><NOTE/></G_1>" for i in range(60_000)]
+    rows[77] = "<G_1><ID>77</ID><NAME>x</NOTE></G_1>"
+    (tmp_path / "large.xml").write_text('<?xml version="1.0" encoding="UTF-8"?>\n<DATA_DS>' + "".join(rows) + "</DATA_DS>\n", encoding="utf-8")
+    (tmp_path / "half.xml").write_text("<DATA_DS>" + rows[0] + "<G_1><ID>5</ID>")
+    (tmp_path / "none.xml").write_text("<DATA_DS></DATA_DS>")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    try:
+        records, rejects = read_report_files(spark, str(tmp_path), ["ID", "NAME", "NOTE"])
+        got = records.withColumn("task", F.spark_partition_id()).collect()
+        bad = {(r.file.rsplit("/", 1)[1], r.error, r.text) for r in rejects.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(int(r.ID) for r in got) == [i for i in range(60_000) if i != 77]
+    assert all(r.NAME == f"ime & č\n{r.ID}" and r.NOTE is None for r in got) and len({r.task for r in got}) > 4
+    assert bad == {("large.xml", "malformed", rows[77]), ("half.xml", "cut off", None)}
