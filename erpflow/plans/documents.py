@@ -114,7 +114,7 @@ def build_xml_documents(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- account mapping files
 
 # Enabled mapping definitions: short name, source column (1 number, 2 sales order,
-# 3 cost centre) and the account segment the mapping fills.
+# 3 cost centre), the account segment the mapping fills, and the application if it is not ``APPLICATION``.
 MAPPING_DEFINITIONS = (
     {"mapping": "SALES_ORDER", "short_name": "MAP_SALES_ORDER", "source_column": 2, "segment": "SEGMENT7",
      "enabled": True},
@@ -137,7 +137,8 @@ def mapping_rows(work_orders: DataFrame, definitions: Sequence[Mapping] = MAPPIN
         "work_order_id", "company", F.array(F.col("number"), F.trim("sales_order"), F.trim("cost_center")).alias("_src"))
     defs = [d for d in definitions if d["enabled"]]
     per_def = F.explode(F.array(*[F.struct(F.lit(d["mapping"]).alias("mapping"), F.lit(d["short_name"]).alias("short"),
-                                           F.lit(d["source_column"]).alias("col"), F.lit(d["segment"]).alias("segment"))
+                                           F.lit(d["source_column"]).alias("col"), F.lit(d["segment"]).alias("segment"),
+                                           F.lit(d.get("application", APPLICATION)).alias("application"))
                                   for d in defs]))
     e = wo.select("*", per_def.alias("_d"))
     col_ok = F.col("_d.col").between(1, 3)
@@ -150,7 +151,7 @@ def mapping_rows(work_orders: DataFrame, definitions: Sequence[Mapping] = MAPPIN
     failed = e.where(F.col("error").isNotNull()).withColumn("line_num", F.lit(None).cast("long"))
     numbered = ordinal(e.where(F.col("error").isNull()), ["chart"], ["work_order_id", "_d.mapping"], "line_num")
     e = numbered.withColumn("line_num", F.col("line_num").cast("long")).unionByName(failed)
-    fields = [F.col("line_num").cast("string"), F.lit(APPLICATION), F.col("_d.short"), F.col("chart"), F.lit(None),
+    fields = [F.col("line_num").cast("string"), F.col("_d.application"), F.col("_d.short"), F.col("chart"), F.lit(None),
               F.col("_d.segment"), F.lit(None), F.lit(None), F.col("out_value"), F.element_at("_src", 1)] + \
         [F.lit(None)] * 11 + [F.lit("N"), F.lit("END")]
     names = [f"f{i:02d}" for i in range(1, 24)]
