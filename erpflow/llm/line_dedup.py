@@ -46,7 +46,7 @@ def run_hashes(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np
 
 def common_lines(earlier: tuple[np.ndarray, np.ndarray], later: tuple[np.ndarray, np.ndarray],
                  min_words: int) -> np.ndarray:
-    """Positions of the lines of ``later`` in blocks of ``min_words`` words that ``earlier`` holds.
+    """Positions of the lines of ``later`` that repeat ``earlier``, if they share a block of ``min_words`` words.
 
     Both are given as line hashes and words per line.  Runs that occur once in each document
     are the anchors of a patience diff; the longest chain in the same order is extended line by
@@ -72,9 +72,28 @@ def common_lines(earlier: tuple[np.ndarray, np.ndarray], later: tuple[np.ndarray
         gone[i - low:i + high] = True
     for i in np.flatnonzero(shared).tolist():
         gone[i:ends_b[i]] = True
+    if gone.any():
+        # The two documents overlap, so shorter blocks that stand in the same order go too.
+        at_a, at_b = _unique_lines(a, b)
+        known = np.flatnonzero(gone[at_b])
+        known = known[_longest_rising(at_a[known].tolist())]
+        # A line fits if it stands between the same known lines in both documents.
+        bounds = np.concatenate([[-1], at_a[known], [len(a)]])
+        gap = np.searchsorted(at_b[known], at_b)
+        fits = np.flatnonzero((at_a > bounds[gap]) & (at_a < bounds[gap + 1]) & ~gone[at_b])
+        gone[at_b[fits[_longest_rising(at_a[fits].tolist())]]] = True
     return np.flatnonzero(gone)
 
 
+def _unique_lines(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the lines that occur once in each document, in the order of the second."""
+    (values_a, first_a, count_a), (values_b, first_b, count_b) = (np.unique(x, return_index=True, return_counts=True) for x in (a, b))
+    _, i, j = np.intersect1d(values_a[count_a == 1], values_b[count_b == 1], assume_unique=True, return_indices=True)
+    at_a, at_b = first_a[count_a == 1][i], first_b[count_b == 1][j]
+    order = np.argsort(at_b)
+    return at_a[order], at_b[order]
+
+
 def _longest_rising(values: list[int]) -> list[int]:
     """Positions of a longest strictly rising subsequence."""
     tops: list[int] = []
@@ -138,8 +157,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Delete the passages that a document repeats from one with a smaller id.
 
     A passage is a block of lines, equal byte for byte, with ``min_words`` words or more; empty
-    lines do not count.  All rows and columns stay; ``lines_removed`` is added (replacing such a
-    column), and a changed text has its remaining lines without the empty ones.  A document that
+    lines do not count.  Two documents that share one also share shorter blocks: lines that stand
+    once in both, in the same order, go as well.  All rows and columns stay; ``lines_removed`` is
+    added (replacing such a column), and empty lines stay where they are.  A document that
     only repeats is left with an empty text.  Null and empty texts, and rows without an id, stay
     as they are.  Rows with equal ids never lose lines to each other.
     """
@@ -148,8 +168,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         out = []
         for text, gone in zip(texts.to_pylist(), repeated.to_pylist()):
             if gone:
-                gone = set(gone)
-                text = "\n".join(x for i, x in enumerate(x for x in text.split("\n") if x) if i not in gone)
+                gone, number, left = set(gone), -1, []
+                for line in text.split("\n"):
+                    number += line != ""
+                    if not line or number not in gone:
+                        left.append(line)
+                text = "\n".join(left) if any(left) else ""
             out.append(text)
         return pa.array(out, pa.string())
 

@@ -23,8 +23,8 @@ from erpflow.sources.tables import read_table
 
 PASSAGE = 64
 HIDDEN = 12
-#: Labelled documents to learn from, and passages of each (evenly spaced), at most.
-MAX_LABELLED, MAX_PASSAGES = 6_000, 24
+#: Labelled documents to learn from, at most; all their passages count.
+MAX_LABELLED = 6_000
 
 _CLASSES = [byte_set((65, 90)), byte_set((97, 122)), byte_set((48, 57)), byte_set((128, 255)), byte_set((44, 44), (46, 46)),
             byte_set((33, 33), (63, 63)), byte_set((35, 38), (42, 43), (60, 62), (64, 64), (94, 94), (124, 124), (126, 126)),
@@ -144,22 +144,22 @@ def fit(bags: Bags, labels: np.ndarray, epochs: int = 60, batch: int = 128, rate
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality", max_labelled: int = MAX_LABELLED) -> Model:
-    """Fit the model on at most ``max_labelled`` labelled documents and ``MAX_PASSAGES`` passages of each."""
+    """Fit the model on all passages of at most ``max_labelled`` labelled documents; without any, every score is 0.5."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 bags = passages(part["text"])
-                picks = [np.unique(np.linspace(low, high - 1, min(high - low, MAX_PASSAGES)).astype(int))
-                         for low, high in zip(bags.first, bags.first[1:])]
+                features = [bags.features[low:high].tobytes() for low, high in zip(bags.first, bags.first[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["label"], pa.array([bags.features[p].tobytes() for p in picks], pa.binary())],
+                    [part["id"], part["label"], pa.array(features, pa.binary())],
                     ["id", "label", "features"])
 
     sample = stored(labelled_sample(labels, id_col, label_col, max_labelled), "labels")
     texts = with_labels(docs, sample, id_col, text_col, "inner").select("id", "label", "text")
     rows = texts.mapInArrow(describe, "id long, label int, features binary").toPandas().sort_values(["id", "features"])
     if rows.empty:
-        rows = rows.reindex([0]).assign(label=0.5, features=np.zeros(N_FEATURES, np.float32).tobytes())
+        untrained = fit(Bags(np.zeros((1, N_FEATURES), np.float32), np.array([0, 1])), np.array([0.5]), epochs=0)
+        return untrained._replace(output=np.zeros(HIDDEN + 1))
     features = [np.frombuffer(f, np.float32).reshape(-1, N_FEATURES) for f in rows["features"]]
     first = np.concatenate([[0], np.cumsum([len(f) for f in features])])
     return fit(Bags(np.concatenate(features), first), rows["label"].to_numpy(float))

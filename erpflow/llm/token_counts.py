@@ -9,16 +9,16 @@ through at the same time, readers take one of them.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.llm.bpe import Vocabulary, default_vocabulary, encode
-from erpflow.session import scratch_path
-from erpflow.sources.tables import read_table
+from erpflow.llm.bpe import Vocabulary, encode
+from erpflow.sources.mirror import committed, list_children
 
 KEYS = ("source", "lang", "tokenizer")
-_LEDGER = "batch_id string, attempt string, source string, lang string, tokenizer string, documents long, tokens long"
+_LEDGER = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
@@ -43,41 +43,29 @@ def deltas(changes: DataFrame) -> DataFrame:
                                      F.sum(F.when(F.col("__sign") == 0, new - old).otherwise(F.col("__sign") * new)).alias("tokens"))
 
 
-def create_ledger(spark: SparkSession, path: str) -> None:
-    """Create an empty ledger; an existing one stays as it is."""
-    spark.createDataFrame([], _LEDGER).write.mode("ignore").parquet(path)
+def _attempts(spark: SparkSession, path: str, batch: str) -> list[str]:
+    """Finished attempts at a batch: folders in which Spark left its success marker last of all."""
+    return [f"{path}/{batch}/{name}" for name in list_children(spark, f"{path}/{batch}") if committed(spark, f"{path}/{batch}/{name}")]
 
 
 def commit(spark: SparkSession, path: str, batch_id: str, changes: DataFrame) -> bool:
-    """Add a batch of changes to the ledger; False if it was there already.
+    """Add a batch of changes to the ledger below ``path``; False if it was there already.
 
-    All rows of the batch appear at once, when Spark commits the write.  A row without keys
-    marks the batch, so one without changes is remembered too.
+    Every attempt has a folder of its own and counts only once it is finished, so a crash on the way
+    leaves the ledger as it was and the batch can be committed again.
     """
-    if not spark.read.schema(_LEDGER).parquet(path).where(F.col("batch_id") == batch_id).isEmpty():
+    batch = f"batch-{quote(batch_id, safe='')}"
+    if _attempts(spark, path, batch):
         return False
-    mark = spark.range(1).select(*[F.lit(None).cast("string").alias(k) for k in KEYS],
-                                 *[F.lit(0).cast("long").alias(c) for c in ("documents", "tokens")])
-    rows = deltas(changes).unionByName(mark)
-    (rows.select(F.lit(batch_id).alias("batch_id"), F.lit(uuid.uuid4().hex).alias("attempt"), "*")
-     .write.mode("append").parquet(path))
+    deltas(changes).write.parquet(f"{path}/{batch}/{uuid.uuid4().hex}")
     return True
 
 
 def totals(spark: SparkSession, path: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer over all batches; groups without documents are gone."""
-    ledger = spark.read.schema(_LEDGER).parquet(path)
-    valid = ledger.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return (ledger.join(valid, ["batch_id", "attempt"]).groupBy(*KEYS)
-            .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0 or tokens != 0"))
-
-
-def corpus_token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Totals after loading all documents as the first batch of a new ledger."""
-    path = scratch_path(spark, "token-ledger")
-    create_ledger(spark, path)
-    docs = read_table(spark, root, "documents").select("source", "lang", "text")
-    changes = (count_tokens(docs, default_vocabulary()).withColumn("change", F.lit("insert"))
-               .withColumn("old_n_tokens", F.lit(0)))
-    commit(spark, path, "initial-load", changes)
-    return totals(spark, path)
+    # If two attempts at a batch finished at the same time, the first by name counts.
+    finished = [_attempts(spark, path, batch)[:1] for batch in list_children(spark, path)]
+    paths = [p for found in finished for p in found]
+    ledger = spark.read.schema(_LEDGER).parquet(*paths) if paths else spark.createDataFrame([], _LEDGER)
+    return (ledger.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+            .where("documents != 0 or tokens != 0"))

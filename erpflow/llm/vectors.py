@@ -85,6 +85,8 @@ def _unit(column: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of length one, in double precision."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(float)
     rows = values.reshape(len(column), -1)
+    if rows.shape[1] == 1:  # both halves need a component
+        rows = np.column_stack([rows, np.zeros(len(rows))])
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -127,39 +129,49 @@ def _compare(cosine: float) -> Callable:
     return compare
 
 
+def _linked(classes: DataFrame, cosine: float, recall: float) -> DataFrame:
+    """``vector``, ``n_links`` and ``component_id`` of different vectors of one length."""
+    sample = _unit(classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks())
+    index = build_index(sample, classes.count(), cosine, recall)
+    placed = stored(classes.withColumn("cells", _visitor(index)("vector")).withColumn("home", F.col("cells")[0]), "cells")
+    visitors = placed.select(F.explode("cells").alias("cell"), F.struct("id", "copies", "home", "vector").alias("item"),
+                             F.lit(1).alias("cost"))
+    residents = placed.select(F.col("home").alias("cell"), F.struct("id", "copies", "cells", "vector").alias("item"),
+                              F.lit(1).alias("cost"))
+    links = stored(block_pairs(visitors, residents, "cell", BLOCK)
+                   .mapInArrow(_compare(cosine), "id long, n long, other long"), "vector-links")
+    groups = connected_components(links, "id", "other").toDF("id", "component_id")
+    counts = links.groupBy("id").agg(F.sum("n").alias("n"))
+    return stored(classes.join(counts, "id", "left").join(groups, "id", "left")
+                  .select("vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                          F.coalesce("component_id", "id").alias("component_id")), "vector-groups")
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            cosine: float = 0.9, recall: float = 0.98) -> DataFrame:
     """Link vectors with a cosine of at least ``cosine`` and group them.
 
     Returns one row per input row: ``id_col``, ``n_links`` (other ids linked directly),
     ``component_id`` (the smallest id reachable) and ``kept``, true for that one.  Null and zero
-    vectors, those with null or non-finite components and those of an uncommon length link with
-    nothing, as do rows without an id.  Equal vectors are compared once; rows of one id share
-    their links.  No pair below the threshold is ever linked.
+    vectors and those with null or non-finite components link with nothing, as do rows without an
+    id.  Vectors are compared with those of their own length, each length through an index of its
+    own.  Equal vectors are compared once; rows of one id share their links.  No pair below the
+    threshold is ever linked.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     usable = rows.where("id is not null and exists(vector, x -> x != 0) and "
                         "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if not length:
+    # One length per model that made vectors: a short list.
+    lengths = sorted(r.n for r in usable.select(F.size("vector").alias("n")).distinct().collect())
+    if not lengths:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    classes = stored(usable.where(F.size("vector") == length["n"]).distinct()
-                     .groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector-classes")
-    sample = _unit(classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks())
-    index = build_index(sample, classes.count(), cosine, recall)
-    placed = stored(classes.withColumn("cells", _visitor(index)("vector")).withColumn("home", F.col("cells")[0]), "cells")
-    visitors = placed.select(F.explode("cells").alias("cell"), F.struct("id", "copies", "home", "vector").alias("item"),
-                             F.lit(1).alias("cost"))
-    residents = placed.select(F.col("home").alias("cell"), F.struct("id", "copies", "cells", "vector").alias("item"),
-                              F.lit(1).alias("cost"))
-    links = stored(block_pairs(visitors, residents, "cell", BLOCK)
-                   .mapInArrow(_compare(cosine), "id long, n long, other long"), "vector-links")
-    groups = connected_components(links, "id", "other").toDF("id", "component_id")
-    counts = links.groupBy("id").agg(F.sum("n").alias("n"))
-    known = stored(classes.join(counts, "id", "left").join(groups, "id", "left")
-                   .select("vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                           F.coalesce("component_id", "id").alias("component_id")), "vector-groups")
+    known = None
+    for n in lengths:
+        classes = stored(usable.where(F.size("vector") == n).distinct()
+                         .groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector-classes")
+        found = _linked(classes, cosine, recall)
+        known = found if known is None else known.union(found)
     return (rows.join(known, "vector", "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))

@@ -1,5 +1,7 @@
 """Vectors, URLs, licences and token counts on small made-up rows."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -32,6 +34,13 @@ def test_vector_links_match_all_pairs(spark):
             assert (r.n_links, r.component_id) == (link[r.vec_id].sum() - 1, group[r.vec_id])
 
 
+def test_vectors_are_linked_within_every_length(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 2.0]), (2, [2.0, 0.0, 0.0, 4.0]), (3, [1.0] * 8), (4, [1.0] * 8), (5, [1.0] * 7 + [1.1]), (6, [3.0]), (7, [5.0]), (8, [-1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(table).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (1, 6), 7: (1, 6), 8: (0, 8)}
+
+
 def test_no_usable_vectors(spark):
     table = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert vectors.near_duplicate_vectors(table).collect() == [(1, 0, 1, True)]
@@ -81,12 +90,10 @@ def test_token_totals_follow_changes_and_count_a_batch_once(spark):
     rows = lambda *r: spark.createDataFrame([("web", lang, "t1", *x) for lang, *x in r],
                                             "source string, lang string, tokenizer string, change string, n_tokens long, old_n_tokens long")
     totals = lambda: {(r.lang): (r.documents, r.tokens) for r in token_counts.totals(spark, path).collect()}
-    token_counts.create_ledger(spark, path)
     assert totals() == {}
     first = rows(("en", "insert", 10, None), ("en", "insert", 10, None), (None, "insert", None, None), ("fr", "insert", 5, None))
     assert token_counts.commit(spark, path, "1", first)
     assert not token_counts.commit(spark, path, "1", first)
-    token_counts.create_ledger(spark, path)
     assert totals() == {"en": (2, 20), None: (1, 0), "fr": (1, 5)}
     assert token_counts.commit(spark, path, "2", rows(("en", "revise", 7, 10), ("fr", "delete", 5, None)))
     assert token_counts.commit(spark, path, "3", rows().limit(0))
@@ -94,3 +101,9 @@ def test_token_totals_follow_changes_and_count_a_batch_once(spark):
     assert totals() == {"en": (2, 17), None: (1, 0)}
     with pytest.raises(Exception, match="unknown change"):
         token_counts.commit(spark, path, "4", rows(("en", "drop", 1, None)))
+    # Half of a batch is left behind, as by a crash before the write was finished.
+    token_counts.deltas(first).write.parquet(f"{path}/batch-a%2F5/half")
+    os.remove(f"{path}/batch-a%2F5/half/_SUCCESS")
+    assert totals() == {"en": (2, 17), None: (1, 0)}
+    assert token_counts.commit(spark, path, "a/5", first) and not token_counts.commit(spark, path, "a/5", first)
+    assert totals() == {"en": (4, 37), None: (2, 0), "fr": (1, 5)}

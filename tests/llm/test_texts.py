@@ -95,6 +95,14 @@ def test_long_texts_with_blank_lines_before_unspaced_stretches(spark, vocabulary
         assert np.frombuffer(row.ids, "<u4").tolist() == reference.encode(texts[row.doc_id], add_special_tokens=False).ids
 
 
+def test_blank_lines_stay_and_short_blocks_of_an_overlapping_document_go(spark):
+    passage, short = " ".join(words(40, 1)), " ".join(words(3, 2))
+    texts = [f"{short}\n{passage}\nend", f"new\n\n{short}\n\n{passage}\n\n\nmore", f"{short}\nalone", f"{passage}\n\n{short}"]
+    rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(frame(spark, texts)).collect()}
+    assert [rows[i].text for i in range(4)] == [texts[0], "new\n\n\n\n\nmore", texts[2], f"\n{short}"]
+    assert [rows[i].lines_removed for i in range(4)] == [0, 2, 0, 1]
+
+
 def test_repeated_passages_go_from_the_later_document(spark):
     passage = [" ".join(words(20, s)) for s in (1, 2, 3)]
     own = [" ".join(words(12, s)) for s in range(10, 16)]
@@ -156,7 +164,7 @@ def test_rare_toxic_labels_do_not_make_rare_words_toxic(spark):
 
 def test_classifiers_without_labels(spark):
     docs, labels = frame(spark, ["some text"]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert 0 <= quality.score(docs, quality.train(docs, labels)).first().score <= 1
+    assert quality.score(docs, quality.train(docs, labels)).first().score == pytest.approx(0.5)
     assert toxicity.score(docs, toxicity.train(docs, labels)).first().score == pytest.approx(0.5)
 
 
