@@ -1,12 +1,14 @@
-"""Toxicity by class-conditional models of single words with absolute discounting.
-
-Two models, one of toxic and one of ordinary documents, give each word a probability.  A word
-is a stem, its first bytes, and the rest.  A class keeps its own discounted count of a word,
-backs off to its discounted count of the stem, and from there to the shared counts over all
-documents, so rare expressions have nearly the same probability under both.  The score of a
-document is the log-likelihood that toxic expressions gain under the toxic model, divided by
-the number of words and mapped to a probability on labelled documents that the models have
-not seen.  Counts are documents that hold a word, so one document cannot shape a model.
+"""Toxicity by class-conditional Kneser-Ney models of word pairs, words and word stems.
+
+Two models, one of toxic and one of ordinary documents, give each word a probability after the
+word before it.  As in Kneser-Ney smoothing an expression counts by the number of contexts it
+occurs in, here documents, so one document that repeats it cannot shape a model, and each class
+discounts its counts and gives the discounted share to the next shorter expression: from the pair
+to the word, from the word to its stem (its first bytes), and from there to the shared counts of
+all documents.  The discount is what the shared counts explain, chance included, so expressions
+that are rare or alike in both classes have nearly the same probability under both models.  The
+score of a document is the difference of both log-likelihoods divided by the number of words,
+mapped to a probability on labelled documents that the models have not seen.
 """
 
 from __future__ import annotations
@@ -15,51 +17,84 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.llm.tables import stored
 from erpflow.llm.training import fit_logistic, fold, labelled_sample, with_labels
-from erpflow.llm.words import NOT_ALPHANUMERIC, Pieces, slices, split
+from erpflow.llm.words import NOT_ALPHANUMERIC, Pieces, runs, slices, split
 from erpflow.sources.tables import read_table
 
 STEM_BYTES = 5
-#: Documents subtracted from every count of a class.
-DISCOUNT = 2.0
-#: A word counts as toxic if its log-likelihood is higher by this much under the toxic model.
-MARGIN = 2.0
+#: Discount of a count: what the shared counts let expect, so many standard deviations, and a constant.
+DEVIATIONS, DISCOUNT = 2.0, 1.0
 #: Labelled documents that the models and their calibration learn from, at most.
 MAX_LABELLED = 50_000
-#: Distinct words that a task gathers before it hands on their counts.
+#: Distinct expressions that a task gathers before it hands on their counts.
 GATHERED = 2_000_000
+CLASSES = ("toxic", "ordinary")
+
+
+class Ratios(NamedTuple):
+    """Log-likelihood ratios of some expressions, by sorted hash, and that of all others."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    other: float = 0.0
+
+    @classmethod
+    def of(cls, frame: pd.DataFrame, key: str, value: str, other: float = 0.0) -> Ratios:
+        keys = frame[key].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        return cls(keys[order], frame[value].to_numpy(float)[order], other)
+
+    def get(self, own: np.ndarray, default: np.ndarray | None = None) -> np.ndarray:
+        default = np.full(len(own), self.other) if default is None else default
+        if not len(self.keys):
+            return default
+        at = np.searchsorted(self.keys, own).clip(max=len(self.keys) - 1)
+        return np.where(self.keys[at] == own, self.values[at], default)
 
 
 class Model(NamedTuple):
-    """Log-likelihood ratios of words and stems (sorted hashes), and the logistic mapping."""
+    """Log-likelihood ratios, toxic to ordinary, and the logistic mapping.
 
-    words: np.ndarray
-    word_gain: np.ndarray
-    stems: np.ndarray
-    stem_gain: np.ndarray
+    A pair without a ratio of its own has that of its second word plus that of its first as a
+    context; a word without one has that of its stem.
+    """
+
+    pairs: Ratios
+    contexts: Ratios
+    words: Ratios
+    stems: Ratios
     weights: np.ndarray
 
-    def gain(self, words: Pieces) -> np.ndarray:
-        """Per row the mean gain of its words over the margin."""
-        gain = np.zeros(len(words.hashes))
-        for keys, values, own in ((self.stems, self.stem_gain, stems(words)), (self.words, self.word_gain, words.hashes)):
-            if len(keys):
-                at = np.searchsorted(keys, own).clip(max=len(keys) - 1)
-                gain = np.where(keys[at] == own, values[at], gain)
-        total = np.concatenate([[0], np.cumsum(np.maximum(gain - MARGIN, 0))])
+    def difference(self, words: Pieces) -> np.ndarray:
+        """Per row the difference of the log-likelihoods, divided by the number of words.
+
+        It is relative to a text of words that both models know from the shared counts only.
+        """
+        ratio = self.words.get(words.hashes, self.stems.get(stems(words)) + self.words.other)
+        pair, inside = word_pairs(words)
+        after = self.pairs.get(pair, ratio[1:] + self.contexts.get(words.hashes[:-1]))
+        ratio[1:] = np.where(inside, after, ratio[1:])
+        total = np.concatenate([[0], np.cumsum(ratio - self.words.other - self.stems.other)])
         return (total[words.first[1:]] - total[words.first[:-1]]) / np.maximum(np.diff(words.first), 1)
 
-    def probability(self, gain: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(_features(gain) @ self.weights[:-1] + self.weights[-1])))
+    def probability(self, difference: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(_features(difference) @ self.weights[:-1] + self.weights[-1])))
+
+
+def _features(difference: np.ndarray) -> np.ndarray:
+    return np.arcsinh(difference * 30)[:, None]
 
 
-def _features(gain: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.log(gain + 1e-4), gain > 0])
+def word_pairs(words: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word with the next one, and whether both are in one row."""
+    row = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    return runs(words.hashes, 2), row[1:] == row[:-1]
 
 
 def stems(words: Pieces) -> np.ndarray:
@@ -72,28 +107,35 @@ def stems(words: Pieces) -> np.ndarray:
     return out
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word``, ``stem`` and the number of documents with it: all, ``toxic`` and ``ordinary`` ones."""
+def document_counts(texts: DataFrame, keys: Callable[[Pieces], tuple[np.ndarray, ...]], names: tuple[str, ...]) -> DataFrame:
+    """The number of documents that hold an expression: all, ``toxic`` and ``ordinary`` ones.
+
+    ``keys`` gives the positions of the expressions of a batch and their columns ``names``, of
+    which the first tells them apart.
+    """
+    n_keys = len(names)
+
     def combined(parts: list[np.ndarray]) -> np.ndarray:
         rows = np.concatenate(parts, axis=1)
         rows = rows[:, np.argsort(rows[0], kind="stable")]
         first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
-        return np.concatenate([rows[:2, first], np.add.reduceat(rows[2:], first, axis=1)])
+        return np.concatenate([rows[:n_keys, first], np.add.reduceat(rows[n_keys:], first, axis=1)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((5, 0), np.uint64)
+        table = np.zeros((n_keys + 3, 0), np.uint64)
         waiting: list[np.ndarray] = []
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split(part["text"], NOT_ALPHANUMERIC)
-                if not len(words.hashes):
+                at, *own = keys(words)
+                if not len(at):
                     continue
-                rows = np.repeat(np.arange(part.num_rows), np.diff(words.first))
-                order = np.lexsort((rows, words.hashes))
-                own, rows = words.hashes[order], rows[order]
-                fresh = np.concatenate([[True], (own[1:] != own[:-1]) | (rows[1:] != rows[:-1])])
+                rows = np.searchsorted(words.first, at, "right") - 1
+                order = np.lexsort((rows, own[0]))
+                key, rows = own[0][order], rows[order]
+                fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (rows[1:] != rows[:-1])])
                 label = part["label"].fill_null(-1).to_numpy(zero_copy_only=False)[rows[fresh]]
-                waiting.append(combined([np.stack([own[fresh], stems(words)[order][fresh], np.ones(fresh.sum(), np.uint64),
+                waiting.append(combined([np.stack([*(k[order][fresh] for k in own), np.ones(fresh.sum(), np.uint64),
                                                    (label == 1).astype(np.uint64), (label == 0).astype(np.uint64)])]))
                 if sum(w.shape[1] for w in waiting) > GATHERED:
                     table, waiting = combined([table, *waiting]), []
@@ -104,41 +146,65 @@ def word_counts(texts: DataFrame) -> DataFrame:
             yield batch_of(combined([table, *waiting]))
 
     def batch_of(table: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in table],
-                                          ["word", "stem", "documents", "toxic", "ordinary"])
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in table], columns)
 
-    counts = texts.mapInArrow(count, "word long, stem long, documents long, toxic long, ordinary long")
-    return counts.groupBy("word", "stem").agg(*[F.sum(c).alias(c) for c in ("documents", "toxic", "ordinary")])
+    columns = [*names, "documents", *CLASSES]
+    counts = texts.mapInArrow(count, ", ".join(f"{c} long" for c in columns))
+    return counts.groupBy(*names).agg(*[F.sum(c).alias(c) for c in columns[n_keys:]])
 
 
-def log_ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Log-likelihood ratios of the words and stems that stand out in toxic documents."""
-    classes = ("toxic", "ordinary")
-    by_stem = stored(counts.groupBy("stem").agg(*[F.sum(c).alias(f"stem_{c}") for c in ("documents", *classes)]), "stems")
+def _single(words: Pieces) -> tuple[np.ndarray, ...]:
+    return np.arange(len(words.hashes)), words.hashes, stems(words)
 
-    kept = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
 
-    def shares(df: DataFrame, prefix: str) -> dict[str, float]:
-        """All documents, the share of a class that backs off, and what a document over the discount weighs.
+def _paired(words: Pieces) -> tuple[np.ndarray, ...]:
+    pair, inside = word_pairs(words)
+    return np.flatnonzero(inside), pair[inside], words.hashes[:-1][inside], words.hashes[1:][inside]
 
-        Both classes back off by the share of the one with fewer labels, so what neither has seen
-        is equally likely under both.
-        """
-        row = df.agg(F.sum(f"{prefix}documents").alias("documents"), *[f(c) for c in classes for f in (
-            lambda c: F.sum(f"{prefix}{c}").alias(c), lambda c: F.sum(kept(f"{prefix}{c}")).alias(f"kept_{c}"))]).first()
-        free = max(1 - (row[f"kept_{c}"] or 0) / max(row[c] or 0, 1) for c in classes)
-        return {"documents": max(row["documents"] or 0, 1), "free": free} | {
-            c: (1 - free) / max(row[f"kept_{c}"] or 0, 1) for c in classes}
-
-    stem, word = shares(by_stem, "stem_"), shares(counts, "")
-    for c in classes:
-        by_stem = by_stem.withColumn(f"p_{c}", kept(f"stem_{c}") * stem[c]
-                                     + stem["free"] * F.col("stem_documents") / stem["documents"])
-    by_stem = by_stem.withColumn("stem_gain", F.log(F.col("p_toxic") / F.col("p_ordinary")))
-    p = [kept(c) * word[c] + word["free"] * F.col(f"p_{c}") * F.col("documents") / F.col("stem_documents") for c in classes]
-    words = (counts.where("toxic + ordinary > 0").join(by_stem, "stem").withColumn("gain", F.log(p[0] / p[1]))
-             .where((F.col("gain") > MARGIN) | (F.col("stem_gain") > MARGIN)))
-    return words.select("word", "gain"), by_stem.where(F.col("stem_gain") > MARGIN).select("stem", "stem_gain")
+
+def _kept(count: Column, expected: Column) -> Column:
+    """What the discount leaves of a count."""
+    return F.greatest(count - expected - DEVIATIONS * F.sqrt(expected) - DISCOUNT, F.lit(0.0))
+
+
+def log_ratios(counts: DataFrame, pairs: DataFrame) -> tuple[Ratios, Ratios, Ratios, Ratios]:
+    """Ratios of the pairs, contexts, words and stems of which a class keeps a count of its own.
+
+    ``counts`` are those of the words in all documents, ``pairs`` those in labelled ones.
+    """
+    by_stem = counts.groupBy("stem").agg(*[F.sum(c).alias(c) for c in ("documents", *CLASSES)])
+    total = counts.agg(*[F.sum(c).alias(c) for c in ("documents", *CLASSES)]).first()
+    n = {c: max(total[c] or 0, 1) for c in ("documents", *CLASSES)}
+
+    def with_kept(df: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+        """Add the share that each class keeps of its counts, and tell what share it passes on."""
+        df = stored(df.select("*", *[(_kept(F.col(c), F.col("documents") * (n[c] / n["documents"])) / n[c]).alias(f"kept_{c}")
+                                     for c in CLASSES]), "kept-counts")
+        row = df.agg(*[F.sum(f"kept_{c}").alias(c) for c in CLASSES]).first()
+        return df, {c: 1 - (row[c] or 0) for c in CLASSES}
+
+    own, ratio = F.expr("kept_toxic + kept_ordinary > 0"), F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("ratio")
+    by_stem, passed = with_kept(by_stem)
+    by_stem = by_stem.select("stem", own.alias("own"), F.col("documents").alias("stem_documents"),
+                             *[(F.col(f"kept_{c}") + passed[c] * F.col("documents") / n["documents"]).alias(f"p_{c}") for c in CLASSES])
+    of_stems = Ratios.of(by_stem.where("own").select("stem", ratio).toPandas(), "stem", "ratio",
+                         float(np.log(passed["toxic"] / passed["ordinary"])))
+    words, passed = with_kept(counts)
+    words = words.join(by_stem.drop("own"), "stem").select("word", own.alias("own"), *[
+        (F.col(f"kept_{c}") + passed[c] * F.col(f"p_{c}") * F.col("documents") / F.col("stem_documents")).alias(f"p_{c}")
+        for c in CLASSES])
+    of_words = Ratios.of(words.where("own").select("word", ratio).toPandas(), "word", "ratio",
+                         float(np.log(passed["toxic"] / passed["ordinary"])))
+
+    heads = pairs.groupBy("head").agg(*[F.sum(c).alias(f"head_{c}") for c in ("documents", *CLASSES)])
+    kept = stored(pairs.join(heads, "head").select("pair", "head", "word", *[F.coalesce(
+        _kept(F.col(c), F.col(f"head_{c}") * F.col("documents") / F.col("head_documents")) / F.nullif(F.col(f"head_{c}"), F.lit(0)),
+        F.lit(0.0)).alias(f"kept_{c}") for c in CLASSES]).where(own), "kept-pairs")
+    left = kept.groupBy("head").agg(*[(1 - F.sum(f"kept_{c}")).alias(f"p_{c}") for c in CLASSES])
+    of_contexts = Ratios.of(left.select("head", ratio).toPandas(), "head", "ratio")
+    followed = (kept.join(left.toDF("head", *[f"left_{c}" for c in CLASSES]), "head").join(words, "word")
+                .select("pair", *[(F.col(f"kept_{c}") + F.col(f"left_{c}") * F.col(f"p_{c}")).alias(f"p_{c}") for c in CLASSES]))
+    return Ratios.of(followed.select("pair", ratio).toPandas(), "pair", "ratio"), of_contexts, of_words, of_stems
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -146,23 +212,18 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit both models and the mapping to a probability.
 
     The shared counts cover all documents.  The classes learn from at most ``max_labelled``
-    labelled ones, which also bounds the words that stand out and are collected; a fifth of them
-    is held back for the mapping.  Without any labels every score is 0.5.
+    labelled ones, which also bounds the expressions with a ratio of their own, the only ones
+    collected; a fifth of them is held back for the mapping.  Without any labels every score is 0.5.
     """
     sample = stored(labelled_sample(labels, id_col, label_col, max_labelled), "labels")
     held_back = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0
-    texts = with_labels(docs, sample.where(~held_back), id_col, text_col, "left")
-    words, stem = (x.toPandas() for x in log_ratios(stored(word_counts(texts), "word-counts")))
-
-    def table(frame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
-        keys = frame[key].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        return keys[order], frame[value].to_numpy(float)[order]
-
-    model = Model(*table(words, "word", "gain"), *table(stem, "stem", "stem_gain"), np.zeros(3))
+    learned = sample.where(~held_back)
+    words = document_counts(with_labels(docs, learned, id_col, text_col, "left"), _single, ("word", "stem"))
+    pairs = document_counts(with_labels(docs, learned, id_col, text_col, "inner"), _paired, ("pair", "head", "word"))
+    model = Model(*log_ratios(stored(words, "word-counts"), stored(pairs, "pair-counts")), np.zeros(2))
     rest = (with_labels(docs, sample.where(held_back), id_col, text_col, "inner")
-            .select(_per_text(model.gain)("text").alias("gain"), "label").toPandas())
-    return model._replace(weights=fit_logistic(_features(rest["gain"].to_numpy(float)), rest["label"].to_numpy(float)))
+            .select(_per_text(model.difference)("text").alias("difference"), "label").toPandas())
+    return model._replace(weights=fit_logistic(_features(rest["difference"].to_numpy(float)), rest["label"].to_numpy(float)))
 
 
 def _per_text(f: Callable[[Pieces], np.ndarray]) -> Callable:
@@ -174,8 +235,8 @@ def _per_text(f: Callable[[Pieces], np.ndarray]) -> Callable:
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", out_col: str = "score") -> DataFrame:
-    """Add the probability that a text is toxic; null and empty texts get that of a text without toxic words."""
-    return docs.withColumn(out_col, _per_text(lambda words: model.probability(model.gain(words)))(F.col(text_col).cast("string")))
+    """Add the probability that a text is toxic; a null or empty text speaks for neither class."""
+    return docs.withColumn(out_col, _per_text(lambda words: model.probability(model.difference(words)))(F.col(text_col).cast("string")))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

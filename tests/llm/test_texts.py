@@ -159,7 +159,18 @@ def test_rare_toxic_labels_do_not_make_rare_words_toxic(spark):
     texts = [" ".join([*words(30, i), f"own{i}", *["zzscum"] * (i % 50 == 0)]) for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 50 == 0)) for i in range(600)], "doc_id long, toxic int")
     model = toxicity.train(frame(spark, texts), labels)
-    assert len(model.stems) == len(model.words) == 1
+    for ratios in (model.stems, model.words):
+        assert sum(ratios.values > 1) == 1 and sum(abs(ratios.values) > 0.1) == 1
+
+
+def test_a_threat_of_ordinary_words_is_toxic(spark):
+    """Made-up texts: all hold "you", "will" and "vanish", only toxic ones "will vanish"."""
+    texts = [" ".join([*words(30, i), "you", *(["will", "vanish"] if i % 4 == 0 else ["vanish", "will"]), *words(30, i + 1000)])
+             for i in range(400)]
+    docs = frame(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in range(300, 400))
 
 
 def test_classifiers_without_labels(spark):
