@@ -76,6 +76,8 @@ def find(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col:
         out = (out.withColumn("__found", found).withColumn("n_words", F.col("__found.n_words"))
                .withColumn("hit_items", F.array_union("hit_items", "__found.items"))
                .withColumn("hit_spans", F.concat("hit_spans", "__found.spans")).drop("__found"))
+        if b + 1 < blocks:  # so that no task or plan holds more than one block
+            out = stored(out, "searched")
     return out
 
 

@@ -1,12 +1,13 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
 Each text becomes a set of word shingles, each set a signature of 40 MinHash values of 16
-bits.  Two signatures are near if they differ in few values.  The signature is cut into 8
-chunks of 5 values; by the pigeonhole principle two signatures that differ in at most 15
-values have a chunk with at most one difference.  So each chunk is indexed under the five
-keys that leave one of its values out, and near signatures always meet under a shared key.
-A pair of texts at a similarity of 0.8 is missed only if all 8 chunks hold two or more
-differences, once in 40,000 times; every found pair is confirmed on the full shingle sets.
+bits.  Two signatures are near if they differ in few values.  The signature is cut into 10
+chunks of 4 values; by the pigeonhole principle two signatures that differ in at most 19
+values have a chunk with at most one difference.  So each chunk is indexed under the four
+keys that leave one of its values out, and all near signatures, up to 18 differences, meet
+under a shared key.  A pair of texts at a similarity of 0.8 is missed only if its signatures
+differ in more values, once in 30,000 times; every found pair is confirmed on the full
+shingle sets.
 
 Groups of any size are handled without forming all their pairs.  Texts with equal sets are
 one class.  Under a key, every class is first compared with the smallest one only, its hub;
@@ -29,7 +30,7 @@ from erpflow.llm.tables import block_pairs, connected_components, stored
 from erpflow.llm.words import SPACES, mix, shingle_sets, slices, split
 from erpflow.sources.tables import read_table
 
-CHUNKS, WIDTH, ERRORS = 8, 5, 1
+CHUNKS, WIDTH, ERRORS = 10, 4, 1
 VALUES = CHUNKS * WIDTH
 #: Equal values that a pair must have to be confirmed; at a similarity of 0.8 a pair has 32
 #: on average, and fewer than 22 once in 30,000 times.

@@ -27,17 +27,18 @@ def block_pairs(left: DataFrame, right: DataFrame, key: str, size: int) -> DataF
     items of a key are cut into blocks with a total cost of about ``size``, and each left block
     meets each right block once, so no row or task grows with the number of items of a key.
     """
-    def in_blocks(items: DataFrame, block: str) -> DataFrame:
-        counts = (items.groupBy(key).agg(F.ceil(F.sum("cost") / size).cast("int").alias("blocks")))
-        return (items.join(counts, key)
-                .groupBy(key, "blocks", F.expr("cast(pmod(xxhash64(item.id), blocks) as int)").alias(block))
-                .agg(F.collect_list("item").alias("items")))
+    def in_blocks(items: DataFrame, block: str) -> tuple[DataFrame, DataFrame]:
+        """The items in blocks, and the keys with more than one; stored, so the planner knows how few these are."""
+        many = stored(items.groupBy(key).agg(F.ceil(F.sum("cost") / size).cast("int").alias("blocks")).where("blocks > 1"), "many-blocks")
+        # Dealt by key and block, or one key with very many items would fill one task.
+        return (items.join(many, key, "left")
+                .withColumn(block, F.expr("cast(pmod(xxhash64(item.id), coalesce(blocks, 1)) as int)")).repartition(key, block)
+                .groupBy(key, block).agg(F.collect_list("item").alias("items"))), many
 
-    lefts = stored(in_blocks(left, "i").select(key, F.col("items").alias("left")), "left-blocks")
-    rights = stored(in_blocks(right, "j").withColumnRenamed("items", "right"), "right-blocks")
-    counts = rights.select(key, "blocks").distinct()
-    return (lefts.join(counts, key).withColumn("j", F.explode(F.expr("sequence(0, blocks - 1)"))).drop("blocks")
-            .join(rights.drop("blocks"), [key, "j"]).select("left", "right"))
+    lefts, rights = in_blocks(left, "i")[0], in_blocks(right, "j")
+    lefts = stored(lefts.select(key, F.col("items").alias("left")), "left-blocks")
+    return (lefts.join(rights[1], key, "left").withColumn("j", F.explode(F.expr("sequence(0, coalesce(blocks, 1) - 1)"))).drop("blocks")
+            .join(stored(rights[0].withColumnRenamed("items", "right"), "right-blocks"), [key, "j"]).select("left", "right"))
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
