@@ -74,6 +74,25 @@ def test_whole_licence_texts_without_a_title(spark):
                    "c/x.c": "BSD-3-Clause", "c/y.py": "MIT", "c/z.py": "Proprietary", "d/LICENSE": "GPL-3.0"}
 
 
+def test_licence_tags_versions_and_unknown_texts(spark):
+    """Made-up files around the usual texts."""
+    full = {name: licenses.FULL_TEXTS[f"{name}/full"] for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-1.1", "BSD-3-Clause")}
+    bsd = full["BSD-3-Clause"]
+    files = {"a.py": ("# SPDX-License-Identifier: MIT\nx = 1", "MIT"), "a.c": ("/* SPDX-License-Identifier: GPL-2.0-only */", "GPL-2.0-only"),
+             "a.rs": ("// SPDX-License-Identifier: (MIT OR Apache-2.0)", "(MIT OR Apache-2.0)"),
+             **{f"{name}/COPYING": (text, name) for name, text in full.items()},
+             "two/LICENSE": (bsd[:bsd.index("3. Neither")] + bsd[bsd.index("THIS SOFTWARE"):], "BSD-2-Clause"),
+             "nine/LICENSE": (full["GPL-3.0"].replace("Version 3", "Version 9"), "unknown"), "nine/x.py": ("x = 1", "unknown"),
+             "own/LICENSE": ("You need a license from the harbour office for each boat.", "unknown"),
+             "h.c": ("/*\n" + licenses.FULL_TEXTS["GPL-2.0/header"] + "*/\nint x;", "GPL-2.0")}
+    table = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan(table).collect()} == {path: name for path, (_, name) in files.items()}
+
+
+def test_no_files(spark):
+    assert licenses.scan(spark.createDataFrame([], "path string, text string")).collect() == []
+
+
 def test_licences_are_matched_and_inherited(spark):
     files = {"a/LICENSE": "Apache License, Version 2.0", "a/b/c/x.py": "code", "a/b/COPYING": "GNU General Public License, version 3\n",
              "a/y.py": None, "a/own.py": "code\nReleased under the MIT License.\nmore", "z.py": "", "q/license.txt": "nothing of the kind",
