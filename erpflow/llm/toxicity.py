@@ -29,7 +29,7 @@ from erpflow.sources.tables import read_table
 
 STEM_BYTES = 5
 #: Discount of a count: what the shared counts let expect, so many standard deviations, and a constant.
-DEVIATIONS, DISCOUNT = 2.0, 1.0
+DEVIATIONS, DISCOUNT = 4.0, 1.0
 #: Labelled documents that the models and their calibration learn from, at most.
 MAX_LABELLED = 50_000
 #: Distinct expressions that a task gathers before it hands on their counts.
@@ -88,7 +88,7 @@ class Model(NamedTuple):
 
 
 def _features(difference: np.ndarray) -> np.ndarray:
-    return np.arcsinh(difference * 30)[:, None]
+    return np.arcsinh(difference * 100)[:, None]
 
 
 def word_pairs(words: Pieces) -> tuple[np.ndarray, np.ndarray]:
