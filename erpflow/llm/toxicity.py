@@ -172,14 +172,14 @@ def log_ratios(counts: DataFrame, pairs: DataFrame) -> tuple[Ratios, Ratios, Rat
 
     ``counts`` are those of the words in all documents, ``pairs`` those in labelled ones.
     """
-    by_stem = counts.groupBy("stem").agg(*[F.sum(c).alias(c) for c in ("documents", *CLASSES)])
+    by_stem = stored(counts.groupBy("stem").agg(*[F.sum(c).alias(c) for c in ("documents", *CLASSES)]), "stems")
     total = counts.agg(*[F.sum(c).alias(c) for c in ("documents", *CLASSES)]).first()
     n = {c: max(total[c] or 0, 1) for c in ("documents", *CLASSES)}
 
     def with_kept(df: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         """Add the share that each class keeps of its counts, and tell what share it passes on."""
-        df = stored(df.select("*", *[(_kept(F.col(c), F.col("documents") * (n[c] / n["documents"])) / n[c]).alias(f"kept_{c}")
-                                     for c in CLASSES]), "kept-counts")
+        df = df.select("*", *[(_kept(F.col(c), F.col("documents") * (n[c] / n["documents"])) / n[c]).alias(f"kept_{c}")
+                              for c in CLASSES])
         row = df.agg(*[F.sum(f"kept_{c}").alias(c) for c in CLASSES]).first()
         return df, {c: 1 - (row[c] or 0) for c in CLASSES}
 
@@ -190,10 +190,14 @@ def log_ratios(counts: DataFrame, pairs: DataFrame) -> tuple[Ratios, Ratios, Rat
     of_stems = Ratios.of(by_stem.where("own").select("stem", ratio).toPandas(), "stem", "ratio",
                          float(np.log(passed["toxic"] / passed["ordinary"])))
     words, passed = with_kept(counts)
-    words = words.join(by_stem.drop("own"), "stem").select("word", own.alias("own"), *[
-        (F.col(f"kept_{c}") + passed[c] * F.col(f"p_{c}") * F.col("documents") / F.col("stem_documents")).alias(f"p_{c}")
-        for c in CLASSES])
-    of_words = Ratios.of(words.where("own").select("word", ratio).toPandas(), "word", "ratio",
+
+    def likely(some: DataFrame) -> DataFrame:
+        """The probability of some words in each class; only these are joined with their stems."""
+        return some.join(by_stem.drop("own"), "stem").select("word", *[
+            (F.col(f"kept_{c}") + passed[c] * F.col(f"p_{c}") * F.col("documents") / F.col("stem_documents")).alias(f"p_{c}")
+            for c in CLASSES])
+
+    of_words = Ratios.of(likely(words.where(own)).select("word", ratio).toPandas(), "word", "ratio",
                          float(np.log(passed["toxic"] / passed["ordinary"])))
 
     heads = pairs.groupBy("head").agg(*[F.sum(c).alias(f"head_{c}") for c in ("documents", *CLASSES)])
@@ -202,7 +206,8 @@ def log_ratios(counts: DataFrame, pairs: DataFrame) -> tuple[Ratios, Ratios, Rat
         F.lit(0.0)).alias(f"kept_{c}") for c in CLASSES]).where(own), "kept-pairs")
     left = kept.groupBy("head").agg(*[(1 - F.sum(f"kept_{c}")).alias(f"p_{c}") for c in CLASSES])
     of_contexts = Ratios.of(left.select("head", ratio).toPandas(), "head", "ratio")
-    followed = (kept.join(left.toDF("head", *[f"left_{c}" for c in CLASSES]), "head").join(words, "word")
+    followed = (kept.join(left.toDF("head", *[f"left_{c}" for c in CLASSES]), "head")
+                .join(likely(words.join(kept.select("word").distinct(), "word", "left_semi")), "word")
                 .select("pair", *[(F.col(f"kept_{c}") + F.col(f"left_{c}") * F.col(f"p_{c}")).alias(f"p_{c}") for c in CLASSES]))
     return Ratios.of(followed.select("pair", ratio).toPandas(), "pair", "ratio"), of_contexts, of_words, of_stems
 
