@@ -13,6 +13,9 @@ Groups of any size are handled without forming all their pairs.  Texts with equa
 one class.  Under a key, every class is first compared with the smallest one only, its hub;
 what that links is one component.  Only classes that stay apart from their hub are compared
 with the hub's other classes, in blocks spread over the cluster.
+
+Joins between tables that grow with the documents ask for a merge join.  Spark takes an index
+of 40 keys a class for no larger than the classes, and would send it whole to every machine.
 """
 
 from __future__ import annotations
@@ -95,7 +98,7 @@ def _sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, shingle_w
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.binary())], ["id", "shingles"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return stored(texts.join(ids, "id", "left_semi").mapInArrow(pack, "id long, shingles binary"), "shingles")
+    return stored(texts.join(ids.hint("merge"), "id", "left_semi").mapInArrow(pack, "id long, shingles binary"), "shingles")
 
 
 def _linked_to_hub(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -109,7 +112,7 @@ def _linked_to_hub(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    return (pairs.join(sets.toDF("a", "x").hint("merge"), "a").join(sets.toDF("b", "y").hint("merge"), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
@@ -154,9 +157,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .select("set_key", "first.*"), "classes")
     keys = classes.select("id", F.explode(_index_keys(F.col("signature"))).alias("key"))
     hubs = stored(keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1"), "hubs")
-    met = stored(keys.join(hubs, "key").where("id != hub"), "shared-keys")
+    met = stored(keys.join(hubs.hint("merge"), "key").where("id != hub"), "shared-keys")
 
-    signs = classes.select("id", "n_shingles", "signature")
+    signs = classes.select("id", "n_shingles", "signature").hint("merge")
     to_hub = stored(met.select("id", "hub").distinct()
                     .join(signs.alias("x"), "id").select("hub", F.struct("x.*").alias("x"))
                     .join(signs.select(F.col("id").alias("hub"), F.struct("*").alias("y")), "hub")
@@ -167,16 +170,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = stored(connected_components(_linked_to_hub(to_hub, sets, percent), "a", "b"), "groups")
 
     def with_group(df: DataFrame, node: str, name: str) -> DataFrame:
-        return df.join(groups.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+        return df.join(groups.toDF(node, name).hint("merge"), node, "left").withColumn(name, F.coalesce(name, node))
 
     members = stored(with_group(with_group(met.where("n > 2"), "id", "group"), "hub", "hub_group"), "members")
     unsettled = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    members = stored(members.join(unsettled, "key", "left_semi")
+    members = stored(members.join(unsettled.hint("merge"), "key", "left_semi")
                      .select("hub", "id", "group", (F.col("group") != F.col("hub_group")).alias("apart")).distinct(),
                      "unsettled")
     if not members.isEmpty():
         sets = _sets(docs, members.select("id").distinct(), id_col, text_col, shingle_words)
-        items = (members.join(sets, "id")
+        items = (members.join(sets.hint("merge"), "id")
                  .select("hub", "apart", F.struct("id", "group", "shingles").alias("item"),
                          (F.octet_length("shingles") / 8).alias("cost")))
         more = stored(_linked_in_blocks(block_pairs(items.where("apart"), items, "hub", BLOCK), percent), "more-links")
@@ -184,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             groups = stored(connected_components(more.union(groups), "a", "b"), "groups")
     of_class = stored(with_group(classes.select("set_key", "id"), "id", "component_id")
                       .select("set_key", "component_id"), "class-groups")
-    return (signed.join(of_class, "set_key", "left")
+    return (signed.join(of_class.hint("merge"), "set_key", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.col(id_col) == F.col("component_id")))
 

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from erpflow.llm import bpe, decontamination, line_dedup, near_dedup, quality, toxicity
+from erpflow.llm.tables import stored
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 random.seed(3)
@@ -63,6 +64,21 @@ def test_near_duplicates_match_all_pairs(spark, length):
     assert [got[i].kept for i in range(len(texts))] == [g == i for i, g in enumerate(group)]
 
 
+def test_near_duplicates_send_no_growing_table_to_all_machines(spark, monkeypatch, capsys):
+    plans = {}
+
+    def explained(df, name):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return stored(df, name)
+
+    monkeypatch.setattr(near_dedup, "stored", explained)
+    near_dedup.near_duplicates(frame(spark, near_copies()), shingle_words=2).explain()
+    plans["result"] = capsys.readouterr().out
+    for name in ("shared-keys", "pairs", "members", "unsettled", "class-groups", "result"):
+        assert "Join" in plans[name] and "Broadcast" not in plans[name], name
+
+
 def test_empty_tables_and_missing_ids(spark, vocabulary):
     docs = frame(spark, ["some words here"]).where("doc_id < 0")
     assert near_dedup.near_duplicates(docs).count() == 0
