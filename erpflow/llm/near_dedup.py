@@ -12,7 +12,8 @@ shingle sets.
 Groups of any size are handled without forming all their pairs.  Texts with equal sets are
 one class.  Under a key, every class is first compared with the smallest one only, its hub;
 what that links is one component.  Only classes that stay apart from their hub are compared
-with the hub's other classes, in blocks spread over the cluster.
+with the hub's other classes, in blocks spread over the cluster: first by their signatures,
+then those with a near signature in another component by their full sets.
 
 Joins between tables that grow with the documents ask for a merge join.  Spark takes an index
 of 40 keys a class for no larger than the classes, and would send it whole to every machine.
@@ -38,8 +39,10 @@ VALUES = CHUNKS * WIDTH
 #: Equal values that a pair must have to be confirmed; at a similarity of 0.8 a pair has 32
 #: on average, and fewer than 22 once in 30,000 times.
 LEAST_EQUAL = 22
-#: Shingles in a block of documents that are compared with another block.
-BLOCK = 100_000
+#: Shingles, or signatures, in a block of documents that are compared with another block.
+BLOCK, SIGNATURES = 100_000, 2_000
+#: 64-bit words of the bitmap that tells which documents are read again; it is sent to every machine.
+BITMAP = 1 << 18
 
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64))[:, None]
 _FACTORS = mix(np.arange(101, VALUES + 101, dtype=np.uint64))[:, None] | np.uint64(1)
@@ -89,6 +92,18 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (small * 100 >= large * percent) & (equal >= LEAST_EQUAL)
 
 
+def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` is in ``ids``, which are distinct.
+
+    A bitmap of fixed size leaves out most other rows where they are read, so their texts are
+    not shuffled; the join decides.  It is no semi-join, as Spark would do that one first.
+    """
+    place = {"word": F.expr(f"pmod(xxhash64(id), {BITMAP})"), "bit": F.expr("cast(pmod(xxhash64(id, 1), 64) as int)")}
+    bitmap = ids.withColumns(place).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return (docs.withColumns(place).join(F.broadcast(bitmap), "word").where("getbit(bits, bit) = 1")
+            .select(docs.columns).join(ids.hint("merge"), "id"))
+
+
 def _sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     """``id`` and ``shingles``, the packed sorted shingle hashes, of the documents in ``ids``."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +113,7 @@ def _sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, shingle_w
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.binary())], ["id", "shingles"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return stored(texts.join(ids.hint("merge"), "id", "left_semi").mapInArrow(pack, "id long, shingles binary"), "shingles")
+    return stored(_among(texts, ids).mapInArrow(pack, "id long, shingles binary"), "shingles")
 
 
 def _linked_to_hub(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -116,6 +131,28 @@ def _linked_to_hub(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
+def _near_in_blocks(blocks: DataFrame, percent: int) -> DataFrame:
+    """``hub`` and ``id`` of the documents that may link with one of another group in the other block."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch["left"], batch["right"]):
+                (ids, groups, sizes, signs), (others, other_groups, other_sizes, other_signs) = (
+                    [*(side.values.field(n).to_numpy() for n in ("id", "group", "n_shingles")),
+                     side.values.field("signature").flatten().to_numpy().reshape(-1, VALUES)] for side in (left, right))
+                own, met = np.zeros(len(ids), bool), np.zeros(len(others), bool)
+                for i in range(len(ids)):
+                    near = ((groups[i] != other_groups)
+                            & (np.minimum(sizes[i], other_sizes) * 100 >= np.maximum(sizes[i], other_sizes) * percent)
+                            & ((signs[i] == other_signs).sum(axis=1) >= LEAST_EQUAL))
+                    own[i] = near.any()
+                    met |= near
+                found = np.unique(np.concatenate([ids[own], others[met]]))
+                hub = left.values.field("hub")[0].as_py()
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), hub)), pa.array(found)], ["hub", "id"])
+
+    return blocks.mapInArrow(compare, "hub long, id long")
+
+
 def _linked_in_blocks(blocks: DataFrame, percent: int) -> DataFrame:
     """Links between a document ``a`` of a left block and a group ``b`` that a right one shows."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,11 +214,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(members.join(unsettled.hint("merge"), "key", "left_semi")
                      .select("hub", "id", "group", (F.col("group") != F.col("hub_group")).alias("apart")).distinct(),
                      "unsettled")
+    items = stored(members.join(signs, "id")
+                   .select("hub", "apart", F.struct("hub", "id", "group", "n_shingles", "signature").alias("item"),
+                           F.lit(1).alias("cost")), "member-signatures")
+    near = _near_in_blocks(block_pairs(items.where("apart"), items, "hub", SIGNATURES), percent)
+    members = stored(members.join(near.distinct().hint("merge"), ["hub", "id"], "left_semi"), "near-members")
     if not members.isEmpty():
         sets = _sets(docs, members.select("id").distinct(), id_col, text_col, shingle_words)
-        items = (members.join(sets.hint("merge"), "id")
-                 .select("hub", "apart", F.struct("id", "group", "shingles").alias("item"),
-                         (F.octet_length("shingles") / 8).alias("cost")))
+        items = stored(members.join(sets.hint("merge"), "id")
+                       .select("hub", "apart", F.struct("id", "group", "shingles").alias("item"),
+                               (F.octet_length("shingles") / 8).alias("cost")), "member-shingles")
         more = stored(_linked_in_blocks(block_pairs(items.where("apart"), items, "hub", BLOCK), percent), "more-links")
         if not more.isEmpty():
             groups = stored(connected_components(more.union(groups), "a", "b"), "groups")

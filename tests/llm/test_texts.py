@@ -64,7 +64,7 @@ def test_near_duplicates_match_all_pairs(spark, length):
     assert [got[i].kept for i in range(len(texts))] == [g == i for i, g in enumerate(group)]
 
 
-def test_near_duplicates_send_no_growing_table_to_all_machines(spark, monkeypatch, capsys):
+def test_near_duplicates_send_no_growing_table_to_all_machines_and_shuffle_few_texts(spark, monkeypatch, capsys):
     plans = {}
 
     def explained(df, name):
@@ -77,6 +77,8 @@ def test_near_duplicates_send_no_growing_table_to_all_machines(spark, monkeypatc
     plans["result"] = capsys.readouterr().out
     for name in ("shared-keys", "pairs", "members", "unsettled", "class-groups", "result"):
         assert "Join" in plans[name] and "Broadcast" not in plans[name], name
+    # Below the shuffle of the texts, the bitmap has left out those that are not compared.
+    assert "getbit" in plans["shingles"].split("Exchange hashpartitioning(id", 1)[1].split("Exchange", 1)[0]
 
 
 def test_empty_tables_and_missing_ids(spark, vocabulary):
